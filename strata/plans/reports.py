@@ -27,8 +27,7 @@ EXCLUDED_STATUS_ID = 4
 # Credit loads that fit a qualification: bachelor 240, master 120.
 VALID_WORKLOADS = (("bachelor", 240), ("master", 120))
 
-KEPT_ORDER = newest_first("update_ts", "discipline_code", "wp_title", "wp_status", "unit_id",
-                          "wp_description", null_ts_newest=True)
+KEPT_TIEBREAK = ("discipline_code", "wp_title", "wp_status", "unit_id", "wp_description")
 
 
 # ---------------------------------------------------------------- kept rows
@@ -44,7 +43,8 @@ def kept_disciplines(disciplines: DataFrame, states: DataFrame | None = None) ->
     if states is not None:
         rows = rows.join(states.select(F.col("id").alias("__sid"), "cop_state"),
                          F.col("wp_status") == F.col("__sid")).drop("__sid")
-    return latest_per_key(rows, ["wp_id"], KEPT_ORDER)
+    return latest_per_key(rows, ["wp_id"],
+                          newest_first("update_ts", *KEPT_TIEBREAK, null_ts_newest=True))
 
 
 def _discipline_inputs(spark: SparkSession, base_dir: str):
