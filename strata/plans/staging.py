@@ -70,26 +70,36 @@ def unit_feed_rows(files: DataFrame) -> DataFrame:
         editors.cast("int").alias("editors"))
 
 
+def detail_document_fields(docs: DataFrame) -> DataFrame:
+    """Fields of detail documents whose body is an object holding ``id``.
+
+    ap_isu_id and laboriousness are read as integers (digit text accepted);
+    missing scalars become -1 ('-1' for on_check); the array stays JSON
+    text, NULL when missing.
+    """
+    parsed = docs.select("plan_id", "fetch_id", "fetched_at",
+                         parse_object("body", DETAIL_DOCUMENT).alias("doc"))
+    return parsed.where(F.col("doc.id").isNotNull()).select(
+        F.col("plan_id").alias("id"), "fetch_id", "fetched_at",
+        F.coalesce(as_bigint("doc.ap_isu_id"), F.lit(-1).cast("bigint")).alias("ap_isu_id"),
+        F.coalesce(F.col("doc.on_check"), F.lit("-1")).alias("on_check"),
+        F.coalesce(as_int("doc.laboriousness"), F.lit(-1)).alias("laboriousness"),
+        F.col("doc.academic_plan_in_field_of_study").alias("academic_plan_in_field_of_study"))
+
+
 def keyed_details(docs: DataFrame, plan_ids: DataFrame) -> DataFrame:
     """Today's detail document of every known plan, fields read with sentinels.
 
     Only documents of known plans are kept (a semi join against the distinct
     plan ids, so each key is read once however many versions it has). Per
-    plan the latest fetch wins; a body that is not an object holding ``id``
-    gives nothing. Missing scalars become -1 ('-1' for on_check).
+    plan the latest fetch wins; if its body is not an object holding ``id``
+    the plan gives nothing.
     """
     known = docs.join(plan_ids.select(F.col("id").alias("plan_id")).distinct(),
                       "plan_id", "left_semi")
     chosen = latest_per_key(known, ["plan_id"],
                             [F.col("fetched_at").desc_nulls_last(), F.col("fetch_id").desc()])
-    parsed = chosen.select("plan_id", "fetch_id", "fetched_at",
-                           parse_object("body", DETAIL_DOCUMENT).alias("doc"))
-    return parsed.where(F.col("doc.id").isNotNull()).select(
-        F.col("plan_id").alias("id"), "fetch_id", "fetched_at",
-        F.coalesce(as_bigint("doc.ap_isu_id"), F.lit(-1).cast("bigint")).alias("ap_isu_id"),
-        F.coalesce(F.col("doc.on_check"), F.lit("-1")).alias("on_check"),
-        F.coalesce(as_int("doc.laboriousness"), F.lit(-1)).alias("laboriousness"),
-        F.col("doc.academic_plan_in_field_of_study").alias("academic_plan_in_field_of_study"))
+    return detail_document_fields(chosen)
 
 
 def plan_feed_records(spark: SparkSession, base_dir: str) -> DataFrame:
