@@ -31,21 +31,23 @@ from strata.plans.snapshots import (current_plan_details_table, current_plans_ta
                                     current_units_table)
 from strata.session import checkpoint_dir
 from strata.sources.sinks import read_current, replace_table
-from strata.sources.tables import read_table, table_path
+from strata.sources.tables import read_table
 
 TRIGGER_FILES = 1
 
 
 def read_stream(spark: SparkSession, folder: str, name: str,
-                max_files: int = TRIGGER_FILES) -> DataFrame:
-    """Stream the Parquet files named ``name``.parquet under ``folder``.
+                max_files: int = TRIGGER_FILES, pattern: str | None = None) -> DataFrame:
+    """Stream the Parquet files of table ``name`` landing in ``folder``.
 
-    The schema is taken from the files present now and fixed for the
-    stream; ``max_files`` bounds each micro-batch.
+    Files matching ``pattern`` (default ``<name>.parquet``) are picked up as
+    they arrive, at most ``max_files`` per micro-batch. The schema is taken
+    from the files present at the start and fixed for the stream.
     """
-    schema = spark.read.parquet(table_path(folder, name)).schema
+    pattern = pattern or f"{name}.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
+            .option("pathGlobFilter", pattern)
             .option("maxFilesPerTrigger", max_files)
             .parquet(folder))
 
