@@ -65,28 +65,39 @@ def unit_editor_rows(units: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- builds
 
-def states_table(plans: DataFrame) -> DataFrame:
-    """Status dimension: one row per status code seen in any plan version.
+def number_states(codes: DataFrame) -> DataFrame:
+    """Status dimension from distinct codes (column ``cop_state``).
 
-    Codes are raw text (no trimming or case change), NULL included; ids run
-    1, 2, ... in code order (binary, i.e. code point order) with NULL last.
-    Only the distinct codes reach the numbering step.
+    Ids run 1, 2, ... in code order (binary, i.e. code point order) with
+    NULL last; labels come from the fixed list. Only distinct codes reach
+    the numbering step, which is a single ordered pass over them.
     """
-    codes = plan_discipline_rows(plans).select(F.col("e.status").alias("cop_state")).distinct()
     numbered = assign_surrogate_keys(codes, [F.col("cop_state").asc_nulls_last()])
     return numbered.select(F.col("id").cast("int").alias("id"), "cop_state",
                            decode_codes("cop_state", STATE_LABELS, OTHER_STATE_LABEL)
                            .alias("state_name"))
 
 
-def disciplines_table(plans: DataFrame, units: DataFrame, states: DataFrame) -> DataFrame:
-    """Distinct discipline versions enriched with unit, unit-side title and status id.
+def states_table(plans: DataFrame) -> DataFrame:
+    """Status dimension: one row per status code seen in any plan version.
+
+    Codes are raw text (no trimming or case change), NULL included.
+    """
+    codes = plan_discipline_rows(plans).select(F.col("e.status").alias("cop_state")).distinct()
+    return number_states(codes)
+
+
+def discipline_versions(plans: DataFrame, units: DataFrame,
+                        states: DataFrame | None = None) -> DataFrame:
+    """Distinct discipline versions with unit, unit-side title, status id and code.
 
     Discipline versions from the plans are matched to unit listings on the
     exact discipline code (a NULL code matches nothing), so a code listed by
     two units fans out into two rows; unmatched versions keep a NULL title
-    and unit. The status id comes from ``states``. Both sides are made
-    distinct before the joins, which keeps the join inputs small.
+    and unit. Both sides are made distinct before the joins. Without
+    ``states`` the status dimension is numbered from these same distinct
+    versions, so the plan history is scanned and parsed once. ``status``
+    (the raw code) is kept: it is NULL exactly when ``wp_status`` is.
     """
     left = (plan_discipline_rows(plans)
             .select(as_bigint("e.id").alias("wp_id"),
@@ -95,6 +106,8 @@ def disciplines_table(plans: DataFrame, units: DataFrame, states: DataFrame) ->
                     F.col("e.status").alias("status"),
                     "update_ts")
             .distinct())
+    if states is None:
+        states = number_states(left.select(F.col("status").alias("cop_state")).distinct())
     right = (unit_discipline_rows(units)
              .select(F.col("fak_id").alias("unit_id"),
                      F.col("e.title").alias("wp_title"),
@@ -105,10 +118,23 @@ def disciplines_table(plans: DataFrame, units: DataFrame, states: DataFrame) ->
     joined = (left.join(right, F.col("discipline_code") == F.col("unit_code"), "left")
                   .join(status_ids, F.col("status") == F.col("cop_state"), "left"))
     return (joined.select("wp_id", "discipline_code", "wp_title", "wp_status", "unit_id",
-                          "wp_description", "update_ts")
+                          "wp_description", "update_ts", "status")
                   .distinct())
 
 
+DISCIPLINE_COLUMNS = ["wp_id", "discipline_code", "wp_title", "wp_status", "unit_id",
+                      "wp_description", "update_ts"]
+
+
+def disciplines_table(plans: DataFrame, units: DataFrame,
+                      states: DataFrame | None = None) -> DataFrame:
+    """The discipline table: every distinct discipline version, enriched.
+
+    See ``discipline_versions``; the raw status code is dropped.
+    """
+    return discipline_versions(plans, units, states).select(*DISCIPLINE_COLUMNS)
+
+
 def plans_table(details: DataFrame) -> DataFrame:
     """One row per field of study of every stored plan-detail version (a bag).
 
@@ -224,7 +250,7 @@ def build_states(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_disciplines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Discipline table: every distinct discipline version with unit, title and status id."""
     plans = read_table(spark, base_dir, "plan_history", ["id", "wp_in_academic_plan", "update_ts"])
-    return disciplines_table(plans, _units(spark, base_dir), states_table(plans))
+    return disciplines_table(plans, _units(spark, base_dir))
 
 
 def build_plans(spark: SparkSession, base_dir: str) -> DataFrame:

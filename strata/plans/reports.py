@@ -50,18 +50,24 @@ def kept_disciplines(disciplines: DataFrame, states: DataFrame | None = None) ->
 def _discipline_inputs(spark: SparkSession, base_dir: str):
     plans = read_table(spark, base_dir, "plan_history", ["id", "wp_in_academic_plan", "update_ts"])
     units = read_table(spark, base_dir, "unit_history", ["fak_id", "wp_list", "update_ts"])
-    states = detail.states_table(plans)
-    return detail.disciplines_table(plans, units, states), states, units
+    return detail.discipline_versions(plans, units), units
 
 
 def approved_kept_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    disciplines, states, _ = _discipline_inputs(spark, base_dir)
-    return kept_disciplines(disciplines, states)
+    """Kept rows of disciplines with a known status, with their status code.
+
+    Joining the status dimension on its id gives back the code the id was
+    made from, so the versions' own code is used instead of a second join.
+    """
+    versions, _ = _discipline_inputs(spark, base_dir)
+    rows = (versions.where(F.col("wp_status").isNotNull())
+                    .withColumnRenamed("status", "cop_state"))
+    return kept_disciplines(rows)
 
 
 def annotation_kept_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    disciplines, _, _ = _discipline_inputs(spark, base_dir)
-    return kept_disciplines(disciplines)
+    versions, _ = _discipline_inputs(spark, base_dir)
+    return kept_disciplines(versions.drop("status"))
 
 
 # ---------------------------------------------------------------- trends
@@ -153,8 +159,10 @@ def approved_share_by_editor(spark: SparkSession, base_dir: str) -> DataFrame:
     The editor bridge holds distinct pairs and kept rows are one per wp_id,
     so counting joined rows counts distinct disciplines.
     """
-    disciplines, states, units = _discipline_inputs(spark, base_dir)
-    kept = kept_disciplines(disciplines, states).where(F.col("wp_id").isNotNull())
+    versions, units = _discipline_inputs(spark, base_dir)
+    kept = kept_disciplines(versions.where(F.col("wp_status").isNotNull())
+                            .withColumnRenamed("status", "cop_state"))
+    kept = kept.where(F.col("wp_id").isNotNull())
     bridge = detail.discipline_editors_table(units)
     joined = kept.select("wp_id", "cop_state").join(bridge, "wp_id")
     return _share_by(joined, "editor_id", F.col("cop_state") == F.lit(APPROVED), "approved")
@@ -335,7 +343,7 @@ def unmarked_discipline_count_all_pairs(spark: SparkSession, base_dir: str) -> D
 def _to_remark(spark: SparkSession, base_dir: str, all_pairs: bool) -> DataFrame:
     rows, plans = _markup_inputs(spark, base_dir, all_pairs)
     units = read_table(spark, base_dir, "unit_history", ["fak_id", "wp_list", "update_ts"])
-    disciplines = detail.disciplines_table(plans, units, detail.states_table(plans))
+    disciplines = detail.disciplines_table(plans, units)
     excluded = disciplines.where(F.col("wp_status") == EXCLUDED_STATUS_ID).select("wp_id")
     return not_in(rows, "id", excluded, "wp_id").select("discipline_code").distinct()
 
