@@ -77,20 +77,73 @@ def assign_surrogate_keys(df: DataFrame, order: Sequence[Column], name: str = "i
 
 
 def version_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                     carry: Sequence[str] = ()) -> DataFrame:
+                     carry: Sequence[str] = (), split_by: str | None = None,
+                     grain: str = "hour") -> DataFrame:
     """Number each key's rows in ``order`` and attach neighbour values.
 
     Adds ``version_no`` (1-based), ``is_last``, and for each column in
     ``carry`` a ``prev_<c>`` and ``next_<c>`` column holding the previous and
     next row's value within the key.
+
+    With ``split_by`` (a timestamp column that is never NULL and is the
+    first sort key, ascending) a key's rows are not sent to one task:
+
+    1. windows run per (key, time bucket), giving local numbers and
+       neighbours;
+    2. each (key, bucket) contributes one small row - its size and its first
+       and last row's values;
+    3. a window per key over those bucket rows gives each bucket's offset and
+       its neighbouring buckets' edge values;
+    4. joined back on (key, bucket), local values become global ones.
+
+    The only shuffle of full rows is the first one, on (key, bucket); a key
+    holding a large share of the rows is spread over its buckets.
     """
-    w = Window.partitionBy(*_cols(keys)).orderBy(*order)
-    out = df.withColumn("version_no", F.row_number().over(w))
-    out = out.withColumn("is_last", F.lead(F.lit(1)).over(w).isNull())
+    if split_by is None:
+        w = Window.partitionBy(*_cols(keys)).orderBy(*order)
+        out = df.withColumn("version_no", F.row_number().over(w))
+        out = out.withColumn("is_last", F.lead(F.lit(1)).over(w).isNull())
+        for c in carry:
+            out = (out.withColumn(f"prev_{c}", F.lag(F.col(c)).over(w))
+                      .withColumn(f"next_{c}", F.lead(F.col(c)).over(w)))
+        return out
+
+    part = [*keys, "__bucket"]
+    local = Window.partitionBy(*part).orderBy(*order)
+    rows = (df.withColumn("__bucket", F.date_trunc(grain, F.col(split_by)))
+              .withColumn("__r", F.row_number().over(local))
+              .withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(*part))))
+    for c in carry:
+        rows = (rows.withColumn(f"__lag_{c}", F.lag(F.col(c)).over(local))
+                    .withColumn(f"__lead_{c}", F.lead(F.col(c)).over(local)))
+    edge = F.struct(*[F.col(c).alias(c) for c in carry]) if carry else F.struct(F.lit(1).alias("_"))
+    buckets = (rows.where((F.col("__r") == 1) | (F.col("__r") == F.col("__n")))
+                   .groupBy(*part)
+                   .agg(F.max("__n").alias("__size"),
+                        F.first(F.when(F.col("__r") == 1, edge), ignorenulls=True).alias("__first"),
+                        F.first(F.when(F.col("__r") == F.col("__n"), edge),
+                                ignorenulls=True).alias("__last")))
+    per_key = Window.partitionBy(*_cols(keys)).orderBy("__bucket")
+    buckets = buckets.select(
+        *[F.col(k).alias(f"__k_{i}") for i, k in enumerate(keys)],
+        F.col("__bucket").alias("__b"),
+        F.coalesce(F.sum("__size").over(per_key.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("__offset"),
+        F.lag("__last").over(per_key).alias("__prev_last"),
+        F.lead("__first").over(per_key).alias("__next_first"))
+    cond = [F.col(k).eqNullSafe(F.col(f"__k_{i}")) for i, k in enumerate(keys)]
+    cond.append(F.col("__bucket") == F.col("__b"))
+    out = rows.join(buckets, cond)
+    out = out.withColumn("version_no", (F.col("__r") + F.col("__offset")).cast("int"))
+    out = out.withColumn("is_last", (F.col("__r") == F.col("__n")) & F.col("__next_first").isNull())
     for c in carry:
-        out = (out.withColumn(f"prev_{c}", F.lag(F.col(c)).over(w))
-                  .withColumn(f"next_{c}", F.lead(F.col(c)).over(w)))
-    return out
+        out = (out.withColumn(f"prev_{c}", F.when(F.col("__r") > 1, F.col(f"__lag_{c}"))
+                                            .otherwise(F.col("__prev_last").getField(c)))
+                  .withColumn(f"next_{c}", F.when(F.col("__r") < F.col("__n"), F.col(f"__lead_{c}"))
+                                            .otherwise(F.col("__next_first").getField(c))))
+    return out.drop("__bucket", "__r", "__n", "__offset", "__prev_last", "__next_first", "__b",
+                    *[f"__k_{i}" for i in range(len(keys))],
+                    *[f"__lag_{c}" for c in carry], *[f"__lead_{c}" for c in carry])
 
 
 def exact_duplicates(df: DataFrame, name: str) -> DataFrame:

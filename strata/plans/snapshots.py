@@ -63,7 +63,8 @@ def current_disciplines(spark: SparkSession, base_dir: str) -> DataFrame:
 def _versions(history: DataFrame, key: str, payload: list[str], carry: list[str]) -> DataFrame:
     """Distinct rows with a timestamp, numbered per key in time then payload order."""
     distinct = history.where(F.col("update_ts").isNotNull()).distinct()
-    return version_sequence(distinct, [key], oldest_first("update_ts", *payload), carry)
+    return version_sequence(distinct, [key], oldest_first("update_ts", *payload), carry,
+                            split_by="update_ts")
 
 
 def validity_intervals(history: DataFrame, key: str, payload: list[str],

@@ -126,3 +126,18 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert_same_rows(after, before, "partitioning")
+
+
+def test_split_version_sequence_equals_single_window(spark):
+    from strata.operators.history import oldest_first, version_sequence
+    base = dt.datetime(2024, 1, 1)
+    rows = [(1, base + dt.timedelta(minutes=17 * i), f"p{i % 5}") for i in range(300)]
+    rows += [(1, base + dt.timedelta(hours=3), "tie-b"), (1, base + dt.timedelta(hours=3), "tie-a")]
+    rows += [(2, base, "only"), (3, base + dt.timedelta(days=40), "x"), (3, base, "y")]
+    df = spark.createDataFrame(rows, "k bigint, ts timestamp_ntz, p string")
+    order = oldest_first("ts", "p")
+    cols = ["k", "ts", "p", "version_no", "is_last", "prev_p", "next_p", "prev_ts", "next_ts"]
+    whole = version_sequence(df, ["k"], order, ["p", "ts"]).select(*cols)
+    split = version_sequence(df, ["k"], order, ["p", "ts"], split_by="ts").select(*cols)
+    assert_same_rows([tuple(r) for r in split.collect()], [tuple(r) for r in whole.collect()],
+                     "split")
