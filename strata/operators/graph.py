@@ -36,11 +36,19 @@ def components_by_shared_attribute(members: DataFrame, links: DataFrame,
                            .groupBy("attr").agg(F.min("label").alias("label")))
         reached = (links.join(attr_label, "attr")
                         .groupBy("member").agg(F.min("label").alias("reached")))
-        updated = (labels.join(reached, "member", "left")
-                         .select("member",
-                                 F.least("label", F.coalesce("reached", "label")).alias("label"),
-                                 (F.col("reached") < F.col("label")).alias("__moved"))
-                         .checkpoint())
+        stepped = (labels.join(reached, "member", "left")
+                         .select("member", "label",
+                                 F.least("label", F.coalesce("reached", "label")).alias("__new")))
+        # Pointer jumping: a member also takes its new label's own label, which
+        # is in the same component, so labels cross long chains in few rounds.
+        parents = stepped.select(F.col("member").alias("__p"), F.col("__new").alias("__pl"))
+        updated = (stepped.join(parents, F.col("__new") == F.col("__p"), "left")
+                          .select("member",
+                                  F.least("__new", F.coalesce("__pl", "__new")).alias("__next"),
+                                  "label")
+                          .select("member", F.col("__next").alias("label"),
+                                  (F.col("__next") < F.col("label")).alias("__moved"))
+                          .checkpoint())
         moved = updated.where(F.col("__moved")).limit(1).count()
         labels = updated.drop("__moved")
         if moved == 0:

@@ -93,6 +93,17 @@ def discipline_history_validity(spark: SparkSession, base_dir: str) -> DataFrame
                               DISCIPLINE_PAYLOAD, ["status"])
 
 
+def unit_history_validity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Structural-unit versions with validity intervals and a current flag."""
+    return validity_intervals(read_table(spark, base_dir, "unit_history"), "fak_id", UNIT_PAYLOAD)
+
+
+def detail_history_validity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Plan-detail versions with their review state, validity intervals and a current flag."""
+    return validity_intervals(read_table(spark, base_dir, "detail_history"), "id",
+                              DETAIL_PAYLOAD, ["on_check"])
+
+
 def spurious_versions(plans: DataFrame) -> DataFrame:
     """Plan versions equal to the previous version as JSON (only reformatted).
 

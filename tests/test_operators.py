@@ -141,3 +141,24 @@ def test_split_version_sequence_equals_single_window(spark):
     split = version_sequence(df, ["k"], order, ["p", "ts"], split_by="ts").select(*cols)
     assert_same_rows([tuple(r) for r in split.collect()], [tuple(r) for r in whole.collect()],
                      "split")
+
+
+def test_components_cross_a_long_chain(spark):
+    from strata.operators.graph import components_by_shared_attribute
+    n = 120
+    members = spark.createDataFrame([(i,) for i in range(n)] + [(1000,)], "member bigint")
+    # member i and i + 1 share attribute i; member 1000 shares nothing
+    links = spark.createDataFrame([(i, i) for i in range(n - 1)] + [(i + 1, i) for i in range(n - 1)],
+                                  "member bigint, attr bigint")
+    got = {r.member: r.component for r in components_by_shared_attribute(members, links).collect()}
+    assert all(got[i] == 0 for i in range(n)) and got[1000] == 1000
+
+
+def test_stage_is_the_shortest_chain(spark):
+    from strata.operators.graph import distance_to_sinks
+    nodes = spark.createDataFrame([(i,) for i in range(1, 7)], "node bigint")
+    # 1 -> 2 -> 3 (sink); 1 -> 3 as well; 4 <-> 5 is a cycle; 6 -> 4
+    edges = spark.createDataFrame([(1, 2), (2, 3), (1, 3), (4, 5), (5, 4), (6, 4)],
+                                  "src bigint, dst bigint")
+    got = {r.node: r.stage for r in distance_to_sinks(nodes, edges).collect()}
+    assert got == {1: 1, 2: 1, 3: 0, 4: None, 5: None, 6: None}
