@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.columns import is_filled, ratio, time_bucket_label
+from strata.functions.columns import is_filled, ratio
 from strata.operators.history import latest_per_key, newest_first
 from strata.operators.metrics import conditional_share, cumulative_share, running_totals
 from strata.operators.relational import not_in

@@ -16,6 +16,19 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting points for a large cluster reading tens of terabytes: many
+# shuffle partitions that AQE coalesces to ~256 MB each, input splits of the
+# same size, and skew handling for partitions five times the median.
+LARGE_CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(app_name: str = "strata", master: str | None = None,
                   conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings applied."""

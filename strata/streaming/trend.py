@@ -64,7 +64,16 @@ def merge_kept(rows: DataFrame) -> DataFrame:
                                        "unit_id", "wp_description", null_ts_newest=True))
 
 
-def _state_before(spark: SparkSession, state_dir: str, version: str) -> str | None:
+def _state_before(spark: SparkSession, state_dir: str, batch_id: int) -> str | None:
+    """The kept rows as of the previous micro-batch.
+
+    Every batch commits its own version, so that is normally batch_id - 1;
+    the folder is listed only when it is not there.
+    """
+    previous = f"{state_dir}/version={batch_id - 1:012d}"
+    if batch_id > 0 and is_committed(spark, previous):
+        return previous
+    version = f"{batch_id:012d}"
     earlier = [p for p in committed_versions(spark, state_dir)
                if p.rsplit("version=", 1)[1] < version]
     return earlier[-1] if earlier else None
@@ -82,7 +91,7 @@ def run_annotation_trend(spark: SparkSession, plan_stream: DataFrame, units: Dat
         if is_committed(spark, f"{result_dir}/version={version}"):
             return
         rows = discipline_rows(batch, listing)
-        previous = _state_before(spark, state_dir, version)
+        previous = _state_before(spark, state_dir, batch_id)
         if previous is not None:
             rows = rows.unionByName(spark.read.parquet(previous))
         kept_path = replace_table(merge_kept(rows), state_dir, version)

@@ -344,3 +344,22 @@ def prerequisite_stages(markup):
         for b in new:
             stage[b] = level
     return [(b, len(req[b]), stage.get(b)) for b in ids]
+
+
+def feed_completeness(pages):
+    groups = {}
+    for p in pages:
+        doc = parse(p["body"])
+        doc = doc if isinstance(doc, dict) else {}
+        count = as_int(doc.get("count"))
+        results = doc.get("results") if isinstance(doc.get("results"), list) else []
+        g = groups.setdefault(count, {"pages": 0, "empty": 0, "records": 0, "ids": set()})
+        g["pages"] += 1
+        g["empty"] += 0 if results else 1
+        g["records"] += len(results)
+        for r in results:
+            i = as_int(r.get("id")) if isinstance(r, dict) else None
+            if i is not None:
+                g["ids"].add(i)
+    return [(c, g["pages"], g["empty"], g["records"], len(g["ids"]), g["records"] - len(g["ids"]),
+             None if c is None else c - len(g["ids"])) for c, g in groups.items()]

@@ -133,3 +133,10 @@ def test_stream_detail_changes(spark, base):
     actual = spark_rows(changes.stream_detail_changes(spark, base),
                         ["academic_plan_in_field_of_study"])
     assert_same_rows(actual, expected, "stream_detail_changes")
+
+
+def test_plan_feed_completeness(spark, base):
+    from strata.plans import audits
+    expected = brute.feed_completeness(rows(base, "plan_pages"))
+    actual = spark_rows(audits.plan_feed_completeness(spark, base))
+    assert_same_rows(actual, expected, "plan_feed_completeness")
