@@ -120,12 +120,37 @@ MARTS = {
 }
 
 
+def marts_from_detail(spark: SparkSession, detail_dir: str) -> dict[str, DataFrame]:
+    """The four marts computed from committed detail tables, without parsing JSON."""
+    dd = detail_dir.rstrip("/")
+    plans = read_current(spark, f"{dd}/plans")
+    disciplines = read_current(spark, f"{dd}/disciplines")
+    states = read_current(spark, f"{dd}/states")
+    return {
+        "verified_share": reports.verified_share(plans),
+        "invalid_workload": reports.invalid_workload(plans).select(
+            "invalid_count", "total_count", "ratio"),
+        "approved_trend_day": reports.approved_share_trend(
+            reports.kept_disciplines(disciplines, states), "day"),
+        "annotation_trend_day": reports.annotation_share_trend(
+            reports.kept_disciplines(disciplines), "day"),
+    }
+
+
 def run_mart_refresh(spark: SparkSession, base_dir: str, warehouse_dir: str,
-                     run_id: str) -> DataFrame:
-    """Write the four dashboard metrics as new mart versions and report their sizes."""
+                     run_id: str, detail_dir: str | None = None) -> DataFrame:
+    """Write the four dashboard metrics as new mart versions and report their sizes.
+
+    With ``detail_dir`` (a folder written by ``run_detail_rebuild``) the marts
+    are computed from the rebuilt detail tables, which skips re-parsing the
+    staged JSON; otherwise from the staged tables in ``base_dir``.
+    """
     wh = warehouse_dir.rstrip("/")
-    written = {name: replace_table(query(spark, base_dir), f"{wh}/{name}", run_id)
-               for name, query in MARTS.items()}
+    if detail_dir is not None:
+        frames = marts_from_detail(spark, detail_dir)
+    else:
+        frames = {name: query(spark, base_dir) for name, query in MARTS.items()}
+    written = {name: replace_table(df, f"{wh}/{name}", run_id) for name, df in frames.items()}
     return _counts(spark, written, "row_count")
 
 

@@ -134,3 +134,14 @@ def test_change_stream_restarts_without_loss_or_repeats(spark, data_root, tmp_pa
     actual = [(r.id, brute.canon(r.academic_plan_in_field_of_study),
                brute.canon(r.wp_in_academic_plan), r.update_ts) for r in out.collect()]
     assert_same_rows(actual, expected, "restarted stream")
+
+
+def test_marts_from_detail_tables_equal_marts_from_staging(spark, base, tmp_path):
+    detail_dir, from_staging, from_detail = (str(tmp_path / n) for n in ("d", "s", "m"))
+    jobs.run_detail_rebuild(spark, base, detail_dir, "r1")
+    jobs.run_mart_refresh(spark, base, from_staging, "r1")
+    jobs.run_mart_refresh(spark, base, from_detail, "r1", detail_dir=detail_dir)
+    for mart in jobs.MARTS:
+        assert_same_rows([tuple(r) for r in read_current(spark, f"{from_detail}/{mart}").collect()],
+                         [tuple(r) for r in read_current(spark, f"{from_staging}/{mart}").collect()],
+                         mart)
