@@ -10,7 +10,7 @@ from strata.streaming import changes
 from tests import brute
 from tests.compare import assert_same_rows
 
-FOLDERS = ["sf0.01", "odd"]
+FOLDERS = os.environ.get("REFERENCE_FOLDERS", "sf0.01,odd").split(",")
 
 
 def rows(base, table):
