@@ -33,7 +33,10 @@ from strata.session import checkpoint_dir
 from strata.sources.sinks import read_current, replace_table
 from strata.sources.tables import read_table
 
-TRIGGER_FILES = 1
+# Files per micro-batch. Each micro-batch joins its records to the snapshot
+# of stored versions once, so batches are made large; the bound keeps a
+# batch's per-key groups and its memory in check.
+TRIGGER_FILES = 1000
 
 
 def read_stream(spark: SparkSession, folder: str, name: str,

@@ -101,7 +101,8 @@ def test_stream_trend_over_several_batches(spark, data_root, tmp_path):
     os.makedirs(landing)
     for i in range(0, table.num_rows, 40):
         pq.write_table(table.slice(i, 40), os.path.join(landing, f"plans-{i:06d}.parquet"))
-    stream = changes.read_stream(spark, landing, "plan_history", pattern="plans-*.parquet").select(
+    stream = changes.read_stream(spark, landing, "plan_history", max_files=1,
+                                 pattern="plans-*.parquet").select(
         "id", "wp_in_academic_plan", "update_ts")
     units = read_table(spark, base, "unit_history", ["fak_id", "wp_list", "update_ts"])
     live = trend.run_annotation_trend(spark, stream, units, str(tmp_path / "work"))
@@ -121,7 +122,8 @@ def test_change_stream_restarts_without_loss_or_repeats(spark, data_root, tmp_pa
         current_plans_table(read_table(spark, base, "plan_history")), work)
 
     def run():
-        stream = changes.read_stream(spark, landing, "plan_pages", pattern="pages-*.parquet")
+        stream = changes.read_stream(spark, landing, "plan_pages", max_files=1,
+                                     pattern="pages-*.parquet")
         return changes.run_to_end(changes.plan_change_stream(stream, stored), work)
 
     pq.write_table(ordered.slice(0, half), os.path.join(landing, "pages-000001.parquet"))
