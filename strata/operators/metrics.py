@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import ratio, time_bucket_label
+from strata.operators.history import latest_per_key, newest_first
 
 
 def conditional_share(df: DataFrame, cond: Column, by: Sequence[str] = (),
@@ -85,3 +86,30 @@ def running_totals(df: DataFrame, ts: str, cond: Column,
                       (F.col("__cn") + F.col("__on")).cast("bigint").alias(total),
                       (F.col("__cm") + F.col("__om")).cast("bigint").alias(matching)))
     return df.join(per_ts, F.col(ts).eqNullSafe(F.col("__ts"))).drop("__ts")
+
+
+def daily_point_in_time(versions: DataFrame, key: str, ts: str, tiebreak: Sequence[str],
+                        measures: dict[str, Column], day: str = "day") -> DataFrame:
+    """Per day, measures summed over keys, each key in its state as of that day's end.
+
+    Days are the dates on which any version was stored (rows without a
+    timestamp are ignored). A key's state from a day on is its last version
+    of that day (greatest ``ts``, then smallest ``tiebreak``, NULLs last).
+
+    Days are never paired with keys. Each key contributes only on the days
+    it changed: the difference between its new and previous measures. The
+    differences are summed per day and accumulated over the days, which
+    are few. Per-key work sees one row per day the key changed.
+    """
+    names = list(measures)
+    rows = versions.where(F.col(ts).isNotNull()).withColumn("__day", F.to_date(ts))
+    end_of_day = latest_per_key(rows, [key, "__day"], newest_first(ts, *tiebreak))
+    values = end_of_day.select(key, "__day", *[F.coalesce(expr, F.lit(0)).alias(n)
+                                               for n, expr in measures.items()])
+    per_key = Window.partitionBy(key).orderBy("__day")
+    changes = values.select("__day", *[(F.col(n) - F.coalesce(F.lag(n).over(per_key), F.lit(0)))
+                                       .alias(n) for n in names])
+    per_day = changes.groupBy("__day").agg(*[F.sum(n).alias(n) for n in names])
+    upto = Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_day.select(F.date_format("__day", "yyyy-MM-dd").alias(day),
+                          *[F.sum(n).over(upto).cast("bigint").alias(n) for n in names])

@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import is_filled, ratio
+from strata.functions.json import DETAIL_FIELD, as_int, parse_array
 from strata.operators.history import latest_per_key, newest_first
-from strata.operators.metrics import conditional_share, cumulative_share, running_totals
+from strata.operators.metrics import (conditional_share, cumulative_share, daily_point_in_time,
+                                     running_totals)
 from strata.operators.relational import not_in
 from strata.plans import detail
 from strata.plans.snapshots import current_disciplines_table, current_plan_details_table
@@ -171,34 +173,11 @@ def approved_share_by_editor(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- point in time
 
 def approved_share_as_of(history: DataFrame) -> DataFrame:
-    """Daily share of approved disciplines, each in its state as of that day's end.
-
-    Instead of pairing every day with every discipline, it works on changes:
-    per (id, day) the day's last version is the state from that day on; a
-    discipline enters the count on its first day, and its approved flag
-    changes by the difference to its previous state. Summing entries and
-    changes per day and accumulating over days (one row per day) gives each
-    day's totals. Per-id work sees one row per day the id changed.
-    """
-    rows = history.where(F.col("update_ts").isNotNull()).withColumn(
-        "day", F.to_date("update_ts"))
-    end_of_day = latest_per_key(rows, ["id", "day"],
-                                newest_first("update_ts", "discipline_code", "title",
-                                             "description", "status"))
-    flagged = end_of_day.select("id", "day",
-                                F.coalesce(F.col("status") == F.lit(APPROVED), F.lit(False))
-                                .cast("int").alias("__ac"))
-    per_id = Window.partitionBy("id").orderBy("day")
-    changes = flagged.select(
-        "day",
-        F.when(F.lag("__ac").over(per_id).isNull(), 1).otherwise(0).alias("__new"),
-        (F.col("__ac") - F.coalesce(F.lag("__ac").over(per_id), F.lit(0))).alias("__delta"))
-    per_day = changes.groupBy("day").agg(F.sum("__new").alias("__n"), F.sum("__delta").alias("__d"))
-    upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = per_day.select(
-        F.date_format("day", "yyyy-MM-dd").alias("day"),
-        F.sum("__n").over(upto).cast("bigint").alias("disciplines"),
-        F.sum("__d").over(upto).cast("bigint").alias("approved"))
+    """Daily share of approved disciplines, each in its state as of that day's end."""
+    approved = F.coalesce(F.col("status") == F.lit(APPROVED), F.lit(False)).cast("int")
+    out = daily_point_in_time(history, "id", "update_ts",
+                              ["discipline_code", "title", "description", "status"],
+                              {"disciplines": F.lit(1), "approved": approved})
     return out.withColumn("share", ratio("approved", "disciplines")).orderBy("day")
 
 
@@ -280,6 +259,28 @@ def invalid_workload_by_year_qualification(spark: SparkSession, base_dir: str) -
     return out.select("year", "qualification", "total_rows", "invalid_rows", "ratio")
 
 
+def verified_share_as_of(details: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+    """Daily share of verified plan rows of ``year``, each plan as of that day's end.
+
+    A plan's detail version contributes its fields of study of ``year`` (the
+    plan-table rule), all of them verified when its on_check is 'verified'.
+    """
+    fields = parse_array("academic_plan_in_field_of_study", DETAIL_FIELD)
+    of_year = F.size(F.filter(fields, lambda f: as_int(f["year"]) == year))
+    of_year = F.when(fields.isNotNull(), of_year).otherwise(F.lit(0))
+    verified = F.when(F.col("on_check") == F.lit(VERIFIED), of_year).otherwise(F.lit(0))
+    out = daily_point_in_time(details, "id", "update_ts",
+                              ["ap_isu_id", "on_check", "laboriousness",
+                               "academic_plan_in_field_of_study"],
+                              {"plan_rows": of_year, "verified_rows": verified})
+    return out.withColumn("ratio", ratio("verified_rows", "plan_rows")).orderBy("day")
+
+
+def verified_share_as_of_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Point-in-time daily share of verified 2023 plan rows from the detail history."""
+    return verified_share_as_of(read_table(spark, base_dir, "detail_history"))
+
+
 def credit_load_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per (qualification, credit load) across current plan versions."""
     return (_plan_rows(spark, base_dir, True)
