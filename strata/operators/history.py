@@ -16,7 +16,7 @@ def newest_first(ts: str, *tiebreak: str, null_ts_newest: bool = False) -> list[
     """Sort order 'greatest ts first, then tiebreak ascending, NULLs last'.
 
     ``null_ts_newest`` puts rows with a NULL timestamp before all others
-    (the default of a descending SQL sort); by default they count as oldest.
+    (a descending sort with NULLs first); by default they count as oldest.
     """
     first = F.col(ts).desc_nulls_first() if null_ts_newest else F.col(ts).desc_nulls_last()
     return [first] + [F.col(c).asc_nulls_last() for c in tiebreak]
