@@ -22,12 +22,9 @@ from pyspark.sql import functions as F
 from strata.plans import detail, reports, staging
 from strata.session import checkpoint_dir
 from strata.sources.sinks import (append_batch, current_version, read_current,
-                                  read_history, replace_table)
+                                  read_history, replace_table, version_of)
 from strata.sources.tables import read_table, table_path
 
-STAGING_TABLES = ["unit_history", "plan_history", "detail_history", "discipline_history"]
-
-
 def _counts(spark: SparkSession, folders: dict[str, str], column: str) -> DataFrame:
     frames = [spark.read.parquet(folder).agg(F.count(F.lit(1)).cast("bigint").alias(column))
                    .select(F.lit(name).alias("table_name"), column)
@@ -74,33 +71,29 @@ DETAIL_TARGETS = ["editors", "states", "plans", "disciplines", "discipline_edito
                   "discipline_plans"]
 
 
-def run_detail_rebuild(spark: SparkSession, staging_dir: str, warehouse_dir: str,
-                       run_id: str, seed_editors: str | None = None) -> DataFrame:
-    """Rebuild every detail table from staging and report their sizes.
+def rebuild_detail(spark: SparkSession, plans: DataFrame, units: DataFrame, details: DataFrame,
+                   seed_registry: DataFrame, warehouse_dir: str, run_id: str) -> DataFrame:
+    """Rebuild every detail table from the given staged histories and report their sizes.
 
     Each target is written as a new version and becomes visible only when
-    complete. The editor dimension is upserted into its current version (or
-    ``seed_editors`` on the first run), never emptied. The discipline table
-    is built from the committed states version, so states always finish
-    first.
+    complete. The editor dimension is upserted into its current version
+    (``seed_registry`` on the first run), never emptied. The discipline
+    table is built from the committed states version, so states always
+    finish first.
     """
     wh = warehouse_dir.rstrip("/")
-    plans = read_table(spark, staging_dir, "plan_history")
-    units = read_table(spark, staging_dir, "unit_history")
     target = {name: f"{wh}/{name}" for name in DETAIL_TARGETS}
-
-    if current_version(spark, target["editors"]) and not current_version(
-            spark, target["editors"]).endswith(f"version={run_id}"):
-        registry = read_current(spark, target["editors"])
+    current_editors = current_version(spark, target["editors"])
+    if current_editors and version_of(current_editors) != run_id:
+        registry = spark.read.parquet(current_editors)
     else:
-        registry = spark.read.parquet(seed_editors or table_path(staging_dir, "editor_registry"))
+        registry = seed_registry
     written = {
         "editors": replace_table(detail.editors_table(units, registry), target["editors"], run_id),
         "states": replace_table(detail.states_table(plans), target["states"], run_id),
     }
     states = spark.read.parquet(written["states"])
-    written["plans"] = replace_table(
-        detail.plans_table(read_table(spark, staging_dir, "detail_history")), target["plans"], run_id)
+    written["plans"] = replace_table(detail.plans_table(details), target["plans"], run_id)
     written["disciplines"] = replace_table(
         detail.disciplines_table(plans, units, states), target["disciplines"], run_id)
     written["discipline_editors"] = replace_table(
@@ -110,6 +103,43 @@ def run_detail_rebuild(spark: SparkSession, staging_dir: str, warehouse_dir: str
     return _counts(spark, written, "row_count")
 
 
+def run_detail_rebuild(spark: SparkSession, staging_dir: str, warehouse_dir: str,
+                       run_id: str) -> DataFrame:
+    """Rebuild the detail tables from the staged tables in ``staging_dir``."""
+    return rebuild_detail(spark, read_table(spark, staging_dir, "plan_history"),
+                          read_table(spark, staging_dir, "unit_history"),
+                          read_table(spark, staging_dir, "detail_history"),
+                          read_table(spark, staging_dir, "editor_registry"),
+                          warehouse_dir, run_id)
+
+
+def run_nightly(spark: SparkSession, source_dir: str, warehouse_dir: str, run_id: str) -> DataFrame:
+    """The whole nightly chain for one run id: loads, detail rebuild, marts.
+
+    The staged histories are the files in ``source_dir`` plus the batches
+    the loads append under ``warehouse_dir``/staging; they are read in
+    place, never copied. Marts are computed from the rebuilt detail tables.
+    Returns the three reports one after another, with a ``step`` column.
+    """
+    wh = warehouse_dir.rstrip("/")
+    loads = run_staging(spark, source_dir, f"{wh}/staging", run_id)
+
+    def history(name: str) -> DataFrame:
+        return read_history(spark, [table_path(source_dir, name)], f"{wh}/staging/{name}")
+
+    rebuilt = rebuild_detail(spark, history("plan_history"), history("unit_history"),
+                             history("detail_history"),
+                             read_table(spark, source_dir, "editor_registry"),
+                             f"{wh}/detail", run_id)
+    marts = run_mart_refresh(spark, source_dir, f"{wh}/marts", run_id, detail_dir=f"{wh}/detail")
+    return (loads.select(F.lit("staging").alias("step"), "table_name",
+                         F.col("appended_rows").alias("rows"))
+            .unionByName(rebuilt.select(F.lit("detail").alias("step"), "table_name",
+                                        F.col("row_count").alias("rows")))
+            .unionByName(marts.select(F.lit("marts").alias("step"), "table_name",
+                                      F.col("row_count").alias("rows"))))
+
+
 # ---------------------------------------------------------------- marts
 
 MARTS = {

@@ -4,21 +4,26 @@ Plain Parquet has no transactions, so two layouts give the guarantees the
 jobs need:
 
 * An **append-only table** is a folder of batches, ``<table>/batch=<id>``.
-  A batch counts once Spark's job commit has written its ``_SUCCESS``
-  marker; readers skip uncommitted batches, and appending a batch id that
-  is already committed does nothing. A run stopped half-way and started
-  again with the same id therefore appends each batch exactly once.
-* A **replaced table** is a folder of versions, ``<table>/version=<id>``.
-  Readers take the greatest committed version, so a table is never seen
-  half-written; replacing with a committed version id does nothing.
+* A **replaced table** is a folder of versions, ``<table>/version=<id>``;
+  readers take the greatest committed version, so a table is never seen
+  half-written.
+
+Every write goes to a fresh ``attempt=<uuid>`` folder inside its batch or
+version, and counts once Spark's job commit has written its ``_SUCCESS``
+marker. Readers use the first committed attempt and ignore the rest, and
+writing a batch or version that already has a committed attempt does
+nothing. A job stopped half-way and started again with the same ids thus
+writes each batch and version exactly once, and nothing is ever
+overwritten or deleted: a stopped attempt's files stay unread until an
+operator clears them, as do old versions.
 
 Ids must sort in run order (for example ``2024-07-01`` or a zero-padded
-counter). Nothing here deletes data: old versions stay until an operator
-removes them.
+counter).
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -39,26 +44,48 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return bool(fs.exists(path))
 
 
-def _committed_children(spark: SparkSession, table_dir: str, prefix: str) -> list[str]:
-    fs, path = _fs(spark, table_dir)
+def _children(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    fs, path = _fs(spark, folder)
     if not fs.exists(path):
         return []
     names = sorted(status.getPath().getName() for status in fs.listStatus(path)
                    if status.isDirectory() and status.getPath().getName().startswith(prefix))
-    return [f"{table_dir.rstrip('/')}/{n}" for n in names
-            if is_committed(spark, f"{table_dir.rstrip('/')}/{n}")]
+    return [f"{folder.rstrip('/')}/{n}" for n in names]
 
 
-def append_batch(df: DataFrame, table_dir: str, batch_id: str) -> str:
-    """Append ``df`` as batch ``batch_id`` of an append-only table, at most once."""
-    target = f"{table_dir.rstrip('/')}/batch={batch_id}"
-    if not is_committed(df.sparkSession, target):
-        df.write.mode("overwrite").parquet(target)
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first committed attempt of a batch or version folder, if any."""
+    for attempt in _children(spark, folder, "attempt="):
+        if is_committed(spark, attempt):
+            return attempt
+    return None
+
+
+def _write_once(df: DataFrame, folder: str) -> str:
+    done = committed_attempt(df.sparkSession, folder)
+    if done is not None:
+        return done
+    target = f"{folder}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(target)
     return target
 
 
+def _committed(spark: SparkSession, table_dir: str, prefix: str) -> list[str]:
+    found = (committed_attempt(spark, folder) for folder in _children(spark, table_dir, prefix))
+    return [attempt for attempt in found if attempt is not None]
+
+
+def append_batch(df: DataFrame, table_dir: str, batch_id: str) -> str:
+    """Append ``df`` as batch ``batch_id`` of an append-only table, at most once.
+
+    Returns the folder holding the batch's rows.
+    """
+    return _write_once(df, f"{table_dir.rstrip('/')}/batch={batch_id}")
+
+
 def committed_batches(spark: SparkSession, table_dir: str) -> list[str]:
-    return _committed_children(spark, table_dir, "batch=")
+    """Folders of the committed batches of an append-only table, in id order."""
+    return _committed(spark, table_dir, "batch=")
 
 
 def read_history(spark: SparkSession, seed_paths: Sequence[str], table_dir: str) -> DataFrame:
@@ -69,16 +96,21 @@ def read_history(spark: SparkSession, seed_paths: Sequence[str], table_dir: str)
 
 
 def replace_table(df: DataFrame, table_dir: str, version: str) -> str:
-    """Write ``df`` as version ``version`` of a replaced table, at most once."""
-    target = f"{table_dir.rstrip('/')}/version={version}"
-    if not is_committed(df.sparkSession, target):
-        df.write.mode("overwrite").parquet(target)
-    return target
+    """Write ``df`` as version ``version`` of a replaced table, at most once.
+
+    Returns the folder holding the version's rows.
+    """
+    return _write_once(df, f"{table_dir.rstrip('/')}/version={version}")
 
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     """Folders of the committed versions of a replaced table, oldest first."""
-    return _committed_children(spark, table_dir, "version=")
+    return _committed(spark, table_dir, "version=")
+
+
+def version_of(folder: str) -> str:
+    """The version id of a folder returned by the functions above."""
+    return folder.rsplit("version=", 1)[1].split("/", 1)[0]
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:

@@ -24,8 +24,8 @@ from strata.operators.history import latest_per_key, newest_first
 from strata.plans import detail
 from strata.plans.reports import annotation_share_trend
 from strata.session import checkpoint_dir
-from strata.sources.sinks import (committed_versions, current_version, is_committed,
-                                  read_current, replace_table)
+from strata.sources.sinks import (committed_attempt, committed_versions, current_version,
+                                  read_current, replace_table, version_of)
 from strata.sources.tables import read_table
 from strata.streaming.changes import read_stream
 
@@ -70,12 +70,12 @@ def _state_before(spark: SparkSession, state_dir: str, batch_id: int) -> str | N
     Every batch commits its own version, so that is normally batch_id - 1;
     the folder is listed only when it is not there.
     """
-    previous = f"{state_dir}/version={batch_id - 1:012d}"
-    if batch_id > 0 and is_committed(spark, previous):
-        return previous
+    if batch_id > 0:
+        previous = committed_attempt(spark, f"{state_dir}/version={batch_id - 1:012d}")
+        if previous is not None:
+            return previous
     version = f"{batch_id:012d}"
-    earlier = [p for p in committed_versions(spark, state_dir)
-               if p.rsplit("version=", 1)[1] < version]
+    earlier = [p for p in committed_versions(spark, state_dir) if version_of(p) < version]
     return earlier[-1] if earlier else None
 
 
@@ -88,7 +88,7 @@ def run_annotation_trend(spark: SparkSession, plan_stream: DataFrame, units: Dat
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:012d}"
-        if is_committed(spark, f"{result_dir}/version={version}"):
+        if committed_attempt(spark, f"{result_dir}/version={version}") is not None:
             return
         rows = discipline_rows(batch, listing)
         previous = _state_before(spark, state_dir, batch_id)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from strata.plans import detail, jobs, reports, staging
 from strata.plans.snapshots import current_plans_table
-from strata.sources.sinks import append_batch, read_current, read_history
+from strata.sources.sinks import (append_batch, committed_attempt, committed_batches,
+                                  read_current, read_history, replace_table)
 from strata.sources.tables import read_table, table_path
 from strata.streaming import changes, trend
 from tests import brute
@@ -59,7 +60,8 @@ def test_staging_run_is_idempotent_and_restartable(spark, base, tmp_path):
     stored = read_history(spark, [table_path(base, "discipline_history")],
                           f"{first}/discipline_history")
     newest = {r.id: r.ts for r in stored.groupBy("id").agg(F.max("update_ts").alias("ts")).collect()}
-    repeated = spark.read.parquet(f"{first}/discipline_history/batch=r2").collect()
+    repeated = spark.read.parquet(
+        committed_attempt(spark, f"{first}/discipline_history/batch=r2")).collect()
     assert len(repeated) == again["discipline_history"]
     assert all(r.update_ts is None or r.update_ts < newest[r.id] for r in repeated)
 
@@ -147,3 +149,42 @@ def test_marts_from_detail_tables_equal_marts_from_staging(spark, base, tmp_path
         assert_same_rows([tuple(r) for r in read_current(spark, f"{from_detail}/{mart}").collect()],
                          [tuple(r) for r in read_current(spark, f"{from_staging}/{mart}").collect()],
                          mart)
+
+
+def test_stopped_attempts_are_ignored_and_never_overwritten(spark, tmp_path):
+    table = str(tmp_path / "t")
+    stopped = os.path.join(table, "batch=b1", "attempt=0-stopped")
+    os.makedirs(stopped)
+    with open(os.path.join(stopped, "part-0.parquet"), "w") as fh:
+        fh.write("left by a stopped run")  # made up for the test: not a real parquet file
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
+    first = append_batch(rows, table, "b1")
+    assert first != stopped and os.path.exists(os.path.join(stopped, "part-0.parquet"))
+    assert append_batch(rows.limit(1), table, "b1") == first
+    assert committed_batches(spark, table) == [first]
+    assert read_history(spark, [], table).count() == 2
+    v1 = replace_table(rows, str(tmp_path / "r"), "0001")
+    v2 = replace_table(rows.limit(1), str(tmp_path / "r"), "0002")
+    assert replace_table(rows, str(tmp_path / "r"), "0002") == v2
+    assert read_current(spark, str(tmp_path / "r")).count() == 1 and os.path.exists(v1)
+
+
+def test_catalog_lists_every_query_once():
+    from strata import catalog
+    names = catalog.QUERY_NAMES
+    assert len(names) == len(set(names))
+    assert all(callable(fn) for fn in catalog.queries().values())
+
+
+def test_nightly_chain_builds_on_the_appended_batches(spark, base, tmp_path):
+    warehouse = str(tmp_path / "wh")
+    report = {(r.step, r.table_name): r.rows for r in
+              jobs.run_nightly(spark, base, warehouse, "2024-07-01").collect()}
+    details = read_history(spark, [table_path(base, "detail_history")],
+                           f"{warehouse}/staging/detail_history")
+    assert report[("detail", "plans")] == detail.plans_table(details).count()
+    assert report[("staging", "detail_history")] > 0
+    assert report[("marts", "verified_share")] == 1
+    again = {(r.step, r.table_name): r.rows for r in
+             jobs.run_nightly(spark, base, warehouse, "2024-07-01").collect()}
+    assert again == report
