@@ -8,16 +8,17 @@ text), so a record that only reformats its JSON appends nothing.
 
 The per-key "version so far" lives in Spark's state store
 (``applyInPandasWithState``); the stored latest versions are read once, at
-the start, into a snapshot joined to the stream. Appended rows go to a
-Parquet file sink, which with the checkpoint gives exactly-once output
-across restarts. Within a micro-batch a key's records are taken in the
-feed's order; micro-batches follow arrival order.
+the start, into a snapshot joined to the stream. Appended rows are written
+as append-once batches of the history table, which with the checkpoint
+gives exactly-once output across restarts. Within a micro-batch a key's
+records are taken in the feed's order; micro-batches follow arrival order.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +31,7 @@ from strata.plans import staging
 from strata.plans.snapshots import (current_plan_details_table, current_plans_table,
                                     current_units_table)
 from strata.session import checkpoint_dir
-from strata.sources.sinks import read_current, replace_table
+from strata.sources.sinks import append_batch, committed_batches, read_current, replace_table
 from strata.sources.tables import read_table
 
 # Files per micro-batch. Each micro-batch joins its records to the snapshot
@@ -104,17 +105,32 @@ def capture_changes(records: DataFrame, stored: DataFrame, key: str,
         out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
 
 
-def run_to_end(changes: DataFrame, work_dir: str) -> DataFrame:
-    """Run a change stream over everything available, then read what it appended."""
-    sink = f"{work_dir}/appended"
-    query = (changes.writeStream.format("parquet")
-             .option("path", sink)
+def run_to_end(changes: DataFrame, work_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Run a change stream over everything available; return the rows it appended.
+
+    Each micro-batch's rows are appended to the append-only table in
+    ``history_dir`` (default ``<work_dir>/history``) as batch
+    ``stream-<micro-batch id>``. A replayed micro-batch recomputes the same
+    rows from the checkpointed state and finds its batch committed, so every
+    row lands exactly once.
+    """
+    spark = changes.sparkSession
+    history = history_dir or f"{work_dir}/history"
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, history, f"stream-{batch_id:012d}")
+
+    query = (changes.writeStream.foreachBatch(append)
              .option("checkpointLocation", f"{work_dir}/checkpoint")
              .outputMode("append")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return changes.sparkSession.read.parquet(sink)
+    batches = [b for b in committed_batches(spark, history) if "/batch=stream-" in b]
+    frames = [spark.read.parquet(b) for b in batches]
+    if not frames:
+        return spark.createDataFrame([], changes.schema)
+    return reduce(lambda a, b: a.unionByName(b), frames)
 
 
 def _snapshot(stored: DataFrame, work_dir: str) -> DataFrame:
@@ -169,7 +185,7 @@ def stream_plan_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     work = _work_dir(spark, "plan-changes")
     stored = _snapshot(current_plans_table(read_table(spark, base_dir, "plan_history")), work)
     changes = plan_change_stream(read_stream(spark, base_dir, "plan_pages"), stored)
-    return run_to_end(changes, work).select(*PLAN_OUTPUT)
+    return run_to_end(changes, work, f"{work}/plan_history").select(*PLAN_OUTPUT)
 
 
 def stream_unit_changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -178,7 +194,7 @@ def stream_unit_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     units = read_table(spark, base_dir, "unit_history", UNIT_OUTPUT)
     stored = _snapshot(current_units_table(units).drop("disciplines"), work)
     changes = unit_change_stream(read_stream(spark, base_dir, "unit_files"), stored)
-    return run_to_end(changes, work).select(*UNIT_OUTPUT)
+    return run_to_end(changes, work, f"{work}/unit_history").select(*UNIT_OUTPUT)
 
 
 def stream_detail_changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -189,4 +205,4 @@ def stream_detail_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     plan_ids = _snapshot(read_table(spark, base_dir, "plan_history", ["id"]).distinct(),
                          f"{work}/plan_ids")
     changes = detail_change_stream(read_stream(spark, base_dir, "detail_docs"), plan_ids, stored)
-    return run_to_end(changes, work).select(*DETAIL_OUTPUT)
+    return run_to_end(changes, work, f"{work}/detail_history").select(*DETAIL_OUTPUT)
