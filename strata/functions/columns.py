@@ -32,13 +32,13 @@ def fill_sentinel(value: Column | str, sentinel=-1) -> Column:
 
 
 def stamp_load_time(at: Column | str, zone: str) -> Column:
-    """Wall-clock load time in ``zone`` for a UTC instant, as timestamp_ntz.
+    """Wall-clock time in ``zone`` of an instant, as timestamp_ntz.
 
-    ``at`` is a literal or a column given by the caller, so a rerun of the
-    same batch stamps the same time.
+    ``at`` is an instant (a TIMESTAMP such as a file's modification time or
+    a literal fixed by the caller), so a rerun of the same batch stamps the
+    same time whatever the session's time zone.
     """
-    at = _col(at)
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), at.cast("timestamp_ntz"))
+    return F.convert_timezone(None, F.lit(zone), _col(at))
 
 
 # Grain names accepted by ``time_bucket_label``: English names and the

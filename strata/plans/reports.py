@@ -209,11 +209,13 @@ def _plan_rows(spark: SparkSession, base_dir: str, current_only: bool) -> DataFr
 
 
 def verified_share(plans: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+    """One row: share of the plan rows of ``year`` whose on_check is 'verified'."""
     rows = plans.where(F.col("year") == year)
     return conditional_share(rows, F.col("on_check") == F.lit(VERIFIED)).select("ratio")
 
 
 def invalid_workload(plans: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+    """One row: invalid-credit-load rows of ``year``, all rows of ``year`` and the share."""
     rows = plans.where(F.col("year") == year)
     return conditional_share(rows, _invalid(), names=("invalid_count", "total_count", "ratio"))
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.columns import fill_sentinel
 from strata.functions.json import (DETAIL_DOCUMENT, PLAN_PAGE, UNIT_DISCIPLINE, UNIT_RECORD,
                                    array_length, as_bigint, as_int, canonical_json,
                                    parse_array, parse_object)
@@ -81,9 +82,9 @@ def detail_document_fields(docs: DataFrame) -> DataFrame:
                          parse_object("body", DETAIL_DOCUMENT).alias("doc"))
     return parsed.where(F.col("doc.id").isNotNull()).select(
         F.col("plan_id").alias("id"), "fetch_id", "fetched_at",
-        F.coalesce(as_bigint("doc.ap_isu_id"), F.lit(-1).cast("bigint")).alias("ap_isu_id"),
-        F.coalesce(F.col("doc.on_check"), F.lit("-1")).alias("on_check"),
-        F.coalesce(as_int("doc.laboriousness"), F.lit(-1)).alias("laboriousness"),
+        fill_sentinel(as_bigint("doc.ap_isu_id")).cast("bigint").alias("ap_isu_id"),
+        fill_sentinel("doc.on_check", "-1").alias("on_check"),
+        fill_sentinel(as_int("doc.laboriousness")).cast("int").alias("laboriousness"),
         F.col("doc.academic_plan_in_field_of_study").alias("academic_plan_in_field_of_study"))
 
 
