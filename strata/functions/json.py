@@ -79,3 +79,13 @@ def canonical_json(text: Column | str) -> Column:
     """
     text = F.col(text) if isinstance(text, str) else text
     return F.coalesce(F.to_json(F.try_parse_json(text)), text)
+
+
+def serialize_nested(value: Column | str) -> Column:
+    """Nested (struct, array or map) value as JSON text; NULL stays NULL.
+
+    NULL fields are written out rather than dropped, so two values that
+    differ only in a NULL field still serialise differently.
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    return F.to_json(value, {"ignoreNullFields": "false"})

@@ -66,6 +66,18 @@ def detect_changes(incoming: DataFrame, stored_latest: DataFrame, keys: Sequence
     return joined.where(changed).select(*[F.col(c) for c in incoming.columns])
 
 
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Insert new keys and replace matched rows whole; other target rows stay.
+
+    Matched keys take every column from ``source``, NULLs included. Nothing
+    is deleted. ``source`` must hold at most one row per key (see
+    ``latest_per_key``). One anti join on the keys plus a union, written by
+    the caller as a new table version, since Parquet has no in-place merge.
+    """
+    kept = target.join(source.select(*keys), list(keys), "left_anti")
+    return source.select(*target.columns).unionByName(kept)
+
+
 def assign_surrogate_keys(df: DataFrame, order: Sequence[Column], name: str = "id") -> DataFrame:
     """Number rows 1, 2, ... in ``order``.
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from strata.functions.columns import decode_codes
 from strata.functions.json import (DETAIL_FIELD, PLAN_DISCIPLINE, PLAN_FIELD,
                                    UNIT_DISCIPLINE, as_bigint, as_int, parse_array)
-from strata.operators.history import assign_surrogate_keys, latest_per_key, newest_first
-from strata.operators.nested import explode_json_array, explode_zipped
+from strata.operators.history import (assign_surrogate_keys, latest_per_key, newest_first,
+                                     upsert)
+from strata.operators.nested import explode_json_array, explode_nested, explode_zipped
 from strata.sources.tables import read_table
 
 # Labels of the review statuses: approved, archived, under review, being
@@ -55,8 +56,7 @@ def unit_editor_rows(units: DataFrame) -> DataFrame:
     Editors without an integer id are dropped; attributes are text, NULL
     when missing.
     """
-    rows = unit_discipline_rows(units).select(
-        "fak_id", "update_ts", F.explode(F.col("e.editors")).alias("ed"))
+    rows = explode_nested(unit_discipline_rows(units), "e", "editors", "ed")
     return (rows.select(as_bigint("ed.id").alias("id"),
                         *[F.col(f"ed.{a}").alias(a) for a in EDITOR_ATTRIBUTES],
                         "fak_id", "update_ts")
@@ -170,9 +170,8 @@ def editors_table(units: DataFrame, registry: DataFrame) -> DataFrame:
     """
     found = latest_per_key(unit_editor_rows(units), ["id"],
                            newest_first("update_ts", *EDITOR_ATTRIBUTES))
-    found = found.select("id", *EDITOR_ATTRIBUTES)
-    kept = registry.select("id", *EDITOR_ATTRIBUTES).join(found.select("id"), "id", "left_anti")
-    return found.unionByName(kept)
+    return upsert(registry.select("id", *EDITOR_ATTRIBUTES),
+                  found.select("id", *EDITOR_ATTRIBUTES), ["id"])
 
 
 def _plan_arrays(plans: DataFrame) -> DataFrame:

@@ -162,3 +162,19 @@ def test_stage_is_the_shortest_chain(spark):
                                   "src bigint, dst bigint")
     got = {r.node: r.stage for r in distance_to_sinks(nodes, edges).collect()}
     assert got == {1: 1, 2: 1, 3: 0, 4: None, 5: None, 6: None}
+
+
+def test_upsert_replaces_matched_rows_whole_and_keeps_the_rest(spark):
+    from strata.operators.history import upsert
+    target = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "id bigint, u string, e string")
+    source = spark.createDataFrame([(2, "B", None), (3, "c", "z")], "id bigint, u string, e string")
+    once = upsert(target, source, ["id"])
+    assert sorted(tuple(r) for r in once.collect()) == [(1, "a", "x"), (2, "B", None), (3, "c", "z")]
+    twice = upsert(once, source, ["id"])
+    assert sorted(tuple(r) for r in twice.collect()) == sorted(tuple(r) for r in once.collect())
+
+
+def test_serialize_nested_keeps_null_fields(spark):
+    from strata.functions.json import serialize_nested
+    df = spark.createDataFrame([((1, None),), (None,)], "s struct<a:int,b:string>")
+    assert [r[0] for r in df.select(serialize_nested("s")).collect()] == ['{"a":1,"b":null}', None]
