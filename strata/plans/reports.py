@@ -113,6 +113,11 @@ def approved_share_trend_week(spark: SparkSession, base_dir: str) -> DataFrame:
     return approved_share_trend(approved_kept_rows(spark, base_dir), "week")
 
 
+def annotation_share_trend_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Filled-annotation trend by minute."""
+    return annotation_share_trend(annotation_kept_rows(spark, base_dir), "minute")
+
+
 def annotation_share_trend_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Filled-annotation trend by hour."""
     return annotation_share_trend(annotation_kept_rows(spark, base_dir), "hour")
