@@ -188,3 +188,27 @@ def test_nightly_chain_builds_on_the_appended_batches(spark, base, tmp_path):
     again = {(r.step, r.table_name): r.rows for r in
              jobs.run_nightly(spark, base, warehouse, "2024-07-01").collect()}
     assert again == report
+
+
+def test_stream_trend_restarts_from_its_checkpoint(spark, data_root, tmp_path):
+    base = os.path.join(data_root, "odd")
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    os.makedirs(landing)
+    table = pq.read_table(table_path(base, "plan_history"))
+    half = table.num_rows // 2
+    units = read_table(spark, base, "unit_history", ["fak_id", "wp_list", "update_ts"])
+
+    def run():
+        stream = changes.read_stream(spark, landing, "plan_history", max_files=1,
+                                     pattern="plans-*.parquet").select(
+            "id", "wp_in_academic_plan", "update_ts")
+        return trend.run_annotation_trend(spark, stream, units, work)
+
+    pq.write_table(table.slice(half), os.path.join(landing, "plans-000001.parquet"))
+    run()
+    pq.write_table(table.slice(0, half), os.path.join(landing, "plans-000002.parquet"))
+    run()
+    final = run()
+    assert_same_rows([tuple(r) for r in final.collect()],
+                     [tuple(r) for r in reports.annotation_share_trend_day(spark, base).collect()],
+                     "restarted trend")
