@@ -56,22 +56,30 @@ def time_bucket_label(ts: Column | str, grain: str) -> Column:
 
     minute 'yyyy-MM-dd HH:mm', hour 'yyyy-MM-dd HH', day 'yyyy-MM-dd', and
     week the ISO week-numbering year, '-', and the two-digit ISO week
-    (2023-01-01 is '2022-52'). NULL stays NULL.
+    (2023-01-01 is '2022-52'). NULL stays NULL. Labels of a wall-clock
+    (timestamp_ntz) value come from its own digits, so they never depend on
+    the session's time zone (a local time skipped by a clock change keeps
+    its label).
     """
     ts = _col(ts)
     try:
         unit = GRAINS[grain]
     except KeyError:
         raise ValueError(f"unknown grain {grain!r}; use one of {sorted(GRAINS)}") from None
-    if unit == "minute":
-        return F.date_format(ts, "yyyy-MM-dd HH:mm")
-    if unit == "hour":
-        return F.date_format(ts, "yyyy-MM-dd HH")
-    if unit == "day":
-        return F.date_format(ts, "yyyy-MM-dd")
-    year = F.extract(F.lit("YEAROFWEEK"), ts)
+    if unit in ("minute", "hour", "day"):
+        return wall_clock_prefix(ts, unit)
+    day = F.to_date(ts)
+    year = F.extract(F.lit("YEAROFWEEK"), day)
     return F.concat(year.cast("string"), F.lit("-"),
-                    F.lpad(F.weekofyear(ts).cast("string"), 2, "0"))
+                    F.lpad(F.weekofyear(day).cast("string"), 2, "0"))
+
+
+_PREFIX = {"minute": 16, "hour": 13, "day": 10}
+
+
+def wall_clock_prefix(ts: Column | str, unit: str) -> Column:
+    """'yyyy-MM-dd HH:mm' cut to the minute, hour or day; sorts in time order."""
+    return F.substring(_col(ts).cast("string"), 1, _PREFIX[unit])
 
 
 def ratio(num: Column | str, den: Column | str) -> Column:

@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.columns import wall_clock_prefix
+
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
@@ -122,7 +124,7 @@ def version_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
 
     part = [*keys, "__bucket"]
     local = Window.partitionBy(*part).orderBy(*order)
-    rows = (df.withColumn("__bucket", F.date_trunc(grain, F.col(split_by)))
+    rows = (df.withColumn("__bucket", wall_clock_prefix(split_by, grain))
               .withColumn("__r", F.row_number().over(local))
               .withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(*part))))
     for c in carry:

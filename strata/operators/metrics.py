@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.columns import ratio, time_bucket_label
+from strata.functions.columns import ratio, time_bucket_label, wall_clock_prefix
 from strata.operators.history import latest_per_key, newest_first
 
 
@@ -68,7 +68,7 @@ def running_totals(df: DataFrame, ts: str, cond: Column,
     per_ts = (df.select(F.col(ts).alias("__ts"), F.coalesce(cond, F.lit(False)).alias("__hit"))
                 .groupBy("__ts")
                 .agg(F.count(F.lit(1)).alias("__n"), F.count_if("__hit").alias("__m"))
-                .withColumn("__b", F.date_trunc(bucket, F.col("__ts"))))
+                .withColumn("__b", wall_clock_prefix("__ts", bucket)))
     per_bucket = per_ts.groupBy("__b").agg(F.sum("__n").alias("__bn"), F.sum("__m").alias("__bm"))
     before = Window.orderBy(F.col("__b").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1)
@@ -111,5 +111,5 @@ def daily_point_in_time(versions: DataFrame, key: str, ts: str, tiebreak: Sequen
                                        .alias(n) for n in names])
     per_day = changes.groupBy("__day").agg(*[F.sum(n).alias(n) for n in names])
     upto = Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_day.select(F.date_format("__day", "yyyy-MM-dd").alias(day),
+    return per_day.select(F.col("__day").cast("string").alias(day),
                           *[F.sum(n).over(upto).cast("bigint").alias(n) for n in names])

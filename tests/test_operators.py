@@ -178,3 +178,18 @@ def test_serialize_nested_keeps_null_fields(spark):
     from strata.functions.json import serialize_nested
     df = spark.createDataFrame([((1, None),), (None,)], "s struct<a:int,b:string>")
     assert [r[0] for r in df.select(serialize_nested("s")).collect()] == ['{"a":1,"b":null}', None]
+
+
+def test_labels_do_not_depend_on_the_session_time_zone(spark, data_root):
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 30),)], "ts timestamp_ntz")
+    base = os.path.join(data_root, "odd")
+    utc = [tuple(r) for r in reports.approved_share_trend_hour(spark, base).collect()]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 2024-03-10 does not exist in New York; the wall-clock label stays.
+        got = df.select(*[time_bucket_label("ts", g) for g in ["minute", "hour", "day", "week"]]).first()
+        assert tuple(got) == ("2024-03-10 02:30", "2024-03-10 02", "2024-03-10", "2024-10")
+        shifted = [tuple(r) for r in reports.approved_share_trend_hour(spark, base).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(shifted, utc, "trend under another session zone")
