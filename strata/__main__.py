@@ -6,9 +6,9 @@
 
 ``--tables`` names the folder holding one ``<table>.parquet`` per staged
 table and landed feed. ``run`` writes the result as Parquet to ``--output``
-(a folder that must not exist yet) or prints the first rows. ``nightly`` appends today's
-changes to the staged histories, rebuilds the detail tables from the result
-and refreshes the marts from those detail tables, all under
+(a folder that must not exist yet) or prints the first rows. ``nightly``
+appends today's changes to the staged histories, rebuilds the detail tables
+from the result and refreshes the marts from those detail tables, all under
 ``--warehouse`` and named by ``--run-id`` so a rerun or restart writes
 nothing twice. The session's ``spark.checkpoint.dir`` must name a shared
 folder for the iterative and streaming queries.

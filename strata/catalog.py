@@ -37,7 +37,8 @@ QUERY_NAMES = [
     "invalid_workload_by_year_qualification", "credit_load_histogram", "approx_credit_quantiles",
     "approved_share_trend_minute", "approved_share_trend_hour", "approved_share_trend_day",
     "approved_share_trend_week", "annotation_share_trend_minute", "annotation_share_trend_hour",
-    "annotation_share_trend_day", "annotation_share_trend_week", "running_discipline_counts", "approved_share_as_of_day",
+    "annotation_share_trend_day", "annotation_share_trend_week", "running_discipline_counts",
+    "approved_share_as_of_day",
     "verified_share_as_of_day", "approved_share_by_unit", "annotation_share_by_unit",
     "approved_share_by_editor", "description_completeness_by_status", "mart_refresh",
     # mark-up and quality audits

@@ -63,6 +63,16 @@ def as_int(text: Column | str) -> Column:
     return text.try_cast("int")
 
 
+def element_count(array: Column | str) -> Column:
+    """Number of elements of an array column; NULL for a NULL array.
+
+    Unlike ``size``, the result does not depend on the legacy setting that
+    turns a NULL array into -1 when ANSI mode is off.
+    """
+    array = F.col(array) if isinstance(array, str) else array
+    return F.when(array.isNotNull(), F.size(array))
+
+
 def array_length(text: Column | str) -> Column:
     """Number of elements of a JSON array held as text; NULL for anything else."""
     text = F.col(text) if isinstance(text, str) else text

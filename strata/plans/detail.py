@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import decode_codes
 from strata.functions.json import (DETAIL_FIELD, PLAN_DISCIPLINE, PLAN_FIELD,
-                                   UNIT_DISCIPLINE, as_bigint, as_int, parse_array)
+                                   UNIT_DISCIPLINE, as_bigint, as_int, element_count,
+                                   parse_array)
 from strata.operators.history import (assign_surrogate_keys, latest_per_key, newest_first,
                                      upsert)
 from strata.operators.nested import explode_json_array, explode_nested, explode_zipped
@@ -223,7 +224,7 @@ def discipline_plans_all_pairs(plans: DataFrame) -> DataFrame:
                                   lambda v: v.isNotNull())).alias("wp_ids"),
         F.array_distinct(F.filter(F.transform("fields", lambda x: as_bigint(x["ap_isu_id"])),
                                   lambda v: v.isNotNull())).alias("up_ids"),
-    ).where((F.size("wp_ids") > 0) & (F.size("up_ids") > 0)).distinct()
+    ).where((element_count("wp_ids") > 0) & (element_count("up_ids") > 0)).distinct()
     return (ids.select(F.explode("wp_ids").alias("wp_id"), "up_ids")
                .select("wp_id", F.explode("up_ids").alias("up_id"))
                .distinct())

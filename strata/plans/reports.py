@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import is_filled, ratio
-from strata.functions.json import DETAIL_FIELD, as_int, parse_array
+from strata.functions.json import DETAIL_FIELD, as_int, element_count, parse_array
 from strata.operators.history import latest_per_key, newest_first
 from strata.operators.metrics import (conditional_share, cumulative_share, daily_point_in_time,
                                      running_totals)
@@ -273,8 +273,8 @@ def verified_share_as_of(details: DataFrame, year: int = REPORT_YEAR) -> DataFra
     plan-table rule), all of them verified when its on_check is 'verified'.
     """
     fields = parse_array("academic_plan_in_field_of_study", DETAIL_FIELD)
-    of_year = F.size(F.filter(fields, lambda f: as_int(f["year"]) == year))
-    of_year = F.when(fields.isNotNull(), of_year).otherwise(F.lit(0))
+    of_year = F.coalesce(element_count(F.filter(fields, lambda f: as_int(f["year"]) == year)),
+                         F.lit(0))
     verified = F.when(F.col("on_check") == F.lit(VERIFIED), of_year).otherwise(F.lit(0))
     out = daily_point_in_time(details, "id", "update_ts",
                               ["ap_isu_id", "on_check", "laboriousness",

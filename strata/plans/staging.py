@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import fill_sentinel
 from strata.functions.json import (DETAIL_DOCUMENT, PLAN_PAGE, UNIT_DISCIPLINE, UNIT_RECORD,
-                                   array_length, as_bigint, as_int, canonical_json,
+                                   array_length, as_bigint, as_int, canonical_json, element_count,
                                    parse_array, parse_object)
 from strata.operators.history import detect_changes, latest_per_key, newest_first
 from strata.plans.detail import plan_discipline_rows
@@ -61,7 +61,7 @@ def unit_feed_rows(files: DataFrame) -> DataFrame:
                           F.posexplode(parse_array("body", UNIT_RECORD)).alias("__pos", "u"))
     programs = parse_array("u.work_programs", UNIT_DISCIPLINE)
     editors = F.aggregate(programs, F.lit(0),
-                          lambda acc, x: acc + F.coalesce(F.size(x["editors"]), F.lit(0)))
+                          lambda acc, x: acc + F.coalesce(element_count(x["editors"]), F.lit(0)))
     return parsed.select(
         "file_name", (F.col("__pos") + 1).cast("int").alias("position"), "fetched_at",
         as_bigint("u.id").alias("fak_id"),

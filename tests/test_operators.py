@@ -193,3 +193,18 @@ def test_labels_do_not_depend_on_the_session_time_zone(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert_same_rows(shifted, utc, "trend under another session zone")
+
+
+def test_results_hold_with_ansi_mode_off(spark, data_root):
+    from strata.plans import audits, staging
+    base = os.path.join(data_root, "odd")
+    queries = [audits.plan_feed_completeness, staging.unit_feed_units,
+               reports.verified_share_as_of_day, reports.invalid_workload_share]
+    ansi_on = [[tuple(r) for r in q(spark, base).collect()] for q in queries]
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        ansi_off = [[tuple(r) for r in q(spark, base).collect()] for q in queries]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    for on, off, q in zip(ansi_on, ansi_off, queries):
+        assert_same_rows(off, on, q.__name__)
