@@ -167,6 +167,30 @@ def marts_from_detail(spark: SparkSession, detail_dir: str) -> dict[str, DataFra
     }
 
 
+def marts_from_staging(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The four marts computed from the staged tables.
+
+    The discipline versions feed both trend marts, so they are parsed from
+    plan history once and cut with a reliable checkpoint; the plan rows feed
+    both ratio marts and are cheap to read twice.
+    """
+    checkpoint_dir(spark)
+    plans = read_table(spark, base_dir, "plan_history", ["id", "wp_in_academic_plan", "update_ts"])
+    units = read_table(spark, base_dir, "unit_history", ["fak_id", "wp_list", "update_ts"])
+    versions = detail.discipline_versions(plans, units).checkpoint()
+    plan_rows = detail.plans_table(read_table(spark, base_dir, "detail_history"))
+    approved = reports.kept_disciplines(versions.where(F.col("wp_status").isNotNull())
+                                        .withColumnRenamed("status", "cop_state"))
+    return {
+        "verified_share": reports.verified_share(plan_rows),
+        "invalid_workload": reports.invalid_workload(plan_rows).select(
+            "invalid_count", "total_count", "ratio"),
+        "approved_trend_day": reports.approved_share_trend(approved, "day"),
+        "annotation_trend_day": reports.annotation_share_trend(
+            reports.kept_disciplines(versions.drop("status")), "day"),
+    }
+
+
 def run_mart_refresh(spark: SparkSession, base_dir: str, warehouse_dir: str,
                      run_id: str, detail_dir: str | None = None) -> DataFrame:
     """Write the four dashboard metrics as new mart versions and report their sizes.
@@ -179,7 +203,7 @@ def run_mart_refresh(spark: SparkSession, base_dir: str, warehouse_dir: str,
     if detail_dir is not None:
         frames = marts_from_detail(spark, detail_dir)
     else:
-        frames = {name: query(spark, base_dir) for name, query in MARTS.items()}
+        frames = marts_from_staging(spark, base_dir)
     written = {name: replace_table(df, f"{wh}/{name}", run_id) for name, df in frames.items()}
     return _counts(spark, written, "row_count")
 

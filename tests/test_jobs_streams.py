@@ -88,9 +88,9 @@ def test_mart_refresh(spark, base, tmp_path):
     warehouse = str(tmp_path / "marts")
     sizes = counts(jobs.run_mart_refresh(spark, base, warehouse, "r1"), "row_count")
     assert sizes["verified_share"] == 1 and sizes["invalid_workload"] == 1
-    assert_same_rows([tuple(r) for r in read_current(spark, f"{warehouse}/approved_trend_day").collect()],
-                     [tuple(r) for r in reports.approved_share_trend_day(spark, base).collect()],
-                     "approved_trend_day")
+    for mart, query in jobs.MARTS.items():
+        assert_same_rows([tuple(r) for r in read_current(spark, f"{warehouse}/{mart}").collect()],
+                         [tuple(r) for r in query(spark, base).collect()], mart)
     assert counts(jobs.run_mart_refresh(spark, base, warehouse, "r1"), "row_count") == sizes
 
 
