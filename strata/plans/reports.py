@@ -160,6 +160,34 @@ def annotation_share_by_unit(spark: SparkSession, base_dir: str) -> DataFrame:
     return _share_by(kept, "unit_id", is_filled("wp_description"), "filled")
 
 
+def credit_load_by_unit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per structural unit, how many current 2023 plan rows with a discipline
+    of that unit have a credit load that does not fit their qualification.
+
+    A plan reaches a unit through the positional discipline-plan bridge and
+    the unit of the discipline's kept row; each plan row counts once per
+    distinct unit it reaches (NULL unit is one group). The (plan, unit)
+    pairs are made distinct before they meet the plan rows, so a unit's
+    many disciplines in one plan never multiply that plan.
+    """
+    history = read_table(spark, base_dir, "plan_history",
+                         ["id", "wp_in_academic_plan", "academic_plan_in_field_of_study",
+                          "update_ts"])
+    units = read_table(spark, base_dir, "unit_history", ["fak_id", "wp_list", "update_ts"])
+    kept = kept_disciplines(detail.discipline_versions(history.drop(
+        "academic_plan_in_field_of_study"), units).drop("status"))
+    bridge = detail.discipline_plans_zipped(history)
+    plan_units = (bridge.select("wp_id", "up_id")
+                  .join(kept.select("wp_id", "unit_id"), "wp_id")
+                  .select("up_id", "unit_id").distinct())
+    rows = (_plan_rows(spark, base_dir, True).where(F.col("year") == REPORT_YEAR)
+            .select("app_isu_id", "laboriousness", "qualification"))
+    joined = rows.join(plan_units, rows["app_isu_id"] == plan_units["up_id"])
+    out = conditional_share(joined, _invalid(), ["unit_id"],
+                            ("invalid_rows", "plan_rows", "share"))
+    return out.select("unit_id", "plan_rows", "invalid_rows", "share")
+
+
 def approved_share_by_editor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per editor, how many of their kept disciplines are approved.
 
