@@ -136,20 +136,24 @@ def disciplines_table(plans: DataFrame, units: DataFrame,
     return discipline_versions(plans, units, states).select(*DISCIPLINE_COLUMNS)
 
 
-def plans_table(details: DataFrame) -> DataFrame:
+def plans_table(details: DataFrame, with_programme: bool = False) -> DataFrame:
     """One row per field of study of every stored plan-detail version (a bag).
 
     A NULL, '-1', unparsable or non-array value gives no rows. The year is
     read as an integer (digit text accepted) and the qualification is cut to
-    20 characters.
+    20 characters. With ``with_programme`` the field-of-study number (the
+    programme code, NULL when the element has none) is added as ``programme``.
     """
     rows = explode_json_array(details, "academic_plan_in_field_of_study", DETAIL_FIELD, "f")
-    return rows.select(F.col("ap_isu_id").cast("bigint").alias("app_isu_id"),
-                       "on_check",
-                       F.col("laboriousness").cast("int").alias("laboriousness"),
-                       as_int("f.year").alias("year"),
-                       F.substring("f.qualification", 1, 20).alias("qualification"),
-                       "update_ts")
+    cols = [F.col("ap_isu_id").cast("bigint").alias("app_isu_id"),
+            "on_check",
+            F.col("laboriousness").cast("int").alias("laboriousness"),
+            as_int("f.year").alias("year"),
+            F.substring("f.qualification", 1, 20).alias("qualification"),
+            "update_ts"]
+    if with_programme:
+        cols.append(F.get_json_object("f.field_of_study", "$.number").alias("programme"))
+    return rows.select(*cols)
 
 
 def discipline_editors_table(units: DataFrame) -> DataFrame:

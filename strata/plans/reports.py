@@ -316,6 +316,25 @@ def verified_share_as_of_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return verified_share_as_of(read_table(spark, base_dir, "detail_history"))
 
 
+def compliance_by_programme_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per (programme, year) of the current plan versions: plan rows, verified
+    rows, rows whose credit load does not fit the qualification, and both shares.
+
+    The programme is the field-of-study number of a plan's field element; an
+    element without one is the NULL programme group, as a NULL year is.
+    """
+    details = current_plan_details_table(read_table(spark, base_dir, "detail_history"))
+    rows = detail.plans_table(details, with_programme=True)
+    verified = F.coalesce(F.col("on_check") == F.lit(VERIFIED), F.lit(False))
+    out = (rows.groupBy("programme", "year")
+               .agg(F.count(F.lit(1)).cast("bigint").alias("plan_rows"),
+                    F.count_if(verified).cast("bigint").alias("verified_rows"),
+                    F.count_if(_invalid()).cast("bigint").alias("invalid_rows")))
+    return out.select("programme", "year", "plan_rows", "verified_rows",
+                      ratio("verified_rows", "plan_rows").alias("verified_share"),
+                      "invalid_rows", ratio("invalid_rows", "plan_rows").alias("invalid_share"))
+
+
 def credit_load_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per (qualification, credit load) across current plan versions."""
     return (_plan_rows(spark, base_dir, True)
