@@ -28,15 +28,24 @@ def read_landed_documents(spark: SparkSession, folder: str, glob: str = "*.json"
                        .alias("fetched_at"))
 
 
-def _number_files(docs: DataFrame, name: str) -> Column:
-    # One row per landed file of a run: numbering them is one ordered pass
-    # over the file list, not over the records inside.
-    return F.row_number().over(Window.orderBy("file_name")).cast("bigint").alias(name)
+def _with_file_numbers(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with its files numbered 1, 2, ... in file-name order.
+
+    Only the names (one short row per file) pass through the single ordered
+    numbering pass; the bodies stay spread over their read tasks and meet
+    their numbers in a join on the name, which AQE broadcasts once it has
+    measured the name list. The price is a second listing read of the
+    folder, which runs in parallel.
+    """
+    numbers = docs.select("file_name").select(
+        "file_name",
+        F.row_number().over(Window.orderBy("file_name")).cast("bigint").alias(name))
+    return docs.join(numbers, "file_name")
 
 
 def landed_plan_pages(docs: DataFrame) -> DataFrame:
     """Landed plan-list pages as ``plan_pages`` rows (page_id in file-name order)."""
-    return docs.select(_number_files(docs, "page_id"), "body", "fetched_at")
+    return _with_file_numbers(docs, "page_id").select("page_id", "body", "fetched_at")
 
 
 def landed_unit_files(docs: DataFrame) -> DataFrame:
@@ -53,5 +62,5 @@ def landed_detail_docs(docs: DataFrame, plan_id: Column | None = None) -> DataFr
     """
     key = plan_id if plan_id is not None else F.regexp_extract(
         "file_name", r"(\d+)[^/\d]*$", 1).try_cast("bigint")
-    return docs.select(_number_files(docs, "fetch_id"), key.alias("plan_id"), "body",
-                       "fetched_at")
+    return _with_file_numbers(docs, "fetch_id").select("fetch_id", key.alias("plan_id"), "body",
+                                                       "fetched_at")
