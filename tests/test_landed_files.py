@@ -59,3 +59,24 @@ def test_load_time_is_wall_clock_in_the_zone(spark):
     df = spark.createDataFrame([(instant,)], "at timestamp")
     got = df.select(stamp_load_time("at", "Asia/Yekaterinburg").alias("t")).first().t
     assert got == dt.datetime(2024, 7, 1, 6, 0)
+
+
+def _plan_nodes(node):
+    yield node
+    children = node.children()
+    for i in range(children.size()):
+        yield from _plan_nodes(children.apply(i))
+
+
+def test_file_numbering_sees_only_names(spark, tmp_path):
+    """The one ordered numbering pass carries file names, never file bodies."""
+    folder = str(tmp_path / "pages")
+    land(folder, [(f"page-{i}.json", '[{"id": %d}]' % i) for i in (3, 1, 2)])
+    landed = landed_plan_pages(read_landed_documents(spark, folder))
+    assert [r.page_id for r in landed.orderBy("body").collect()] == [1, 2, 3]
+    plan = landed._jdf.queryExecution().optimizedPlan()
+    windows = [n for n in _plan_nodes(plan) if n.nodeName() == "Window"]
+    assert windows
+    for window in windows:
+        columns = window.output().toString()
+        assert "file_name" in columns and "value" not in columns and "body" not in columns
