@@ -335,6 +335,30 @@ def compliance_by_programme_year(spark: SparkSession, base_dir: str) -> DataFram
                       "invalid_rows", ratio("invalid_rows", "plan_rows").alias("invalid_share"))
 
 
+def verification_lead_time(details: DataFrame) -> DataFrame:
+    """Per plan: its first stored detail version, its first verified one and
+    the hours between them (NULL while the plan was never verified).
+
+    Versions without a timestamp are left out of both instants. One grouped
+    aggregation, partially aggregated map-side, so a plan with a long
+    history never sends its rows to one task.
+    """
+    verified_at = F.when(F.col("on_check") == F.lit(VERIFIED), F.col("update_ts"))
+    out = (details.groupBy("id")
+                  .agg(F.min("update_ts").alias("first_seen"),
+                       F.min(verified_at).alias("first_verified")))
+    hours = (F.timestamp_diff("MICROSECOND", F.col("first_seen"), F.col("first_verified"))
+             / F.lit(3.6e9))
+    return out.select(F.col("id").alias("plan_id"), "first_seen", "first_verified",
+                      hours.cast("double").alias("hours_to_verify"))
+
+
+def plan_verification_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours from each plan's first stored detail version to its first verified one."""
+    details = read_table(spark, base_dir, "detail_history", ["id", "on_check", "update_ts"])
+    return verification_lead_time(details)
+
+
 def credit_load_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per (qualification, credit load) across current plan versions."""
     return (_plan_rows(spark, base_dir, True)
