@@ -59,6 +59,8 @@ QUERIES = [
     reports.disciplines_to_remark, detail.build_disciplines,
     detail.build_discipline_plans_zipped, snapshots.plan_history_validity,
     staging.load_plans, staging.load_plan_details, audits.unassigned_disciplines,
+    reports.credit_load_by_unit, reports.compliance_by_programme_year,
+    reports.plan_verification_lead_time,
 ]
 
 
