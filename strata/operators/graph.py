@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from strata.session import checkpoint_dir
 
 
-def components_by_shared_attribute(members: DataFrame, links: DataFrame,
-                                   max_rounds: int = 10_000) -> DataFrame:
+def components_by_shared_attribute(members: DataFrame, links: DataFrame) -> DataFrame:
     """Connected components of members that share an attribute value.
 
     ``members`` has one column ``member``; ``links`` has (member, attr).
@@ -31,7 +30,8 @@ def components_by_shared_attribute(members: DataFrame, links: DataFrame,
     checkpoint_dir(spark)
     links = links.select("member", "attr").distinct().checkpoint()
     labels = members.select("member", F.col("member").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    moved = 1
+    while moved:
         attr_label = (links.join(labels, "member")
                            .groupBy("attr").agg(F.min("label").alias("label")))
         reached = (links.join(attr_label, "attr")
@@ -51,34 +51,44 @@ def components_by_shared_attribute(members: DataFrame, links: DataFrame,
                           .checkpoint())
         moved = updated.where(F.col("__moved")).limit(1).count()
         labels = updated.drop("__moved")
-        if moved == 0:
-            break
     return labels.select("member", F.col("label").alias("component"))
 
 
-def distance_to_sinks(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def distance_to_sinks(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Length of the shortest edge path from each node to a node without out-edges.
 
     ``nodes`` has ``node``; ``edges`` has (src, dst), meaning src depends on
     dst. Nodes without out-edges are at 0; a node is at k + 1 when its
     nearest dependency is at k. Nodes that reach no such node (cycles only)
-    get NULL. Breadth-first: each round extends the frontier by one step.
+    get NULL. Breadth-first: each round extends the frontier by one step,
+    until a round places nothing.
+
+    A round writes only the nodes it places. The written pieces are merged
+    when a piece is at most twice as large as the next one, so there are
+    logarithmically many pieces and each node is rewritten as rarely.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
     edges = edges.select("src", "dst").distinct().checkpoint()
     with_out = edges.select(F.col("src").alias("node")).distinct()
-    placed = (nodes.select("node").distinct().join(with_out, "node", "left_anti")
-                   .select("node", F.lit(0).alias("stage")).checkpoint())
-    frontier = placed
-    for level in range(1, max_rounds + 1):
+    frontier = (nodes.select("node").distinct().join(with_out, "node", "left_anti")
+                     .select("node", F.lit(0).alias("stage")).checkpoint())
+    level, size = 0, frontier.count()
+    pieces = [(size, frontier)]
+    while size:
+        level += 1
         step = (edges.join(frontier.select(F.col("node").alias("dst")), "dst")
-                     .select(F.col("src").alias("node")).distinct()
-                     .join(placed.select("node"), "node", "left_anti")
-                     .select("node", F.lit(level).alias("stage"))
-                     .checkpoint())
-        if step.limit(1).count() == 0:
-            break
-        placed = placed.unionByName(step).checkpoint()
-        frontier = step
+                     .select(F.col("src").alias("node")).distinct())
+        for _, placed in pieces:
+            step = step.join(placed.select("node"), "node", "left_anti")
+        frontier = step.select("node", F.lit(level).alias("stage")).checkpoint()
+        size = frontier.count()
+        if size:
+            pieces.append((size, frontier))
+        while len(pieces) > 1 and pieces[-2][0] <= 2 * pieces[-1][0]:
+            (n, newer), (m, older) = pieces.pop(), pieces.pop()
+            pieces.append((n + m, older.unionByName(newer).checkpoint()))
+    placed = pieces[0][1]
+    for _, piece in pieces[1:]:
+        placed = placed.unionByName(piece)
     return nodes.select("node").distinct().join(placed, "node", "left")

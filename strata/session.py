@@ -46,8 +46,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Iterative jobs cut their lineage there and the table writers keep their
-    work there, so it must be a folder every executor can reach. It is read
-    from the session; nothing here invents one.
+    work there, so it must be a folder every executor can reach. Where the
+    session names none, a folder of this application under the session's
+    warehouse folder is used.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
@@ -59,14 +60,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if sc.master.startswith("local"):
-        # Local mode runs every executor in this one process, so a folder on
-        # this machine is shared by all of them.
-        import tempfile
-        folder = tempfile.mkdtemp(prefix="strata-checkpoint-")
-        sc.setCheckpointDir(folder)
-        spark.conf.set("spark.checkpoint.dir", folder)
-        return folder
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a shared folder "
-        "(HDFS, object store or a mount every executor sees)")
+    # Executors share the warehouse folder with this process.
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    folder = f"{warehouse}/checkpoints-{sc.applicationId}"
+    sc.setCheckpointDir(folder)
+    spark.conf.set("spark.checkpoint.dir", folder)
+    return folder

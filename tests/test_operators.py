@@ -164,6 +164,15 @@ def test_stage_is_the_shortest_chain(spark):
     assert got == {1: 1, 2: 1, 3: 0, 4: None, 5: None, 6: None}
 
 
+def test_stage_crosses_a_long_chain(spark):
+    from strata.operators.graph import distance_to_sinks
+    n = 14
+    nodes = spark.createDataFrame([(i,) for i in range(n)], "node bigint")
+    edges = spark.createDataFrame([(i + 1, i) for i in range(n - 1)], "src bigint, dst bigint")
+    got = {r.node: r.stage for r in distance_to_sinks(nodes, edges).collect()}
+    assert got == {i: i for i in range(n)}
+
+
 def test_upsert_replaces_matched_rows_whole_and_keeps_the_rest(spark):
     from strata.operators.history import upsert
     target = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "id bigint, u string, e string")
