@@ -23,6 +23,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from strata.sources.tables import read_table
 
@@ -210,7 +211,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text",
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
     added = ["ids", "decoded"] if decoded else ["ids"]
     kept = [c for c in docs.columns if c != text_col and c not in added]
-    schema = docs.select(*kept).schema.add("ids", "array<int>")
+    schema = docs.select(*kept).schema.add("ids", ArrayType(IntegerType()))
     if decoded:
         schema = schema.add("decoded", "string")
 
