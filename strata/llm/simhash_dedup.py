@@ -40,6 +40,8 @@ SEED = 42
 BLOCKS = (11, 11, 11, 11, 10, 10)
 # Candidate (query, node) pairs examined at once in a tree search.
 SEARCH_PAIRS = 1 << 19
+# Ids to drop are broadcast up to this many.
+BROADCAST_IDS = 1_000_000
 
 
 def _shard_masks() -> list[int]:
@@ -240,7 +242,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     smallest id. Rows without an id are kept."""
     groups = near_duplicate_groups(docs, id_col, text_col)
     dropped = (groups.where(F.col("doc_id") != F.col("component_id"))
-                     .select(F.col("doc_id").alias(id_col)).distinct())
+                     .select(F.col("doc_id").alias(id_col)).distinct().checkpoint())
+    if dropped.count() <= BROADCAST_IDS:
+        dropped = F.broadcast(dropped)  # spares the texts a shuffle
     return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
 
 
