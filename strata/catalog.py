@@ -41,6 +41,8 @@ QUERY_NAMES = [
     "approved_share_as_of_day",
     "verified_share_as_of_day", "approved_share_by_unit", "annotation_share_by_unit",
     "approved_share_by_editor", "credit_load_by_unit", "compliance_by_programme_year",
+    "approved_share_trend_by_unit", "annotation_share_trend_by_unit", "annotation_share_by_editor",
+    "verified_share_by_qualification", "discipline_shares_by_programme_year",
     "plan_verification_lead_time", "description_completeness_by_status", "mart_refresh",
     # mark-up and quality audits
     "unmarked_discipline_count", "unmarked_discipline_count_all_pairs", "disciplines_to_remark",

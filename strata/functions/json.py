@@ -41,9 +41,17 @@ _OBJECT_TEXT = r"^\s*\{"
 
 
 def parse_array(text: Column | str, element: StructType) -> Column:
-    """Parse JSON text as an array of ``element``; NULL unless it is an array."""
+    """Parse JSON text as an array of ``element``; NULL unless it is an array.
+
+    An element of another kind, such as a number, becomes NULL and keeps its
+    place. Spark gives up a whole array for one such element, so only arrays that
+    fail at once are parsed again, element by element.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.rlike(_ARRAY_TEXT), F.from_json(text, ArrayType(element)))
+    one_by_one = F.transform(F.from_json(text, ArrayType(StringType())),
+                             lambda e: F.when(e.rlike(_OBJECT_TEXT), F.from_json(e, element)))
+    return F.when(text.rlike(_ARRAY_TEXT),
+                  F.coalesce(F.from_json(text, ArrayType(element)), one_by_one))
 
 
 def parse_object(text: Column | str, schema: StructType) -> Column:

@@ -26,9 +26,12 @@ def conditional_share(df: DataFrame, cond: Column, by: Sequence[str] = (),
 
 
 def cumulative_share(df: DataFrame, ts: str, cond: Column, grain: str,
-                     names: tuple[str, str, str, str]) -> DataFrame:
+                     names: tuple[str, str, str, str], by: Sequence[str] = ()) -> DataFrame:
     """Cumulative row count and matching count per time bucket, with their ratio.
 
+    With ``by`` each group of these columns (NULL is a value) has its own totals,
+    and only the buckets in which it has rows.
+
     Each bucket reports the totals over all rows whose label is at most its
     own; the NULL label sorts last and so reports every row. Rows are first
     counted per bucket (partial aggregation before the shuffle), and only the
@@ -37,14 +40,14 @@ def cumulative_share(df: DataFrame, ts: str, cond: Column, grain: str,
     rows ordered by time, closed at each bucket.
     """
     label, total, matching, share = names
-    per_bucket = (df.select(time_bucket_label(F.col(ts), grain).alias(label),
+    per_bucket = (df.select(*by, time_bucket_label(F.col(ts), grain).alias(label),
                             F.coalesce(cond, F.lit(False)).alias("__hit"))
-                    .groupBy(label)
+                    .groupBy(*by, label)
                     .agg(F.count(F.lit(1)).alias("__n"), F.count_if("__hit").alias("__m")))
-    upto = Window.orderBy(F.col(label).asc_nulls_last()).rowsBetween(
+    upto = Window.partitionBy(*by).orderBy(F.col(label).asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return (per_bucket
-            .select(label,
+            .select(*by, label,
                     F.sum("__n").over(upto).cast("bigint").alias(total),
                     F.sum("__m").over(upto).cast("bigint").alias(matching))
             .withColumn(share, ratio(matching, total)))

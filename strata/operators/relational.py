@@ -15,7 +15,7 @@ def not_in(df: DataFrame, col: str, other: DataFrame, other_col: str) -> DataFra
     instead of broadcasting ``other`` as a null-aware anti join must. The two
     NULL rules become one-row gates (a global aggregate), which never grow.
     """
-    values = other.select(F.col(other_col).alias("__v"))
+    values = other.select(F.col(other_col).alias("__v")).distinct()
     stats = values.agg(F.count(F.lit(1)).alias("__rows"),
                        F.count_if(F.col("__v").isNull()).alias("__nulls"))
     kept = (df.where(F.col(col).isNotNull())

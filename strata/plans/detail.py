@@ -18,6 +18,7 @@ from strata.functions.json import (DETAIL_FIELD, PLAN_DISCIPLINE, PLAN_FIELD,
 from strata.operators.history import (assign_surrogate_keys, latest_per_key, newest_first,
                                      upsert)
 from strata.operators.nested import explode_json_array, explode_nested, explode_zipped
+from strata.session import checkpoint_dir
 from strata.sources.tables import read_table
 
 # Labels of the review statuses: approved, archived, under review, being
@@ -29,6 +30,7 @@ STATE_LABELS = {
     "RE": "на доработке",
 }
 OTHER_STATE_LABEL = "в работе"
+BROADCAST_STATES = 10_000
 
 EDITOR_ATTRIBUTES = ["username", "first_name", "last_name", "email", "isu_number"]
 
@@ -88,6 +90,26 @@ def states_table(plans: DataFrame) -> DataFrame:
     return number_states(codes)
 
 
+def plan_side(plans: DataFrame) -> DataFrame:
+    """Discipline versions as the plans hold them; repeats stay."""
+    return plan_discipline_rows(plans).select(
+        as_bigint("e.id").alias("wp_id"),
+        F.col("e.discipline_code").alias("discipline_code"),
+        F.col("e.description").alias("wp_description"),
+        F.col("e.status").alias("status"),
+        "update_ts")
+
+
+def unit_side(units: DataFrame) -> DataFrame:
+    """Distinct (unit_id, wp_title, unit_code) listings of the units."""
+    return (unit_discipline_rows(units)
+            .select(F.col("fak_id").alias("unit_id"),
+                    F.col("e.title").alias("wp_title"),
+                    F.col("e.discipline_code").alias("unit_code"))
+            .where(F.col("unit_code").isNotNull())
+            .distinct())
+
+
 def discipline_versions(plans: DataFrame, units: DataFrame,
                         states: DataFrame | None = None) -> DataFrame:
     """Distinct discipline versions with unit, unit-side title, status id and code.
@@ -95,32 +117,28 @@ def discipline_versions(plans: DataFrame, units: DataFrame,
     Discipline versions from the plans are matched to unit listings on the
     exact discipline code (a NULL code matches nothing), so a code listed by
     two units fans out into two rows; unmatched versions keep a NULL title
-    and unit. Both sides are made distinct before the joins. Without
-    ``states`` the status dimension is numbered from these same distinct
-    versions, so the plan history is scanned and parsed once. ``status``
-    (the raw code) is kept: it is NULL exactly when ``wp_status`` is.
+    and unit. Both sides are made distinct before the joins, so the result
+    is. Without ``states`` the status dimension is numbered from these same
+    distinct versions, which are written once for that, so the plan history is
+    scanned and parsed once. ``status`` (the raw code) is kept: it is NULL
+    exactly when ``wp_status`` is.
+
+    There are few statuses, and a shuffle by them would use few tasks, so they
+    are broadcast once counted; only a list beyond ``BROADCAST_STATES`` is not.
     """
-    left = (plan_discipline_rows(plans)
-            .select(as_bigint("e.id").alias("wp_id"),
-                    F.col("e.discipline_code").alias("discipline_code"),
-                    F.col("e.description").alias("wp_description"),
-                    F.col("e.status").alias("status"),
-                    "update_ts")
-            .distinct())
+    left = plan_side(plans).distinct()
     if states is None:
-        states = number_states(left.select(F.col("status").alias("cop_state")).distinct())
-    right = (unit_discipline_rows(units)
-             .select(F.col("fak_id").alias("unit_id"),
-                     F.col("e.title").alias("wp_title"),
-                     F.col("e.discipline_code").alias("unit_code"))
-             .where(F.col("unit_code").isNotNull())
-             .distinct())
+        checkpoint_dir(plans.sparkSession)
+        left = left.checkpoint()
+        states = number_states(left.select(F.col("status").alias("cop_state")).distinct()).checkpoint()
+    right = unit_side(units)
     status_ids = states.select(F.col("id").alias("wp_status"), F.col("cop_state"))
+    if states.limit(BROADCAST_STATES + 1).count() <= BROADCAST_STATES:
+        status_ids = F.broadcast(status_ids)
     joined = (left.join(right, F.col("discipline_code") == F.col("unit_code"), "left")
                   .join(status_ids, F.col("status") == F.col("cop_state"), "left"))
-    return (joined.select("wp_id", "discipline_code", "wp_title", "wp_status", "unit_id",
-                          "wp_description", "update_ts", "status")
-                  .distinct())
+    return joined.select("wp_id", "discipline_code", "wp_title", "wp_status", "unit_id",
+                         "wp_description", "update_ts", "status")
 
 
 DISCIPLINE_COLUMNS = ["wp_id", "discipline_code", "wp_title", "wp_status", "unit_id",
@@ -186,6 +204,39 @@ def _plan_arrays(plans: DataFrame) -> DataFrame:
         parse_array("academic_plan_in_field_of_study", PLAN_FIELD).alias("fields"))
 
 
+def _zipped_disciplines(arrays: DataFrame) -> DataFrame:
+    """(plan_id, wp_id) for every discipline paired with a field of study by position."""
+    return (explode_zipped(arrays, F.col("wps"), F.col("fields"), "z")
+            .select("plan_id", as_bigint("z.l.id").alias("wp_id"),
+                    as_bigint("z.r.ap_isu_id").alias("pair_up"))
+            .where(F.col("wp_id").isNotNull() & F.col("pair_up").isNotNull())
+            .select("plan_id", "wp_id"))
+
+
+def _plan_fields(arrays: DataFrame) -> DataFrame:
+    """(plan_id, up_id) for every field of study of every plan version."""
+    return (arrays.select("plan_id", F.explode("fields").alias("f"))
+            .select("plan_id", as_bigint("f.ap_isu_id").alias("up_id")))
+
+
+def disciplines_of_fields_zipped(plans: DataFrame, fields: DataFrame) -> DataFrame:
+    """Distinct wp_id linked to any up_id of ``fields`` by ``discipline_plans_zipped``.
+
+    That bridge links a plan's paired disciplines to all its fields of study, so
+    it is enough to know which plans have one of the fields.
+    """
+    arrays = _plan_arrays(plans)
+    chosen = _plan_fields(arrays).join(fields, "up_id", "left_semi").select("plan_id").distinct()
+    return _zipped_disciplines(arrays).join(chosen, "plan_id", "left_semi").select("wp_id").distinct()
+
+
+def disciplines_of_fields_all_pairs(plans: DataFrame, fields: DataFrame) -> DataFrame:
+    """Distinct wp_id listed in a plan version that has any up_id of ``fields``."""
+    return (_version_ids(plans).select("wp_ids", F.explode("up_ids").alias("up_id"))
+            .join(fields, "up_id", "left_semi").select("wp_ids").distinct()
+            .select(F.explode("wp_ids").alias("wp_id")).distinct())
+
+
 def discipline_plans_zipped(plans: DataFrame) -> DataFrame:
     """Discipline-to-plan links made by array position, as the source links them.
 
@@ -202,19 +253,25 @@ def discipline_plans_zipped(plans: DataFrame) -> DataFrame:
     Both count tables are pre-aggregated before the join on the plan id.
     """
     arrays = _plan_arrays(plans)
-    kept = (explode_zipped(arrays, F.col("wps"), F.col("fields"), "z")
-            .select("plan_id", as_bigint("z.l.id").alias("wp_id"),
-                    as_bigint("z.r.ap_isu_id").alias("pair_up"))
-            .where(F.col("wp_id").isNotNull() & F.col("pair_up").isNotNull())
+    kept = (_zipped_disciplines(arrays)
             .groupBy("plan_id", "wp_id").agg(F.count(F.lit(1)).alias("__kept")))
-    fields = (arrays.select("plan_id", F.explode("fields").alias("f"))
-              .select("plan_id", as_bigint("f.ap_isu_id").alias("up_id"))
+    fields = (_plan_fields(arrays)
               .groupBy("plan_id", "up_id").agg(F.count(F.lit(1)).alias("__fields")))
     return (kept.join(fields, "plan_id")
                 .groupBy("wp_id", "up_id")
                 .agg(F.sum(F.col("__kept") * F.col("__fields")).cast("bigint").alias("links")))
 
 
+def _version_ids(plans: DataFrame) -> DataFrame:
+    """Distinct (wp_ids, up_ids) of the plan versions that have both."""
+    return _plan_arrays(plans).select(
+        F.array_distinct(F.filter(F.transform("wps", lambda x: as_bigint(x["id"])),
+                                  lambda v: v.isNotNull())).alias("wp_ids"),
+        F.array_distinct(F.filter(F.transform("fields", lambda x: as_bigint(x["ap_isu_id"])),
+                                  lambda v: v.isNotNull())).alias("up_ids"),
+    ).where((element_count("wp_ids") > 0) & (element_count("up_ids") > 0)).distinct()
+
+
 def discipline_plans_all_pairs(plans: DataFrame) -> DataFrame:
     """Distinct (discipline, field of study) pairs listed together in a plan version.
 
@@ -222,14 +279,7 @@ def discipline_plans_all_pairs(plans: DataFrame) -> DataFrame:
     versions are merged before expanding, so the expansion is done once per
     distinct version content.
     """
-    arrays = _plan_arrays(plans)
-    ids = arrays.select(
-        F.array_distinct(F.filter(F.transform("wps", lambda x: as_bigint(x["id"])),
-                                  lambda v: v.isNotNull())).alias("wp_ids"),
-        F.array_distinct(F.filter(F.transform("fields", lambda x: as_bigint(x["ap_isu_id"])),
-                                  lambda v: v.isNotNull())).alias("up_ids"),
-    ).where((element_count("wp_ids") > 0) & (element_count("up_ids") > 0)).distinct()
-    return (ids.select(F.explode("wp_ids").alias("wp_id"), "up_ids")
+    return (_version_ids(plans).select(F.explode("wp_ids").alias("wp_id"), "up_ids")
                .select("wp_id", F.explode("up_ids").alias("up_id"))
                .distinct())
 

@@ -170,24 +170,20 @@ def marts_from_detail(spark: SparkSession, detail_dir: str) -> dict[str, DataFra
 def marts_from_staging(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """The four marts computed from the staged tables.
 
-    The discipline versions feed both trend marts, so they are parsed from
-    plan history once and cut with a reliable checkpoint; the plan rows feed
-    both ratio marts and are cheap to read twice.
+    Each trend mart reduces the plan history to one kept row per discipline
+    before anything is joined.
     """
-    checkpoint_dir(spark)
     plans = read_table(spark, base_dir, "plan_history", ["id", "wp_in_academic_plan", "update_ts"])
     units = read_table(spark, base_dir, "unit_history", ["fak_id", "wp_list", "update_ts"])
-    versions = detail.discipline_versions(plans, units).checkpoint()
     plan_rows = detail.plans_table(read_table(spark, base_dir, "detail_history"))
-    approved = reports.kept_disciplines(versions.where(F.col("wp_status").isNotNull())
-                                        .withColumnRenamed("status", "cop_state"))
     return {
         "verified_share": reports.verified_share(plan_rows),
         "invalid_workload": reports.invalid_workload(plan_rows).select(
             "invalid_count", "total_count", "ratio"),
-        "approved_trend_day": reports.approved_share_trend(approved, "day"),
+        "approved_trend_day": reports.approved_share_trend(
+            reports.kept_from_history(plans, units, with_status=True), "day"),
         "annotation_trend_day": reports.annotation_share_trend(
-            reports.kept_disciplines(versions.drop("status")), "day"),
+            reports.kept_from_history(plans, units), "day"),
     }
 
 

@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import is_filled, ratio
-from strata.functions.json import DETAIL_FIELD, as_int, element_count, parse_array
+from strata.functions.json import (DETAIL_FIELD, PLAN_DISCIPLINE, as_bigint, as_int, element_count,
+                                   parse_array)
 from strata.operators.history import latest_per_key, newest_first
 from strata.operators.metrics import (conditional_share, cumulative_share, daily_point_in_time,
                                      running_totals)
 from strata.operators.relational import not_in
 from strata.plans import detail
-from strata.plans.snapshots import current_disciplines_table, current_plan_details_table
+from strata.plans.snapshots import (current_disciplines_table, current_plan_details_table,
+                                    current_plans_table)
 from strata.sources.tables import read_table
 
 APPROVED = "AC"
@@ -49,27 +51,41 @@ def kept_disciplines(disciplines: DataFrame, states: DataFrame | None = None) ->
                           newest_first("update_ts", *KEPT_TIEBREAK, null_ts_newest=True))
 
 
-def _discipline_inputs(spark: SparkSession, base_dir: str):
-    plans = read_table(spark, base_dir, "plan_history", ["id", "wp_in_academic_plan", "update_ts"])
-    units = read_table(spark, base_dir, "unit_history", ["fak_id", "wp_list", "update_ts"])
-    return detail.discipline_versions(plans, units), units
+def kept_from_history(plans: DataFrame, units: DataFrame, with_status: bool = False) -> DataFrame:
+    """The kept rows straight from the stored plan and unit versions.
 
+    Equal to ``kept_disciplines`` over the whole discipline table, with the
+    status code as ``cop_state``; ``with_status`` leaves out versions without one.
+    Each discipline is first reduced to its newest versions with the smallest
+    code, ties included: the join to the units drops no version, so the kept row
+    is always among them, and no other row is shuffled or joined. Codes sort as
+    their status ids do, so the status dimension isn't needed.
+    """
+    versions = detail.plan_side(plans).withColumnRenamed("status", "cop_state")
+    if with_status:
+        versions = versions.where(F.col("cop_state").isNotNull())
+    newest = Window.partitionBy("wp_id").orderBy(
+        *newest_first("update_ts", "discipline_code", null_ts_newest=True))
+    versions = versions.withColumn("__rank", F.rank().over(newest)).where("__rank = 1").drop("__rank")
+    rows = versions.join(detail.unit_side(units), F.col("discipline_code") == F.col("unit_code"), "left")
+    tiebreak = ["cop_state" if c == "wp_status" else c for c in KEPT_TIEBREAK]
+    return latest_per_key(rows.drop("unit_code"), ["wp_id"],
+                          newest_first("update_ts", *tiebreak, null_ts_newest=True))
 
-def approved_kept_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Kept rows of disciplines with a known status, with their status code.
 
-    Joining the status dimension on its id gives back the code the id was
-    made from, so the versions' own code is used instead of a second join.
-    """
-    versions, _ = _discipline_inputs(spark, base_dir)
-    rows = (versions.where(F.col("wp_status").isNotNull())
-                    .withColumnRenamed("status", "cop_state"))
-    return kept_disciplines(rows)
+def _history(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    return (read_table(spark, base_dir, "plan_history", ["id", "wp_in_academic_plan", "update_ts"]),
+            read_table(spark, base_dir, "unit_history", ["fak_id", "wp_list", "update_ts"]))
+
+
+def approved_kept_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kept rows of disciplines with a known status."""
+    return kept_from_history(*_history(spark, base_dir), with_status=True)
 
 
 def annotation_kept_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    versions, _ = _discipline_inputs(spark, base_dir)
-    return kept_disciplines(versions.drop("status"))
+    """Kept rows of all disciplines."""
+    return kept_from_history(*_history(spark, base_dir))
 
 
 # ---------------------------------------------------------------- trends
@@ -133,6 +149,18 @@ def annotation_share_trend_week(spark: SparkSession, base_dir: str) -> DataFrame
     return annotation_share_trend(annotation_kept_rows(spark, base_dir), "week")
 
 
+def approved_share_trend_by_unit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approved-discipline trend by day within each structural unit."""
+    return cumulative_share(approved_kept_rows(spark, base_dir), "update_ts", F.col("cop_state") == F.lit(APPROVED),
+                            "day", APPROVED_TREND_COLUMNS, by=["unit_id"])
+
+
+def annotation_share_trend_by_unit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Filled-annotation trend by day within each structural unit."""
+    return cumulative_share(annotation_kept_rows(spark, base_dir), "update_ts", is_filled("wp_description"),
+                            "day", ANNOTATION_TREND_COLUMNS, by=["unit_id"])
+
+
 def running_discipline_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running totals of kept disciplines and filled annotations on every kept row."""
     kept = annotation_kept_rows(spark, base_dir)
@@ -164,20 +192,16 @@ def credit_load_by_unit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per structural unit, how many current 2023 plan rows with a discipline
     of that unit have a credit load that does not fit their qualification.
 
-    A plan reaches a unit through the positional discipline-plan bridge and
-    the unit of the discipline's kept row; each plan row counts once per
-    distinct unit it reaches (NULL unit is one group). The (plan, unit)
+    A plan reaches a unit through any discipline listed with it in a plan
+    version and the unit of the discipline's kept row; each plan row counts once
+    per distinct unit it reaches (NULL unit is one group). The (plan, unit)
     pairs are made distinct before they meet the plan rows, so a unit's
     many disciplines in one plan never multiply that plan.
     """
-    history = read_table(spark, base_dir, "plan_history",
-                         ["id", "wp_in_academic_plan", "academic_plan_in_field_of_study",
-                          "update_ts"])
-    units = read_table(spark, base_dir, "unit_history", ["fak_id", "wp_list", "update_ts"])
-    kept = kept_disciplines(detail.discipline_versions(history.drop(
-        "academic_plan_in_field_of_study"), units).drop("status"))
-    bridge = detail.discipline_plans_zipped(history)
-    plan_units = (bridge.select("wp_id", "up_id")
+    plans = read_table(spark, base_dir, "plan_history",
+                       ["id", "wp_in_academic_plan", "academic_plan_in_field_of_study"])
+    kept = annotation_kept_rows(spark, base_dir)
+    plan_units = (detail.discipline_plans_all_pairs(plans)
                   .join(kept.select("wp_id", "unit_id"), "wp_id")
                   .select("up_id", "unit_id").distinct())
     rows = (_plan_rows(spark, base_dir, True).where(F.col("year") == REPORT_YEAR)
@@ -188,19 +212,52 @@ def credit_load_by_unit(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("unit_id", "plan_rows", "invalid_rows", "share")
 
 
+def _share_by_editor(kept: DataFrame, units: DataFrame, cond: Column, count_name: str) -> DataFrame:
+    """The editor bridge holds distinct pairs and kept rows are one per wp_id,
+    so counting joined rows counts distinct disciplines."""
+    bridge = detail.discipline_editors_table(units)
+    return _share_by(kept.where(F.col("wp_id").isNotNull()).join(bridge, "wp_id"), "editor_id", cond, count_name)
+
+
+def annotation_share_by_editor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per editor, how many of their kept disciplines have a filled annotation."""
+    return _share_by_editor(annotation_kept_rows(spark, base_dir), _history(spark, base_dir)[1],
+                            is_filled("wp_description"), "filled")
+
+
 def approved_share_by_editor(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per editor, how many of their kept disciplines are approved.
+    """Per editor, how many of their kept disciplines are approved."""
+    return _share_by_editor(approved_kept_rows(spark, base_dir), _history(spark, base_dir)[1],
+                            F.col("cop_state") == F.lit(APPROVED), "approved")
 
-    The editor bridge holds distinct pairs and kept rows are one per wp_id,
-    so counting joined rows counts distinct disciplines.
+
+def discipline_shares_by_programme_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approved and annotation shares of disciplines per programme and year.
+
+    A current plan belongs to each programme and year of its current details, and
+    its disciplines are those its latest version lists; each counts once per
+    programme and year. ``with_status`` counts those that ever had a status.
     """
-    versions, units = _discipline_inputs(spark, base_dir)
-    kept = kept_disciplines(versions.where(F.col("wp_status").isNotNull())
-                            .withColumnRenamed("status", "cop_state"))
-    kept = kept.where(F.col("wp_id").isNotNull())
-    bridge = detail.discipline_editors_table(units)
-    joined = kept.select("wp_id", "cop_state").join(bridge, "wp_id")
-    return _share_by(joined, "editor_id", F.col("cop_state") == F.lit(APPROVED), "approved")
+    details = current_plan_details_table(read_table(spark, base_dir, "detail_history"))
+    places = (details.select("id", F.explode(parse_array("academic_plan_in_field_of_study", DETAIL_FIELD)).alias("f"))
+              .select("id", F.get_json_object("f.field_of_study", "$.number").alias("programme"),
+                      as_int("f.year").alias("year")).distinct())
+    plans = current_plans_table(read_table(
+        spark, base_dir, "plan_history", ["id", "academic_plan_in_field_of_study", "wp_in_academic_plan", "update_ts"]))
+    taught = (plans.select("id", F.explode(parse_array("wp_in_academic_plan", PLAN_DISCIPLINE)).alias("e"))
+              .select("id", as_bigint("e.id").alias("wp_id")).where(F.col("wp_id").isNotNull()).distinct())
+    filled = annotation_kept_rows(spark, base_dir).select(
+        "wp_id", F.coalesce(is_filled("wp_description"), F.lit(False)).alias("is_filled"))
+    status = approved_kept_rows(spark, base_dir).select("wp_id", "cop_state")
+    rows = (places.join(taught, "id").select("programme", "year", "wp_id").distinct()
+            .join(filled, "wp_id", "left").join(status, "wp_id", "left"))
+    counted = rows.groupBy("programme", "year").agg(
+        F.count("*").alias("disciplines"), F.count_if("is_filled").alias("filled"),
+        F.count("cop_state").alias("with_status"),
+        F.count_if(F.col("cop_state") == F.lit(APPROVED)).alias("approved"))
+    return counted.select("programme", "year", "disciplines", "filled",
+                          ratio("filled", "disciplines").alias("annotation_share"), "with_status", "approved",
+                          ratio("approved", "with_status").alias("approved_share"))
 
 
 # ---------------------------------------------------------------- point in time
@@ -279,6 +336,14 @@ def invalid_plan_count(spark: SparkSession, base_dir: str) -> DataFrame:
         "invalid_count", "total_count", "ratio")
 
 
+def verified_share_by_qualification(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of verified 2023 plan rows per education level, over all stored versions."""
+    rows = _plan_rows(spark, base_dir, False).where(F.col("year") == REPORT_YEAR)
+    out = conditional_share(rows, F.col("on_check") == F.lit(VERIFIED), ["qualification"],
+                            ("verified_rows", "total_rows", "ratio"))
+    return out.select("qualification", "total_rows", "verified_rows", "ratio")
+
+
 def verified_share_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of verified plan rows per year (NULL year is one group)."""
     out = conditional_share(_plan_rows(spark, base_dir, False),
@@ -384,25 +449,23 @@ def approx_credit_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- mark-up audits
 
-def unmarked_markup_rows(markup: DataFrame, intake: DataFrame, bridge: DataFrame,
-                         year: str = INTAKE_YEAR) -> DataFrame:
-    """Mark-up rows lacking prerequisites or outcomes ('[]') linked to a plan of ``year``."""
-    plans_of_year = intake.where(F.col("selection_year") == F.lit(year)).select(
-        F.col("id").alias("__up"))
-    linked = bridge.join(plans_of_year, F.col("up_id") == F.col("__up"), "left_semi").select(
-        F.col("wp_id").alias("__wp"))
+def unmarked_markup_rows(markup: DataFrame, linked: DataFrame) -> DataFrame:
+    """Mark-up rows lacking prerequisites or outcomes ('[]') of disciplines in ``linked``."""
     unmarked = markup.where((F.col("prerequisites") == "[]") | (F.col("outcomes") == "[]"))
-    return unmarked.join(linked, F.col("id") == F.col("__wp"), "left_semi")
+    return unmarked.join(linked.select(F.col("wp_id").alias("__wp")), F.col("id") == F.col("__wp"), "left_semi")
+
+
+def fields_of_intake(intake: DataFrame, year: str = INTAKE_YEAR) -> DataFrame:
+    """Distinct up_id of the fields of study with this intake year."""
+    return intake.where(F.col("selection_year") == F.lit(year)).select(F.col("id").alias("up_id")).distinct()
 
 
 def _markup_inputs(spark: SparkSession, base_dir: str, all_pairs: bool):
     plans = read_table(spark, base_dir, "plan_history",
                        ["id", "academic_plan_in_field_of_study", "wp_in_academic_plan", "update_ts"])
-    bridge = (detail.discipline_plans_all_pairs(plans) if all_pairs
-              else detail.discipline_plans_zipped(plans).select("wp_id", "up_id"))
-    rows = unmarked_markup_rows(read_table(spark, base_dir, "discipline_markup"),
-                                read_table(spark, base_dir, "plan_intake"), bridge)
-    return rows, plans
+    link = detail.disciplines_of_fields_all_pairs if all_pairs else detail.disciplines_of_fields_zipped
+    linked = link(plans, fields_of_intake(read_table(spark, base_dir, "plan_intake")))
+    return unmarked_markup_rows(read_table(spark, base_dir, "discipline_markup"), linked), plans
 
 
 def _count_codes(rows: DataFrame) -> DataFrame:
@@ -421,9 +484,10 @@ def unmarked_discipline_count_all_pairs(spark: SparkSession, base_dir: str) -> D
 
 def _to_remark(spark: SparkSession, base_dir: str, all_pairs: bool) -> DataFrame:
     rows, plans = _markup_inputs(spark, base_dir, all_pairs)
-    units = read_table(spark, base_dir, "unit_history", ["fak_id", "wp_list", "update_ts"])
-    disciplines = detail.disciplines_table(plans, units)
-    excluded = disciplines.where(F.col("wp_status") == EXCLUDED_STATUS_ID).select("wp_id")
+    coded = detail.plan_side(plans).select("wp_id", "status").distinct()
+    states = detail.number_states(coded.select(F.col("status").alias("cop_state")).distinct())
+    code = states.where(F.col("id") == EXCLUDED_STATUS_ID).select("cop_state")  # one row at most
+    excluded = coded.join(F.broadcast(code), F.col("status") == F.col("cop_state"), "left_semi")
     return not_in(rows, "id", excluded, "wp_id").select("discipline_code").distinct()
 
 

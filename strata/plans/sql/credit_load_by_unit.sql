@@ -39,19 +39,11 @@ arrays AS (
   SELECT id, CASE WHEN regexp_matches(wp_in_academic_plan, '^\s*\[') AND json_valid(wp_in_academic_plan) THEN from_json(wp_in_academic_plan, '["JSON"]') END AS wps, CASE WHEN regexp_matches(academic_plan_in_field_of_study, '^\s*\[') AND json_valid(academic_plan_in_field_of_study) THEN from_json(academic_plan_in_field_of_study, '["JSON"]') END AS fields
   FROM plan_history
 ),
-zipped AS (
-  SELECT a.id, TRY_CAST(a.wps[k]->>'id' AS BIGINT) AS wp_id,
-         TRY_CAST(a.fields[k]->>'ap_isu_id' AS BIGINT) AS pair_up
-  FROM arrays a,
-       range(1, greatest(coalesce(len(a.wps), 0), coalesce(len(a.fields), 0)) + 1) AS t(k)
-),
-zipped_kept AS (SELECT id, wp_id FROM zipped WHERE wp_id IS NOT NULL AND pair_up IS NOT NULL),
-expanded AS (
-  SELECT id, TRY_CAST(f->>'ap_isu_id' AS BIGINT) AS up_id
-  FROM (SELECT id, unnest(fields) AS f FROM arrays)
-),
 bridge AS (
-  SELECT DISTINCT z.wp_id, x.up_id FROM zipped_kept z JOIN expanded x ON z.id = x.id
+  SELECT DISTINCT wp_id, up_id
+  FROM (SELECT TRY_CAST(wp->>'id' AS BIGINT) AS wp_id, TRY_CAST(unnest(fields)->>'ap_isu_id' AS BIGINT) AS up_id
+        FROM (SELECT unnest(wps) AS wp, fields FROM arrays))
+  WHERE wp_id IS NOT NULL AND up_id IS NOT NULL
 ),
 plan_units AS (
   SELECT DISTINCT b.up_id, k.unit_id FROM bridge b JOIN kept k ON b.wp_id = k.wp_id

@@ -25,7 +25,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,10 +88,12 @@ def committed_batches(spark: SparkSession, table_dir: str) -> list[str]:
 
 
 def read_history(spark: SparkSession, seed_paths: Sequence[str], table_dir: str) -> DataFrame:
-    """An append-only table: its seed files plus every committed batch."""
-    frames = [spark.read.parquet(p) for p in seed_paths]
-    frames += [spark.read.parquet(p) for p in committed_batches(spark, table_dir)]
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    """An append-only table: its seed files plus every committed batch.
+
+    All files are read by one scan, however many batches there are; Parquet
+    matches their columns by name.
+    """
+    return spark.read.parquet(*seed_paths, *committed_batches(spark, table_dir))
 
 
 def replace_table(df: DataFrame, table_dir: str, version: str) -> str:

@@ -180,16 +180,17 @@ def test_unknown_grain_is_refused(disciplines):
 
 
 def test_markup_audits(plans, markup, intake, disciplines):
-    zipped = detail.discipline_plans_zipped(plans).select("wp_id", "up_id")
-    pairs = detail.discipline_plans_all_pairs(plans)
+    fields = reports.fields_of_intake(intake)
+    zipped = detail.disciplines_of_fields_zipped(plans, fields)
+    pairs = detail.disciplines_of_fields_all_pairs(plans, fields)
 
-    def count(bridge):
-        rows = reports.unmarked_markup_rows(markup, intake, bridge)
+    def count(linked):
+        rows = reports.unmarked_markup_rows(markup, linked)
         return rows.agg(F.count_distinct("discipline_code")).first()[0]
 
-    def remark(bridge):
+    def remark(linked):
         from strata.operators.relational import not_in
-        rows = reports.unmarked_markup_rows(markup, intake, bridge)
+        rows = reports.unmarked_markup_rows(markup, linked)
         excluded = disciplines.where(F.col("wp_status") == 4).select("wp_id")
         return sorted(r.discipline_code for r in
                       not_in(rows, "id", excluded, "wp_id").select("discipline_code")

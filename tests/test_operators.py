@@ -1,6 +1,7 @@
 """Edge cases and properties of the generic operators, on rows built here."""
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -143,6 +144,40 @@ def test_split_version_sequence_equals_single_window(spark):
                      "split")
 
 
+def test_a_bad_array_element_loses_only_itself(spark):
+    from strata.functions.json import PLAN_DISCIPLINE, parse_array
+    rows = spark.createDataFrame([('[1, {"id": 2}]',), ('[{"id": "3"}, null]',), ('{"id": 4}',), ("[oops",)], "t string")
+    got = [r.a and [e and e.id for e in r.a] for r in rows.select(parse_array("t", PLAN_DISCIPLINE).alias("a")).collect()]
+    assert got == [[None, "2"], ["3", None], None, None]
+
+
+def test_credit_load_counts_every_unit_of_a_plan(spark, tmp_path):
+    # One plan with a single field of study, three disciplines and three units; all made up.
+    from datetime import datetime
+    now = datetime(2024, 1, 1)
+    disciplines = [{"id": i, "discipline_code": f"C{i}", "status": "AC"} for i in (1, 2, 3)]
+    tables = {
+        "plan_history": ([(7, json.dumps([{"ap_isu_id": 70}]), json.dumps(disciplines), now)],
+                         "id bigint, academic_plan_in_field_of_study string, wp_in_academic_plan string, update_ts timestamp_ntz"),
+        "unit_history": ([(i, f"U{i}", json.dumps([{"id": i, "title": "t", "discipline_code": f"C{i}"}]), now)
+                          for i in (1, 2, 3)],
+                         "fak_id bigint, fak_title string, wp_list string, update_ts timestamp_ntz"),
+        "detail_history": ([(7, 70, "verified", 100, json.dumps([{"year": 2023, "qualification": "bachelor"}]), now)],
+                           "id bigint, ap_isu_id bigint, on_check string, laboriousness int, "
+                           "academic_plan_in_field_of_study string, update_ts timestamp_ntz"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = reports.credit_load_by_unit(spark, str(tmp_path)).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 1, 1, 1.0), (2, 1, 1, 1.0), (3, 1, 1, 1.0)]
+
+
+def test_kept_rows_need_one_scan_of_the_plans(spark, data_root):
+    kept = reports.approved_kept_rows(spark, os.path.join(data_root, "odd"))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("wp_in_academic_plan") and plan.count("FileScan parquet [id") + plan.count("FileScan parquet [wp_in") == 1
+
+
 def test_components_cross_a_long_chain(spark):
     from strata.operators.graph import components_by_shared_attribute
     n = 120
