@@ -1,32 +1,28 @@
 """Change capture as Structured Streaming queries.
 
-A landed feed is read as a file stream. Every arriving record is compared
-with its key's version so far - the last record this stream appended for
-the key, else the key's stored latest version - and appended when it
-differs. Comparison uses canonical forms (JSON text normalised, scalars as
-text), so a record that only reformats its JSON appends nothing.
-
-The per-key "version so far" lives in Spark's state store
-(``applyInPandasWithState``); the stored latest versions are read once, at
-the start, into a snapshot joined to the stream. Appended rows are written
-as append-once batches of the history table, which with the checkpoint
-gives exactly-once output across restarts. Within a micro-batch a key's
-records are taken in the feed's order; micro-batches follow arrival order.
+A landed feed is read as a file stream whose records are stored as they arrive.
+A record is a change when it differs from its key's version before it: the
+record before it in the feed's order, else the key's stored latest version.
+Comparison uses canonical forms (JSON text normalised, scalars as text), so a
+record that only reformats its JSON changes nothing.
+
+Changes are derived from the stored records, not kept as running state. A file
+that lands late thus takes its place in the feed's order, and the result is the
+same for any micro-batch size and any restart.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.functions.json import canonical_json
+from strata.operators.history import version_sequence
 from strata.plans import staging
 from strata.plans.snapshots import (current_plan_details_table, current_plans_table,
                                     current_units_table)
@@ -34,9 +30,7 @@ from strata.session import checkpoint_dir
 from strata.sources.sinks import append_batch, committed_batches, read_current, replace_table
 from strata.sources.tables import read_table
 
-# Files per micro-batch. Each micro-batch joins its records to the snapshot
-# of stored versions once, so batches are made large; the bound keeps a
-# batch's per-key groups and its memory in check.
+# Files per micro-batch: bounds the work of one batch, never its result.
 TRIGGER_FILES = 1000
 
 
@@ -56,87 +50,67 @@ def read_stream(spark: SparkSession, folder: str, name: str,
             .parquet(folder))
 
 
-def _compare_step(compare: list[str], stored: list[str], order: list[str], output: list[str]):
-    def step(key, frames, state):
-        pdf = pd.concat(list(frames), ignore_index=True)
-        if pdf.empty:
-            return
-        pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
-        cmp = pdf[compare].astype(object).where(pdf[compare].notna(), None)
-        if state.exists:
-            prev = tuple(state.get)
-        elif bool(pdf["__has_stored"].iloc[0]):
-            prev = tuple(pdf[stored].iloc[0].where(pdf[stored].iloc[0].notna(), None))
-        else:
-            prev = None
-        before = cmp.shift(1)
-        if prev is not None:
-            before.iloc[0] = list(prev)
-        same = ((cmp == before) | (cmp.isna() & before.isna())).all(axis=1)
-        if prev is None:
-            same.iloc[0] = False
-        state.update(tuple(None if pd.isna(v) else str(v) for v in cmp.iloc[-1]))
-        yield pdf.loc[~same.values, output]
-    return step
-
-
-def capture_changes(records: DataFrame, stored: DataFrame, key: str,
-                    compare: dict[str, Column], order: Sequence[str],
-                    output: Sequence[str]) -> DataFrame:
-    """Streaming DataFrame of the records that change their key's version.
-
-    ``records`` is a stream holding ``key``, ``order`` and ``output``
-    columns; ``compare`` maps names to canonical comparison expressions
-    (text) evaluated on both ``records`` and ``stored``, a static table with
-    one row per key (its stored latest version).
+@dataclass(frozen=True)
+class Feed:
+    """How a feed's records are keyed, ordered, compared and stored.
+
+    ``compare`` maps names to expressions whose values tell versions apart; they
+    must hold on records and on stored rows alike. ``order`` starts with the
+    fetch time, which is never NULL.
     """
-    names = list(compare)
-    cmp_cols = [f"__cmp_{i}" for i in range(len(names))]
-    stored_cols = [f"__stored_{i}" for i in range(len(names))]
-    rec = records.select(key, *[c for c in set(order) | set(output) if c != key],
-                         *[compare[n].cast("string").alias(c) for n, c in zip(names, cmp_cols)])
-    snap = stored.select(F.col(key), F.lit(True).alias("__has_stored"),
-                         *[compare[n].cast("string").alias(c) for n, c in zip(names, stored_cols)])
-    joined = rec.join(snap, key, "left")
-    out_schema = records.select(*output).schema
-    state_schema = StructType([StructField(c, StringType()) for c in cmp_cols])
-    return joined.groupBy(key).applyInPandasWithState(
-        _compare_step(cmp_cols, stored_cols, list(order), list(output)),
-        out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-
-
-def run_to_end(changes: DataFrame, work_dir: str, history_dir: str | None = None) -> DataFrame:
-    """Run a change stream over everything available; return the rows it appended.
-
-    Each micro-batch's rows are appended to the append-only table in
-    ``history_dir`` (default ``<work_dir>/history``) as batch
-    ``stream-<micro-batch id>``. A replayed micro-batch recomputes the same
-    rows from the checkpointed state and finds its batch committed, so every
-    row lands exactly once.
+
+    key: str
+    order: tuple[str, ...]
+    compare: dict[str, Callable[[], Column]]
+    output: tuple[str, ...]
+
+    def content(self) -> Column:
+        """Check value of a row's compared content; formatting doesn't matter."""
+        parts = [make().cast("string").alias(name) for name, make in self.compare.items()]
+        return F.sha2(F.to_json(F.struct(*parts)), 256)
+
+
+def changed_records(arrived: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
+    """The arrived records that change their key's version.
+
+    Records are taken in the feed's order, whenever they arrived; a key's first
+    one is compared with its row in ``stored`` (at most one for each key). A key
+    with very many records is spread over tasks by fetch time.
     """
-    spark = changes.sparkSession
-    history = history_dir or f"{work_dir}/history"
+    order = [F.col(c).asc_nulls_last() for c in feed.order]
+    versions = version_sequence(arrived, [feed.key], order, ["content"], split_by=feed.order[0])
+    before = stored.select(F.col(feed.key), feed.content().alias("stored_content"))
+    previous = F.when(F.col("version_no") > 1, F.col("prev_content")).otherwise(F.col("stored_content"))
+    return (versions.join(before, feed.key, "left")
+                    .where(~F.col("content").eqNullSafe(previous)).select(*feed.output))
+
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, history, f"stream-{batch_id:012d}")
+def run_to_end(records: DataFrame, stored: DataFrame, feed: Feed, work_dir: str) -> DataFrame:
+    """Take in everything the stream has; return all changes so far.
 
-    query = (changes.writeStream.foreachBatch(append)
+    Each micro-batch adds its records to the append-only table in
+    ``<work_dir>/arrived``, at most once. Changes are derived from that table, so
+    neither the size of micro-batches, restarts nor late files alter them.
+    """
+    spark = records.sparkSession
+    arrived = f"{work_dir}/arrived"
+    columns = dict.fromkeys([feed.key, *feed.order, *feed.output])
+    records = records.select(*columns, feed.content().alias("content"))
+    query = (records.writeStream
+             .foreachBatch(lambda batch, number: append_batch(batch, arrived, f"stream-{number:012d}") and None)
              .option("checkpointLocation", f"{work_dir}/checkpoint")
-             .outputMode("append")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    batches = [b for b in committed_batches(spark, history) if "/batch=stream-" in b]
-    frames = [spark.read.parquet(b) for b in batches]
-    if not frames:
-        return spark.createDataFrame([], changes.schema)
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    batches = committed_batches(spark, arrived)
+    rows = spark.read.parquet(*batches) if batches else spark.createDataFrame([], records.schema)
+    return changed_records(rows, stored, feed)
 
 
 def _snapshot(stored: DataFrame, work_dir: str) -> DataFrame:
-    """Freeze the stored latest versions once, so batches do not rescan history."""
-    replace_table(stored, f"{work_dir}/stored_latest", "initial")
-    return read_current(stored.sparkSession, f"{work_dir}/stored_latest")
+    """Write a static table once, so micro-batches do not compute it again."""
+    replace_table(stored, f"{work_dir}/snapshot", "initial")
+    return read_current(stored.sparkSession, f"{work_dir}/snapshot")
 
 
 def _work_dir(spark: SparkSession, name: str) -> str:
@@ -151,58 +125,52 @@ DETAIL_OUTPUT = ["id", "ap_isu_id", "on_check", "laboriousness",
                  "academic_plan_in_field_of_study", "update_ts"]
 
 
-def plan_change_stream(pages: DataFrame, stored_latest: DataFrame) -> DataFrame:
-    records = (staging.plan_feed_rows(pages).where(F.col("id").isNotNull())
-               .withColumn("update_ts", F.col("fetched_at")))
-    compare = {c: canonical_json(F.col(c)) for c in
-               ["academic_plan_in_field_of_study", "wp_in_academic_plan"]}
-    return capture_changes(records, stored_latest, "id", compare,
-                           ["fetched_at", "page_id", "position"], PLAN_OUTPUT)
+PLANS = Feed("id", ("fetched_at", "page_id", "position"),
+             {c: partial(canonical_json, c) for c in ("academic_plan_in_field_of_study", "wp_in_academic_plan")},
+             tuple(PLAN_OUTPUT))
+UNITS = Feed("fak_id", ("fetched_at", "file_name", "position"),
+             {"fak_title": partial(F.col, "fak_title"), "wp_list": partial(canonical_json, "wp_list")},
+             tuple(UNIT_OUTPUT))
+DETAILS = Feed("id", ("fetched_at", "fetch_id"),
+               {**{c: partial(F.col, c) for c in ("ap_isu_id", "on_check", "laboriousness")},
+                "fields": partial(canonical_json, "academic_plan_in_field_of_study")},
+               tuple(DETAIL_OUTPUT))
+
+
+def plan_records(pages: DataFrame) -> DataFrame:
+    return (staging.plan_feed_rows(pages).where(F.col("id").isNotNull())
+            .withColumn("update_ts", F.col("fetched_at")))
 
 
-def unit_change_stream(files: DataFrame, stored_latest: DataFrame) -> DataFrame:
-    records = (staging.unit_feed_rows(files).where(F.col("fak_id").isNotNull())
-               .withColumn("update_ts", F.col("fetched_at")))
-    compare = {"fak_title": F.col("fak_title"), "wp_list": canonical_json(F.col("wp_list"))}
-    return capture_changes(records, stored_latest, "fak_id", compare,
-                           ["fetched_at", "file_name", "position"], UNIT_OUTPUT)
+def unit_records(files: DataFrame) -> DataFrame:
+    return (staging.unit_feed_rows(files).where(F.col("fak_id").isNotNull())
+            .withColumn("update_ts", F.col("fetched_at")))
 
 
-def detail_change_stream(docs: DataFrame, plan_ids: DataFrame,
-                         stored_latest: DataFrame) -> DataFrame:
+def detail_records(docs: DataFrame, plan_ids: DataFrame) -> DataFrame:
+    """Detail documents of known plans; ``plan_ids`` holds distinct ids."""
     known = docs.join(plan_ids.select(F.col("id").alias("plan_id")), "plan_id", "left_semi")
-    records = staging.detail_document_fields(known).withColumn("update_ts", F.col("fetched_at"))
-    compare = {"ap_isu_id": F.col("ap_isu_id"), "on_check": F.col("on_check"),
-               "laboriousness": F.col("laboriousness"),
-               "academic_plan_in_field_of_study": canonical_json(
-                   F.col("academic_plan_in_field_of_study"))}
-    return capture_changes(records, stored_latest, "id", compare,
-                           ["fetched_at", "fetch_id"], DETAIL_OUTPUT)
+    return staging.detail_document_fields(known).withColumn("update_ts", F.col("fetched_at"))
 
 
 def stream_plan_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the plan feed and return every plan version it appended."""
+    """Stream the plan feed and return every plan version that changed something."""
     work = _work_dir(spark, "plan-changes")
-    stored = _snapshot(current_plans_table(read_table(spark, base_dir, "plan_history")), work)
-    changes = plan_change_stream(read_stream(spark, base_dir, "plan_pages"), stored)
-    return run_to_end(changes, work, f"{work}/plan_history").select(*PLAN_OUTPUT)
+    stored = current_plans_table(read_table(spark, base_dir, "plan_history"))
+    return run_to_end(plan_records(read_stream(spark, base_dir, "plan_pages")), stored, PLANS, work)
 
 
 def stream_unit_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the unit files and return every unit version it appended."""
+    """Stream the unit files and return every unit version that changed something."""
     work = _work_dir(spark, "unit-changes")
-    units = read_table(spark, base_dir, "unit_history", UNIT_OUTPUT)
-    stored = _snapshot(current_units_table(units).drop("disciplines"), work)
-    changes = unit_change_stream(read_stream(spark, base_dir, "unit_files"), stored)
-    return run_to_end(changes, work, f"{work}/unit_history").select(*UNIT_OUTPUT)
+    stored = current_units_table(read_table(spark, base_dir, "unit_history", UNIT_OUTPUT))
+    return run_to_end(unit_records(read_stream(spark, base_dir, "unit_files")), stored, UNITS, work)
 
 
 def stream_detail_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream detail documents of known plans and return every detail version appended."""
+    """Stream detail documents of known plans and return every change of a plan's detail."""
     work = _work_dir(spark, "detail-changes")
-    details = read_table(spark, base_dir, "detail_history", DETAIL_OUTPUT)
-    stored = _snapshot(current_plan_details_table(details), work)
-    plan_ids = _snapshot(read_table(spark, base_dir, "plan_history", ["id"]).distinct(),
-                         f"{work}/plan_ids")
-    changes = detail_change_stream(read_stream(spark, base_dir, "detail_docs"), plan_ids, stored)
-    return run_to_end(changes, work, f"{work}/detail_history").select(*DETAIL_OUTPUT)
+    stored = current_plan_details_table(read_table(spark, base_dir, "detail_history", DETAIL_OUTPUT))
+    plan_ids = _snapshot(read_table(spark, base_dir, "plan_history", ["id"]).distinct(), f"{work}/plan_ids")
+    records = detail_records(read_stream(spark, base_dir, "detail_docs"), plan_ids)
+    return run_to_end(records, stored, DETAILS, work)

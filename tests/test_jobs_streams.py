@@ -1,6 +1,8 @@
 """Jobs and streams: reruns, restarts and several micro-batches change nothing."""
 
+import datetime as dt
 import os
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import detail, jobs, reports, staging
-from strata.plans.snapshots import current_plans_table
+from strata.plans.snapshots import current_plan_details_table
 from strata.sources.sinks import (append_batch, committed_attempt, committed_batches,
                                   read_current, read_history, replace_table)
 from strata.sources.tables import read_table, table_path
@@ -113,30 +115,40 @@ def test_stream_trend_over_several_batches(spark, data_root, tmp_path):
                      "stream_annotation_trend")
 
 
-def test_change_stream_restarts_without_loss_or_repeats(spark, data_root, tmp_path):
+@pytest.mark.parametrize("max_files", [1, 1000])
+def test_change_stream_follows_feed_order_whatever_lands_when(spark, data_root, tmp_path, max_files):
     base = os.path.join(data_root, "sf0.01")
-    pages = pq.read_table(table_path(base, "plan_pages"))
+    docs = pq.read_table(table_path(base, "detail_docs"))
+    # Several versions of each plan, made up for the test, landing out of order in many files.
+    rows = docs.to_pylist()
+    again = [{**r, "fetch_id": r["fetch_id"] + 100_000 * k, "body": r["body"].replace("verified", state),
+              "fetched_at": r["fetched_at"] + dt.timedelta(hours=k)}
+             for k, state in enumerate(["in_work", "in_work", "rejected"], 1) for r in rows]
+    rows += again
+    random.Random(4).shuffle(rows)
     landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
     os.makedirs(landing)
-    ordered = pages.sort_by([("fetched_at", "ascending"), ("page_id", "ascending")])
-    half = ordered.num_rows // 2
-    stored = changes._snapshot(
-        current_plans_table(read_table(spark, base, "plan_history")), work)
+    stored = current_plan_details_table(read_table(spark, base, "detail_history"))
+    plan_ids = read_table(spark, base, "plan_history", ["id"]).distinct().checkpoint()
+
+    def land(part, name):
+        pq.write_table(pa.Table.from_pylist(part, docs.schema), os.path.join(landing, f"docs-{name}.parquet"))
 
     def run():
-        stream = changes.read_stream(spark, landing, "plan_pages", max_files=1,
-                                     pattern="pages-*.parquet")
-        return changes.run_to_end(changes.plan_change_stream(stream, stored), work)
+        stream = changes.read_stream(spark, landing, "detail_docs", max_files=max_files, pattern="docs-*.parquet")
+        return changes.run_to_end(changes.detail_records(stream, plan_ids), stored, changes.DETAILS, work)
 
-    pq.write_table(ordered.slice(0, half), os.path.join(landing, "pages-000001.parquet"))
+    half = len(rows) // 2
+    for i in range(0, half, half // 3):
+        land(rows[i:min(i + half // 3, half)], f"a{i:06d}")
     run()
-    pq.write_table(ordered.slice(half), os.path.join(landing, "pages-000002.parquet"))
+    land(rows[half:], "b")
     run()
     out = run()
-    expected = brute.stream_plans(pages.to_pylist(),
-                                  pq.read_table(table_path(base, "plan_history")).to_pylist())
-    actual = [(r.id, brute.canon(r.academic_plan_in_field_of_study),
-               brute.canon(r.wp_in_academic_plan), r.update_ts) for r in out.collect()]
+    expected = brute.stream_details(rows, set(pq.read_table(table_path(base, "plan_history"))["id"].to_pylist()),
+                                    pq.read_table(table_path(base, "detail_history")).to_pylist())
+    actual = [(r.id, r.ap_isu_id, r.on_check, r.laboriousness,
+               brute.canon(r.academic_plan_in_field_of_study), r.update_ts) for r in out.collect()]
     assert_same_rows(actual, expected, "restarted stream")
 
 
