@@ -35,6 +35,8 @@ HASHES = 4
 BLOCK_BYTES = 1 << 18
 # Documents in one range of ids, which a task reads in order.
 RANGE_ROWS = 5_000
+# Ranges grow beyond that rather than outnumber this; tasks stream them either way.
+MAX_RANGES = 20_000
 
 _COUNTS = np.arange(WINDOW + 1)
 # n log2 n in fixed point, so that a window's entropy doesn't depend on its place.
@@ -179,7 +181,7 @@ def in_id_order(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).cast("bigint").alias("id"), "doc_id",
                        F.coalesce("text", F.lit("")).alias("text"))
     ids = docs.select("id")
-    parts = ids.count() // RANGE_ROWS + 1
+    parts = min(ids.count() // RANGE_ROWS + 1, MAX_RANGES)
     cuts = ids.select(F.percentile_approx("id", [i / parts for i in range(1, parts)] or [0.5],
                                           F.lit(20 * parts + 100))).head()[0] or []
     cuts = sorted({float(c) for c in cuts})
