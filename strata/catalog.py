@@ -12,15 +12,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import audits, detail, graphs, jobs, reports, snapshots, staging
-from strata.streaming import changes, trend
+from strata.streaming import changes, statuses, trend
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [staging, detail, snapshots, reports, audits, graphs, jobs, changes, trend]
+_MODULES = [staging, detail, snapshots, reports, audits, graphs, jobs, changes, statuses, trend]
 
 QUERY_NAMES = [
     # staging loads and landed feeds
     "load_plans", "load_units", "load_plan_details", "load_disciplines", "staging_nightly_run",
+    "warehouse_nightly_run",
     "plan_feed_records", "unit_feed_units", "keyed_plan_details",
     # detail builds
     "build_states", "build_editors", "build_plans", "build_disciplines",
@@ -30,7 +31,7 @@ QUERY_NAMES = [
     "current_plans", "current_units", "current_plan_details", "current_disciplines",
     "plan_history_validity", "discipline_history_validity", "unit_history_validity",
     "detail_history_validity", "spurious_plan_versions", "plan_version_stats",
-    "status_transition_counts",
+    "status_transition_counts", "backfill_discipline_history", "replay_plan_runs",
     # ratios and trends
     "verified_plan_share", "verified_plan_share_current", "verified_share_by_year",
     "invalid_workload_share", "invalid_workload_share_current", "invalid_plan_count",
@@ -51,9 +52,10 @@ QUERY_NAMES = [
     "editor_conflicts", "orphan_plan_details", "unassigned_disciplines",
     "multi_unit_disciplines", "plans_per_intake_year", "approx_distinct_disciplines_per_unit",
     "plan_groups_by_shared_disciplines", "plan_feed_completeness", "feed_absent_plans",
+    "plan_prerequisite_gaps",
     # streams
     "stream_plan_changes", "stream_unit_changes", "stream_detail_changes",
-    "stream_annotation_trend",
+    "stream_annotation_trend", "stream_discipline_status_changes",
 ]
 
 

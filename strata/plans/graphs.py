@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.json import MARKUP_ITEM, as_bigint, parse_array
@@ -69,3 +69,33 @@ def prerequisite_stages(markup: DataFrame) -> DataFrame:
 def discipline_prerequisite_stage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stage of every discipline in the prerequisite chain derived from mark-up items."""
     return prerequisite_stages(read_table(spark, base_dir, "discipline_markup"))
+
+
+def prerequisite_gaps(plans: DataFrame, markup: DataFrame) -> DataFrame:
+    """Items that a current plan's disciplines need and no other one of the plan teaches.
+
+    Each discipline's items come with two marks, needed and taught. Counting the
+    teachers of an item within a plan takes one pass over its disciplines' items;
+    disciplines are never paired with each other. ``taught_by`` counts the other
+    disciplines anywhere that teach the item, so 0 means that none could be added
+    to close the gap.
+    """
+    listed = (plan_discipline_rows(current_plans_table(plans))
+              .select(F.col("plan_id").alias("id"), as_bigint("e.id").alias("wp_id"))
+              .where(F.col("wp_id").isNotNull()).distinct())
+    needed = _items(markup, "prerequisites").select("*", F.lit(1).alias("needs"), F.lit(0).alias("teaches"))
+    taught = _items(markup, "outcomes").select("*", F.lit(0).alias("needs"), F.lit(1).alias("teaches"))
+    items = (needed.unionByName(taught).groupBy(F.col("id").alias("wp_id"), F.col("item").alias("item_id"))
+             .agg(F.max("needs").alias("needs"), F.max("teaches").alias("teaches")))
+    teachers = items.groupBy("item_id").agg(F.sum("teaches").alias("teachers"))
+    in_plan = F.sum("teaches").over(Window.partitionBy("id", "item_id"))
+    gaps = (listed.join(items, "wp_id").withColumn("others", in_plan - F.col("teaches"))
+            .where((F.col("needs") == 1) & (F.col("others") == 0)))
+    return gaps.join(teachers, "item_id").select(
+        "id", "wp_id", "item_id", (F.col("teachers") - F.col("teaches")).cast("bigint").alias("taught_by"))
+
+
+def plan_prerequisite_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each current plan takes for granted: needed items that it doesn't teach."""
+    return prerequisite_gaps(read_table(spark, base_dir, "plan_history"),
+                             read_table(spark, base_dir, "discipline_markup"))

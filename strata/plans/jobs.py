@@ -19,7 +19,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans import detail, reports, staging
+from strata.functions.columns import is_filled
+from strata.operators.metrics import conditional_share
+from strata.plans import detail, reports, runs, staging
 from strata.session import checkpoint_dir
 from strata.sources.sinks import (append_batch, current_version, read_current,
                                   read_history, replace_table, version_of)
@@ -204,6 +206,58 @@ def run_mart_refresh(spark: SparkSession, base_dir: str, warehouse_dir: str,
     return _counts(spark, written, "row_count")
 
 
+# ---------------------------------------------------------------- metrics moved by a night
+
+def dashboard_metrics(plans: DataFrame, approved: DataFrame, annotated: DataFrame, when: str) -> DataFrame:
+    """One row per dashboard metric: rows counted and the share that matches.
+
+    ``plans`` holds plan rows, ``approved`` and ``annotated`` the kept disciplines
+    of the two trends; ``when`` ends the names of both figures.
+    """
+    of_year = plans.where(F.col("year") == reports.REPORT_YEAR)
+    rows = {
+        "verified_plans": (of_year, F.col("on_check") == F.lit(reports.VERIFIED)),
+        "invalid_workload": (of_year, ~reports.valid_workload()),
+        "approved_disciplines": (approved, F.col("cop_state") == F.lit(reports.APPROVED)),
+        "filled_annotations": (annotated, is_filled("wp_description")),
+    }
+    total, share = f"total_{when}", f"share_{when}"
+    frames = [conditional_share(df, matches, names=("matching", total, share))
+              .select(F.lit(metric).alias("metric"), total, share)
+              for metric, (df, matches) in rows.items()]
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def run_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, run_id: str) -> DataFrame:
+    """The whole nightly chain, and how far it moved each dashboard metric.
+
+    The state before the run is the histories without its own batches, so a
+    restarted run reports the same as an uninterrupted one.
+    """
+    wh = warehouse_dir.rstrip("/")
+    run_nightly(spark, source_dir, wh, run_id)
+
+    def before(name: str) -> DataFrame:
+        return read_history(spark, [table_path(source_dir, name)], f"{wh}/staging/{name}", before=run_id)
+
+    plans, units = before("plan_history"), before("unit_history")
+    old = dashboard_metrics(detail.plans_table(before("detail_history")),
+                            reports.kept_from_history(plans, units, with_status=True),
+                            reports.kept_from_history(plans, units), "before")
+    disciplines = read_current(spark, f"{wh}/detail/disciplines")
+    new = dashboard_metrics(read_current(spark, f"{wh}/detail/plans"),
+                            reports.kept_disciplines(disciplines, read_current(spark, f"{wh}/detail/states")),
+                            reports.kept_disciplines(disciplines), "after")
+    return old.join(new, "metric")
+
+
+# ---------------------------------------------------------------- histories rebuilt whole
+
+def rebuild_table(df: DataFrame, table_dir: str, run_id: str) -> DataFrame:
+    """Write ``df`` as the table's new contents and read them back."""
+    return df.sparkSession.read.parquet(replace_table(df, table_dir, run_id))
+
+
 # ---------------------------------------------------------------- runners
 
 def _fresh_warehouse(spark: SparkSession) -> str:
@@ -223,3 +277,21 @@ def detail_nightly_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
 def mart_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """The dashboard mart refresh from the staged tables in ``base_dir``."""
     return run_mart_refresh(spark, base_dir, _fresh_warehouse(spark), "run-000001")
+
+
+def warehouse_nightly_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nightly chain over the landed feeds, and the dashboard metrics before and after."""
+    return run_warehouse(spark, base_dir, _fresh_warehouse(spark), "run-000001")
+
+
+def backfill_discipline_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every discipline's change history rebuilt from all stored plan versions."""
+    plans = read_table(spark, base_dir, "plan_history", ["id", "wp_in_academic_plan", "update_ts"])
+    return rebuild_table(staging.discipline_versions_backfilled(plans),
+                         f"{_fresh_warehouse(spark)}/discipline_changes", "run-000001")
+
+
+def replay_plan_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Plan versions rebuilt from the archived feed runs, with removals and returns."""
+    return rebuild_table(runs.plan_versions_of_runs(read_table(spark, base_dir, "plan_page_runs")),
+                         f"{_fresh_warehouse(spark)}/plan_versions", "run-000001")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.json import array_length, canonical_json
 from strata.operators.history import latest_per_key, newest_first, oldest_first, version_sequence
+from strata.session import checkpoint_dir
 from strata.sources.tables import read_table
 
 PLAN_PAYLOAD = ["academic_plan_in_field_of_study", "wp_in_academic_plan"]
@@ -60,11 +61,22 @@ def current_disciplines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- versions
 
-def _versions(history: DataFrame, key: str, payload: list[str], carry: list[str]) -> DataFrame:
-    """Distinct rows with a timestamp, numbered per key in time then payload order."""
+def _versions(history: DataFrame, key: str, payload: list[str],
+              carry: dict[str, Column] | None = None) -> DataFrame:
+    """Distinct rows with a timestamp, numbered per key in time then payload order.
+
+    The payload only orders versions of one time, so its place among them stands
+    in for it. The narrow rows left (key, time, place and ``carry``) are written
+    once; the numbering, which needs them twice, doesn't read the history again.
+    """
+    carry = carry or {}
     distinct = history.where(F.col("update_ts").isNotNull()).distinct()
-    return version_sequence(distinct, [key], oldest_first("update_ts", *payload), carry,
-                            split_by="update_ts")
+    same_time = Window.partitionBy(key, "update_ts").orderBy(*[F.col(c).asc_nulls_last() for c in payload])
+    narrow = distinct.select(key, "update_ts", F.row_number().over(same_time).alias("__place"),
+                             *[value.alias(name) for name, value in carry.items()])
+    checkpoint_dir(history.sparkSession)
+    return version_sequence(narrow.checkpoint(), [key], oldest_first("update_ts", "__place"),
+                            ["update_ts", *carry], split_by="update_ts")
 
 
 def validity_intervals(history: DataFrame, key: str, payload: list[str],
@@ -75,7 +87,7 @@ def validity_intervals(history: DataFrame, key: str, payload: list[str],
     valid_to is the next version's timestamp (possibly equal), NULL for the
     last version, which alone is current.
     """
-    v = _versions(history, key, payload, ["update_ts"])
+    v = _versions(history, key, payload, {c: F.col(c) for c in extra})
     return v.select(key, F.col("version_no").cast("int").alias("version_no"), *extra,
                     F.col("update_ts").alias("valid_from"),
                     F.col("next_update_ts").alias("valid_to"),
@@ -110,11 +122,9 @@ def spurious_versions(plans: DataFrame) -> DataFrame:
     Equality ignores key order, spacing and escapes; array order and the
     difference between a number and a string still count.
     """
-    canon = plans.select("id", "update_ts", *PLAN_PAYLOAD,
-                         *[canonical_json(c).alias(f"__c{i}") for i, c in enumerate(PLAN_PAYLOAD)])
-    v = _versions(canon, "id", PLAN_PAYLOAD, ["update_ts", "__c0", "__c1"])
-    same = (F.col("__c0").eqNullSafe(F.col("prev___c0"))
-            & F.col("__c1").eqNullSafe(F.col("prev___c1")))
+    content = F.sha2(F.to_json(F.struct(*[canonical_json(c).alias(c) for c in PLAN_PAYLOAD])), 256)
+    v = _versions(plans.select("id", "update_ts", *PLAN_PAYLOAD), "id", PLAN_PAYLOAD, {"content": content})
+    same = F.col("content") == F.col("prev_content")
     return (v.where((F.col("version_no") > 1) & same)
              .select("id", F.col("version_no").cast("int").alias("version_no"), "update_ts",
                      F.col("prev_update_ts").alias("previous_update_ts")))
@@ -127,7 +137,7 @@ def spurious_plan_versions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def status_transitions(disciplines: DataFrame) -> DataFrame:
     """Counts of (previous status, next status) over consecutive discipline versions."""
-    v = _versions(disciplines, "id", DISCIPLINE_PAYLOAD, ["status"])
+    v = _versions(disciplines, "id", DISCIPLINE_PAYLOAD, {"status": F.col("status")})
     return (v.where(F.col("version_no") > 1)
              .groupBy(F.col("prev_status").alias("from_status"), F.col("status").alias("to_status"))
              .agg(F.count(F.lit(1)).cast("bigint").alias("transitions")))

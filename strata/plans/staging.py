@@ -17,12 +17,14 @@ from strata.functions.columns import fill_sentinel
 from strata.functions.json import (DETAIL_DOCUMENT, PLAN_PAGE, UNIT_DISCIPLINE, UNIT_RECORD,
                                    array_length, as_bigint, as_int, canonical_json, element_count,
                                    parse_array, parse_object)
-from strata.operators.history import detect_changes, latest_per_key, newest_first
+from strata.operators.history import (detect_changes, latest_per_key, newest_first, oldest_first,
+                                      version_sequence)
 from strata.plans.detail import plan_discipline_rows
 from strata.plans.snapshots import (DETAIL_PAYLOAD, DISCIPLINE_PAYLOAD, PLAN_PAYLOAD,
                                     UNIT_PAYLOAD, current_disciplines_table,
                                     current_plan_details_table, current_plans_table,
                                     current_units_table)
+from strata.session import checkpoint_dir
 from strata.sources.tables import read_table
 
 PLAN_COLUMNS = ["id", "academic_plan_in_field_of_study", "wp_in_academic_plan", "update_ts"]
@@ -151,26 +153,58 @@ def plan_detail_changes(docs: DataFrame, plans: DataFrame, details: DataFrame) -
     return detect_changes(incoming, stored, ["id"], DETAIL_PAYLOAD, _JSON)
 
 
-def discipline_candidates(plans: DataFrame) -> DataFrame:
-    """Discipline versions derived from plan versions, newest per id.
+def discipline_rows(plans: DataFrame) -> DataFrame:
+    """Disciplines as the stored plan versions list them, one row per listing.
 
     Code and status are cut to 20 characters; ids that are not integers
     are dropped; the plan row's update_ts dates the version.
     """
-    rows = plan_discipline_rows(plans).select(
+    return plan_discipline_rows(plans).select(
         as_bigint("e.id").alias("id"),
         F.substring("e.discipline_code", 1, 20).alias("discipline_code"),
         F.col("e.title").alias("title"),
         F.col("e.description").alias("description"),
         F.substring("e.status", 1, 20).alias("status"),
         "update_ts").where(F.col("id").isNotNull())
-    return latest_per_key(rows, ["id"], newest_first("update_ts", *DISCIPLINE_PAYLOAD))
+
+
+def discipline_candidates(plans: DataFrame) -> DataFrame:
+    """Discipline versions derived from plan versions, newest per id."""
+    return latest_per_key(discipline_rows(plans), ["id"], newest_first("update_ts", *DISCIPLINE_PAYLOAD))
 
 
 def discipline_changes(plans: DataFrame, disciplines: DataFrame) -> DataFrame:
-    """Derived discipline versions that are new or differ from the stored latest."""
-    stored = current_disciplines_table(disciplines.select(*DISCIPLINE_COLUMNS))
-    return detect_changes(discipline_candidates(plans), stored, ["id"], DISCIPLINE_PAYLOAD)
+    """Derived discipline versions that are new or differ from the stored latest.
+
+    A version that the history already holds, with the same time and content, is
+    left out even when a newer one is stored, so a second run appends nothing.
+    """
+    history = disciplines.select(*DISCIPLINE_COLUMNS)
+    changed = detect_changes(discipline_candidates(plans), current_disciplines_table(history),
+                             ["id"], DISCIPLINE_PAYLOAD)
+    held = history.select(*[F.col(c).alias(f"held_{c}") for c in DISCIPLINE_COLUMNS]).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"held_{c}")) for c in DISCIPLINE_COLUMNS]
+    return changed.join(held, same, "left_anti")
+
+
+def discipline_versions_backfilled(plans: DataFrame) -> DataFrame:
+    """Every discipline's changes over all stored plan versions.
+
+    Plans may list different copies of a discipline at one time; the smallest
+    counts. A version is kept when it is the discipline's first or differs from
+    the one just before it, so going back to an earlier state is a change too.
+    Versions without a time are left out. A discipline that most plans list is
+    reduced before the shuffle and then spread over tasks by time.
+    """
+    rows = discipline_rows(plans).where(F.col("update_ts").isNotNull())
+    one_each = latest_per_key(rows, ["id", "update_ts"],
+                              [F.col(c).asc_nulls_last() for c in DISCIPLINE_PAYLOAD])
+    checkpoint_dir(plans.sparkSession)
+    content = F.sha2(F.to_json(F.struct(*DISCIPLINE_PAYLOAD)), 256)
+    versions = version_sequence(one_each.withColumn("content", content).checkpoint(), ["id"],
+                                oldest_first("update_ts"), ["content"], split_by="update_ts")
+    return (versions.where((F.col("version_no") == 1) | (F.col("content") != F.col("prev_content")))
+                    .select(*DISCIPLINE_COLUMNS))
 
 
 def load_plans(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -82,18 +82,29 @@ def append_batch(df: DataFrame, table_dir: str, batch_id: str) -> str:
     return _write_once(df, f"{table_dir.rstrip('/')}/batch={batch_id}")
 
 
-def committed_batches(spark: SparkSession, table_dir: str) -> list[str]:
-    """Folders of the committed batches of an append-only table, in id order."""
-    return _committed(spark, table_dir, "batch=")
+def committed_batches(spark: SparkSession, table_dir: str, before: str | None = None) -> list[str]:
+    """Folders of the committed batches of an append-only table, in id order.
+
+    With ``before``, only batches whose id sorts before it.
+    """
+    batches = _committed(spark, table_dir, "batch=")
+    return [b for b in batches if before is None or batch_of(b) < before]
+
+
+def batch_of(folder: str) -> str:
+    """The batch id of a folder returned by the functions above."""
+    return folder.rsplit("batch=", 1)[1].split("/", 1)[0]
 
 
-def read_history(spark: SparkSession, seed_paths: Sequence[str], table_dir: str) -> DataFrame:
+def read_history(spark: SparkSession, seed_paths: Sequence[str], table_dir: str,
+                 before: str | None = None) -> DataFrame:
     """An append-only table: its seed files plus every committed batch.
 
-    All files are read by one scan, however many batches there are; Parquet
-    matches their columns by name.
+    With ``before``, the table as it was before the batch of that id. All files
+    are read by one scan, however many batches there are; Parquet matches their
+    columns by name.
     """
-    return spark.read.parquet(*seed_paths, *committed_batches(spark, table_dir))
+    return spark.read.parquet(*seed_paths, *committed_batches(spark, table_dir, before))
 
 
 def replace_table(df: DataFrame, table_dir: str, version: str) -> str:

@@ -245,8 +245,10 @@ def stream_units(files, history):
     return out
 
 
-def load_disciplines(plans, history):
-    cands = []
+DISCIPLINE_PAYLOAD = ["discipline_code", "title", "description", "status"]
+
+
+def discipline_listings(plans):
     for p in plans:
         for e in array(p["wp_in_academic_plan"]) or []:
             e = e if isinstance(e, dict) else {}
@@ -254,19 +256,93 @@ def load_disciplines(plans, history):
             if i is None:
                 continue
             code, status = as_text(e.get("discipline_code")), as_text(e.get("status"))
-            cands.append({"id": i, "discipline_code": code[:20] if code is not None else None,
-                          "title": as_text(e.get("title")),
-                          "description": as_text(e.get("description")),
-                          "status": status[:20] if status is not None else None,
-                          "update_ts": p["update_ts"]})
-    cols = ["discipline_code", "title", "description", "status"]
-    winners = latest(cands, "id", "update_ts", cols)
+            yield {"id": i, "discipline_code": code[:20] if code is not None else None,
+                   "title": as_text(e.get("title")),
+                   "description": as_text(e.get("description")),
+                   "status": status[:20] if status is not None else None,
+                   "update_ts": p["update_ts"]}
+
+
+def load_disciplines(plans, history):
+    cols = DISCIPLINE_PAYLOAD
+    winners = latest(discipline_listings(plans), "id", "update_ts", cols)
     stored = latest(history, "id", "update_ts", cols)
+    held = {(r["id"], *[r[c] for c in cols], r["update_ts"]) for r in history}
     out = []
     for k, w in winners.items():
         s = stored.get(k)
-        if s is None or any(w[c] != s[c] for c in cols):
-            out.append((k, *[w[c] for c in cols], w["update_ts"]))
+        row = (k, *[w[c] for c in cols], w["update_ts"])
+        if (s is None or any(w[c] != s[c] for c in cols)) and row not in held:
+            out.append(row)
+    return out
+
+
+def backfill_disciplines(plans):
+    at = {}
+    for r in discipline_listings(plans):
+        if r["update_ts"] is not None:
+            at.setdefault(r["id"], {}).setdefault(r["update_ts"], []).append([r[c] for c in DISCIPLINE_PAYLOAD])
+    out = []
+    for i, times in at.items():
+        last = None
+        for ts in sorted(times):
+            state = min(times[ts], key=lambda v: [_nulls_last(x) for x in v])
+            if state != last:
+                out.append((i, *state, ts))
+            last = state
+    return out
+
+
+def replay_runs(pages):
+    dates = sorted({p["fetched_at"].date() for p in pages})
+    records = [r for r in feed_records(pages) if r["id"] is not None]
+    out = []
+    for i in {r["id"] for r in records}:
+        number, version, before = 0, None, None
+        for n, day in enumerate(dates):
+            seen = [r for r in records if r["id"] == i and r["fetched_at"].date() == day]
+            latest_fetch = max((r["fetched_at"] for r in seen), default=None)
+            seen = [r for r in seen if r["fetched_at"] == latest_fetch]
+            r = min(seen, key=lambda r: (r["page_id"], r["position"])) if seen else None
+            state = r and (canon(r["academic_plan_in_field_of_study"]), canon(r["wp_in_academic_plan"]))
+            if version and state != before:
+                out.append((*version, day, False, r is None))
+                version = None
+            if r and not version:
+                number += 1
+                version = (i, number, *state, r["disciplines"], day)
+            before = state
+        if version:
+            out.append((*version, None, True, False))
+    return out
+
+
+def status_changes(pages):
+    last = {}
+    for r in sorted(feed_records(pages), key=lambda r: (r["fetched_at"], r["page_id"], r["position"])):
+        for e in array(r["wp_in_academic_plan"]) or []:
+            i = as_int(e.get("id")) if isinstance(e, dict) else None
+            if i is not None:
+                last.setdefault(i, {})[r["fetched_at"].date()] = as_text(e.get("status"))
+    return [(i, day, days[before], days[day]) for i, days in last.items()
+            for before, day in zip(sorted(days), sorted(days)[1:], strict=False) if days[before] != days[day]]
+
+
+def prerequisite_gaps(current_plans, markup):
+    needs, gives = {}, {}
+    for m in markup:
+        for column, found in (("prerequisites", needs), ("outcomes", gives)):
+            for e in array(m[column]) or []:
+                item = as_int(e.get("item_id")) if isinstance(e, dict) else None
+                if item is not None:
+                    found.setdefault(m["id"], set()).add(item)
+    out = []
+    for p in current_plans:
+        ids = {as_int(e.get("id")) for e in array(p["wp_in_academic_plan"]) or [] if isinstance(e, dict)} - {None}
+        for wp in ids:
+            for item in needs.get(wp, ()):
+                if not any(item in gives.get(other, ()) for other in ids if other != wp):
+                    out.append((p["id"], wp, item, sum(item in g for d, g in gives.items() if d != wp)))
     return out
 
 

@@ -5,8 +5,8 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from strata.plans import graphs, snapshots, staging
-from strata.streaming import changes
+from strata.plans import graphs, jobs, snapshots, staging
+from strata.streaming import changes, statuses
 from tests import brute
 from tests.compare import assert_same_rows
 
@@ -140,3 +140,30 @@ def test_plan_feed_completeness(spark, base):
     expected = brute.feed_completeness(rows(base, "plan_pages"))
     actual = spark_rows(audits.plan_feed_completeness(spark, base))
     assert_same_rows(actual, expected, "plan_feed_completeness")
+
+
+def test_backfill_discipline_history(spark, base):
+    expected = brute.backfill_disciplines(rows(base, "plan_history"))
+    assert_same_rows(spark_rows(jobs.backfill_discipline_history(spark, base)), expected, "backfill")
+
+
+def test_replay_plan_runs(spark, base):
+    expected = brute.replay_runs(rows(base, "plan_page_runs"))
+    actual = spark_rows(jobs.replay_plan_runs(spark, base),
+                        ["academic_plan_in_field_of_study", "wp_in_academic_plan"])
+    assert any(r[-1] for r in expected)
+    assert_same_rows(actual, expected, "replay_plan_runs")
+
+
+def test_stream_discipline_status_changes(spark, base):
+    expected = brute.status_changes(rows(base, "plan_page_runs"))
+    actual = spark_rows(statuses.stream_discipline_status_changes(spark, base))
+    assert expected
+    assert_same_rows(actual, expected, "stream_discipline_status_changes")
+
+
+def test_plan_prerequisite_gaps(spark, base):
+    current = [r.asDict() for r in snapshots.current_plans(spark, base).collect()]
+    expected = brute.prerequisite_gaps(current, rows(base, "discipline_markup"))
+    assert expected
+    assert_same_rows(spark_rows(graphs.plan_prerequisite_gaps(spark, base)), expected, "plan_prerequisite_gaps")

@@ -7,14 +7,13 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from strata.plans import detail, jobs, reports, staging
 from strata.plans.snapshots import current_plan_details_table
-from strata.sources.sinks import (append_batch, committed_attempt, committed_batches,
-                                  read_current, read_history, replace_table)
+from strata.sources.sinks import (append_batch, committed_batches, read_current, read_history,
+                                  replace_table)
 from strata.sources.tables import read_table, table_path
-from strata.streaming import changes, trend
+from strata.streaming import changes, statuses, trend
 from tests import brute
 from tests.compare import assert_same_rows
 
@@ -54,18 +53,9 @@ def test_staging_run_is_idempotent_and_restartable(spark, base, tmp_path):
         assert_same_rows(history_rows(spark, base, second, name),
                          [r for r in history_rows(spark, base, first, name)], name)
 
-    # A later run over the same landed files finds nothing new in the feeds.
+    # A later run over the same landed files finds nothing new.
     again = counts(jobs.run_staging(spark, base, first, "r2"), "appended_rows")
-    assert again["unit_history"] == again["plan_history"] == again["detail_history"] == 0
-    # A derived discipline version older than its stored latest is compared
-    # with that latest again on every run, so only such rows repeat.
-    stored = read_history(spark, [table_path(base, "discipline_history")],
-                          f"{first}/discipline_history")
-    newest = {r.id: r.ts for r in stored.groupBy("id").agg(F.max("update_ts").alias("ts")).collect()}
-    repeated = spark.read.parquet(
-        committed_attempt(spark, f"{first}/discipline_history/batch=r2")).collect()
-    assert len(repeated) == again["discipline_history"]
-    assert all(r.update_ts is None or r.update_ts < newest[r.id] for r in repeated)
+    assert set(again.values()) == {0}
 
 
 def test_detail_rebuild(spark, base, tmp_path):
@@ -224,3 +214,38 @@ def test_stream_trend_restarts_from_its_checkpoint(spark, data_root, tmp_path):
     assert_same_rows([tuple(r) for r in final.collect()],
                      [tuple(r) for r in reports.annotation_share_trend_day(spark, base).collect()],
                      "restarted trend")
+
+
+def test_warehouse_run_reports_metrics_before_and_after(spark, base, tmp_path):
+    out = jobs.run_warehouse(spark, base, str(tmp_path / "wh"), "r1").collect()
+    by_metric = {r.metric: r for r in out}
+    assert sorted(by_metric) == ["approved_disciplines", "filled_annotations", "invalid_workload", "verified_plans"]
+    verified, invalid = by_metric["verified_plans"], by_metric["invalid_workload"]
+    assert verified.share_before == reports.verified_plan_share(spark, base).first().ratio
+    count = reports.invalid_plan_count(spark, base).first()
+    assert (invalid.total_before, invalid.share_before) == (count.total_count, count.ratio)
+    assert verified.total_after > verified.total_before
+    trend_end = max(reports.approved_share_trend_day(spark, base).collect(), key=lambda r: r.total_count_disc)
+    approved = by_metric["approved_disciplines"]
+    assert (approved.total_before, approved.share_before) == (trend_end.total_count_disc, trend_end.ac_status_share)
+    # Started again with the same id, the run reports the same.
+    assert_same_rows(jobs.run_warehouse(spark, base, str(tmp_path / "wh"), "r1").collect(), out, "rerun")
+
+
+def test_status_changes_of_late_pages(spark, data_root, tmp_path):
+    pages = pq.read_table(table_path(os.path.join(data_root, "sf0.01"), "plan_page_runs"))
+    order = list(range(pages.num_rows))
+    random.Random(7).shuffle(order)
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    os.makedirs(landing)
+
+    def run():
+        stream = changes.read_stream(spark, landing, "plan_page_runs", max_files=2, pattern="pages-*.parquet")
+        return [tuple(r) for r in statuses.run_status_changes(stream, work).collect()]
+
+    half = len(order) // 2
+    for part, rows in enumerate([order[:4], order[4:half], order[half:]]):
+        pq.write_table(pages.take(pa.array(rows)), os.path.join(landing, f"pages-{part}.parquet"))
+        if part:
+            seen = sorted(order[:half] if part == 1 else order)
+            assert_same_rows(run(), brute.status_changes(pages.take(pa.array(seen)).to_pylist()), f"after part {part}")
