@@ -33,7 +33,8 @@ _TITLE = rf"(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\.? "
 KINDS = {
     "ip": rf"(?<!\.)(?:\d{{1,3}}\.){{3}}\d{{1,3}}{_END}",
     "card": rf"\d{{4}}[ -]?\d{{4}}[ -]?\d{{4}}[ -]?\d{{1,7}}{_END}",
-    "phone": (rf"\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:[ .-]?\d{{2,4}}){{1,4}}{_END}"
+    # An address or amount may follow a number; its point must not be the number's end.
+    "phone": (rf"\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:[ .-]?\d{{2,4}}){{1,4}}(?!\.?\p{{N}})"
               rf"|\(\d{{2,4}}\)[ .-]?\d{{3,4}}[ .-]?\d{{3,4}}{_END}"
               rf"|\d{{3}}[.-]\d{{3}}[.-]\d{{4}}{_END}"),
     "national_id": rf"\d{{3}}-\d{{2}}-\d{{4}}{_END}",

@@ -92,6 +92,12 @@ def test_surrogates_keep_kind_and_coreference(spark):
     assert pii_surrogates.replace_personal_data(docs.limit(0), "key").count() == 0
 
 
+def test_number_before_an_address_is_replaced_apart(spark):
+    docs = spark.createDataFrame([(1, "+1 (643) 555-5742 192.168.100.12")], "doc_id bigint, text string")
+    got = pii_surrogates.replace_personal_data(docs, "key", count_col="n").first()
+    assert got.n == 2 and "100.12" not in got.text
+
+
 def test_colliding_surrogates_move_on(spark, monkeypatch):
     # With few different surrogates, first tries must collide.
     from pyspark.sql import functions as F
