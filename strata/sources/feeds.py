@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import stamp_load_time
+from strata.session import checkpoint_dir
 
 
 def read_landed_documents(spark: SparkSession, folder: str, glob: str = "*.json",
@@ -28,19 +29,31 @@ def read_landed_documents(spark: SparkSession, folder: str, glob: str = "*.json"
                        .alias("fetched_at"))
 
 
+def number_in_order(names: DataFrame, column: str, number: str) -> DataFrame:
+    """``names`` numbered 1, 2, ... in order of ``column``, without one task seeing all.
+
+    The rows are sorted over many tasks and written once; a row's number is its
+    place in its task's range plus the sizes of the ranges before.
+    """
+    checkpoint_dir(names.sparkSession)
+    # The upper bits of the id are the range's number, the lower 33 the place in it.
+    ids = names.orderBy(column).withColumn("__id", F.monotonically_increasing_id()).checkpoint()
+    rows = ids.select(*names.columns, F.shiftright("__id", 33).alias("__range"),
+                      F.col("__id").bitwiseAND(F.lit((1 << 33) - 1)).alias("__place"))
+    ranges = rows.groupBy("__range").agg(F.count("*").alias("__size"))
+    before = ranges.select("__range", (F.sum("__size").over(Window.orderBy("__range")) - F.col("__size")).alias("__before"))
+    return rows.join(F.broadcast(before), "__range").select(
+        *names.columns, (F.col("__before") + F.col("__place") + 1).cast("bigint").alias(number))
+
+
 def _with_file_numbers(docs: DataFrame, name: str) -> DataFrame:
     """``docs`` with its files numbered 1, 2, ... in file-name order.
 
-    Only the names (one short row per file) pass through the single ordered
-    numbering pass; the bodies stay spread over their read tasks and meet
-    their numbers in a join on the name, which AQE broadcasts once it has
-    measured the name list. The price is a second listing read of the
-    folder, which runs in parallel.
+    Only the names (one short row per file) are sorted; the bodies stay spread
+    over their read tasks and meet their numbers in a join on the name, which
+    AQE broadcasts once it has measured the name list.
     """
-    numbers = docs.select("file_name").select(
-        "file_name",
-        F.row_number().over(Window.orderBy("file_name")).cast("bigint").alias(name))
-    return docs.join(numbers, "file_name")
+    return docs.join(number_in_order(docs.select("file_name"), "file_name", name), "file_name")
 
 
 def landed_plan_pages(docs: DataFrame) -> DataFrame:

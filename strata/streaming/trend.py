@@ -1,15 +1,14 @@
 """The daily annotation-share trend kept current while plan versions stream in.
 
 Each micro-batch turns its plan versions into discipline rows (matched to
-the fixed unit listings), merges them into the kept row per discipline -
-the newest version, which is an associative choice, so arrival order does
-not matter - and rewrites the trend from the kept rows. The kept rows are
-one per discipline, so the state grows with the catalogue, not with the
-history.
-
-State and result are written as versions named by the batch id; a replayed
-batch finds its versions committed and writes nothing twice, so a restart
-from the checkpoint loses and repeats nothing.
+the fixed unit listings) and appends the newest one of each discipline it
+lists. The newest of all batches' rows gives the trend; that choice is
+associative, so arrival order does not matter. A batch writes nothing for
+disciplines that it does not list.
+
+Batches and results are named by the batch id; a replayed batch finds them
+committed and writes nothing twice, so a restart from the checkpoint loses and
+repeats nothing.
 """
 
 from __future__ import annotations
@@ -24,8 +23,8 @@ from strata.operators.history import latest_per_key, newest_first
 from strata.plans import detail
 from strata.plans.reports import annotation_share_trend
 from strata.session import checkpoint_dir
-from strata.sources.sinks import (committed_attempt, committed_versions, current_version,
-                                  read_current, replace_table, version_of)
+from strata.sources.sinks import (append_batch, committed_attempt, committed_batches, current_version,
+                                  read_current, replace_table)
 from strata.sources.tables import read_table
 from strata.streaming.changes import read_stream
 
@@ -64,21 +63,6 @@ def merge_kept(rows: DataFrame) -> DataFrame:
                                        "unit_id", "wp_description", null_ts_newest=True))
 
 
-def _state_before(spark: SparkSession, state_dir: str, batch_id: int) -> str | None:
-    """The kept rows as of the previous micro-batch.
-
-    Every batch commits its own version, so that is normally batch_id - 1;
-    the folder is listed only when it is not there.
-    """
-    if batch_id > 0:
-        previous = committed_attempt(spark, f"{state_dir}/version={batch_id - 1:012d}")
-        if previous is not None:
-            return previous
-    version = f"{batch_id:012d}"
-    earlier = [p for p in committed_versions(spark, state_dir) if version_of(p) < version]
-    return earlier[-1] if earlier else None
-
-
 def run_annotation_trend(spark: SparkSession, plan_stream: DataFrame, units: DataFrame,
                          work_dir: str) -> DataFrame:
     """Run the live trend over everything available and return the final result table."""
@@ -90,12 +74,8 @@ def run_annotation_trend(spark: SparkSession, plan_stream: DataFrame, units: Dat
         version = f"{batch_id:012d}"
         if committed_attempt(spark, f"{result_dir}/version={version}") is not None:
             return
-        rows = discipline_rows(batch, listing)
-        previous = _state_before(spark, state_dir, batch_id)
-        if previous is not None:
-            rows = rows.unionByName(spark.read.parquet(previous))
-        kept_path = replace_table(merge_kept(rows), state_dir, version)
-        kept = spark.read.parquet(kept_path)
+        append_batch(merge_kept(discipline_rows(batch, listing)), state_dir, version)
+        kept = merge_kept(spark.read.parquet(*committed_batches(spark, state_dir)))
         replace_table(annotation_share_trend(kept, "day"), result_dir, version)
 
     query = (plan_stream.writeStream.foreachBatch(merge)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from strata.functions.columns import stamp_load_time
 from strata.plans import staging
 from strata.sources.feeds import (landed_detail_docs, landed_plan_pages, landed_unit_files,
-                                  read_landed_documents)
+                                  number_in_order, read_landed_documents)
 from tests import brute
 from tests.compare import assert_same_rows
 
@@ -68,8 +68,8 @@ def _plan_nodes(node):
         yield from _plan_nodes(children.apply(i))
 
 
-def test_file_numbering_sees_only_names(spark, tmp_path):
-    """The one ordered numbering pass carries file names, never file bodies."""
+def test_file_numbering_is_spread_over_tasks(spark, tmp_path):
+    """The one ordered pass carries a row for each range of names, never names or bodies."""
     folder = str(tmp_path / "pages")
     land(folder, [(f"page-{i}.json", '[{"id": %d}]' % i) for i in (3, 1, 2)])
     landed = landed_plan_pages(read_landed_documents(spark, folder))
@@ -79,4 +79,11 @@ def test_file_numbering_sees_only_names(spark, tmp_path):
     assert windows
     for window in windows:
         columns = window.output().toString()
-        assert "file_name" in columns and "value" not in columns and "body" not in columns
+        assert not any(name in columns for name in ("file_name", "value", "body"))
+
+
+def test_numbers_follow_order_over_many_ranges(spark):
+    names = spark.range(5000).selectExpr("sha2(string(id), 256) AS name").repartition(7)
+    with_numbers = number_in_order(names, "name", "n").collect()
+    assert [r.name for r in sorted(with_numbers, key=lambda r: r.n)] == sorted(r.name for r in with_numbers)
+    assert sorted(r.n for r in with_numbers) == list(range(1, 5001))
