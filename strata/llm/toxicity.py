@@ -70,11 +70,11 @@ def pattern_votes(text: str | None, words: set[str]) -> list[bool]:
     """Votes of the pattern voters."""
     text = text or ""
     insults = len(words.intersection(INSULTS))
-    letters = [c for c in text[:5000] if c.isalpha()]
+    letters = sum(map(str.isalpha, text))
     return [
         insults >= 2,
         any(m.lower() in INSULTS for m in ABUSE.findall(text)),
-        len(letters) > 20 and sum(map(str.isupper, letters)) > 0.7 * len(letters),
+        letters > 20 and sum(map(str.isupper, text)) > 0.7 * letters,
         "!!" in text,
     ]
 

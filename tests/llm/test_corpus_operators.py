@@ -34,6 +34,12 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.score_documents(docs, marks.limit(0)).count() == len(rows)
 
 
+def test_shouting_is_judged_over_the_whole_text():
+    calm, loud = "quiet river " * 1000, "LOUD RIVER " * 5000
+    shouts = [toxicity.pattern_votes(t, set())[2] for t in (calm, loud, calm + loud, loud + calm * 9)]
+    assert shouts == [False, True, True, False]
+
+
 def test_label_model_discounts_copied_voters():
     rng = np.random.default_rng(2)
     truth = rng.random(4000) < 0.3
