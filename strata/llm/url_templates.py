@@ -7,12 +7,13 @@ one, whose verdicts serve as labels:
 1. **Generalise.** A path's segments become literals or wildcards: numbers,
    digests and the like do at once, and so does any segment whose parent node
    has too many different children on that host.
-2. **Merge.** On every host, branches below the same wildcarded parent whose
-   shares of blocked URLs are statistically alike (a two-proportion test) fall
-   together.
+2. **Merge.** On every host, branches of the tree that a two-proportion test
+   can't tell from their siblings share one pool with them; so do branches with
+   too few labels for the test, or none.
 3. **Judge.** A template is blocked when most of its labelled URLs are, smoothed
-   towards the next wider group: the template on its host, the host, the
-   host's parent domain, then everything labelled.
+   towards the next wider group: the folders above it on its host, the host, the
+   template on the host's parent domain, that domain, then the template on all
+   hosts and everything labelled.
 
 Everything is built from Spark's own functions. URLs are reduced to one row for
 each template and host before any join, so a huge host costs no more.
@@ -110,6 +111,31 @@ def _smoothed(blocked: Column, labelled: Column, wider: Column) -> Column:
     return (blocked + SMOOTHING * wider) / (labelled + SMOOTHING)
 
 
+def _down_the_tree(nodes: Column, wider: Column) -> Column:
+    """A branch's share of blocked URLs, from the counts of all nodes on its way down.
+
+    The host's share is smoothed towards ``wider``. Below it, a node that a
+    two-proportion test can't tell from its siblings shares their pool, which is
+    its parent's share. So does one without labels. Any other node has its own
+    share, smoothed towards its parent's.
+    """
+    start = F.struct(wider.alias("share"), F.lit(None).cast("bigint").alias("labelled"),
+                     F.lit(None).cast("bigint").alias("blocked"))
+
+    def step(above, node):
+        n, rest = node["labelled"], above["labelled"] - node["labelled"]
+        pooled = above["blocked"] / F.greatest(above["labelled"], F.lit(1))
+        error = F.sqrt(pooled * (1 - pooled) * (1 / F.greatest(n, F.lit(1)) + 1 / F.greatest(rest, F.lit(1))))
+        apart = F.abs(node["blocked"] / F.greatest(n, F.lit(1))
+                      - (above["blocked"] - node["blocked"]) / F.greatest(rest, F.lit(1)))
+        alike = (n == 0) | (rest == 0) | (apart <= ALIKE * error)
+        own = _smoothed(node["blocked"], n, above["share"])
+        return F.struct(F.when(above["labelled"].isNotNull() & alike, above["share"]).otherwise(own).alias("share"),
+                        n.alias("labelled"), node["blocked"].alias("blocked"))
+
+    return F.aggregate(nodes, start, step)["share"]
+
+
 def judge_templates(counts: DataFrame) -> DataFrame:
     """(host, shape, template, p_block) from (host, shape, labelled, blocked)."""
     sums = [F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")]
@@ -121,21 +147,26 @@ def judge_templates(counts: DataFrame) -> DataFrame:
     # From wide to narrow, each share smoothed towards the one before.
     everywhere = templates.groupBy("template").agg(*sums).select(
         "template", _smoothed(F.col("blocked"), F.col("labelled"), overall).alias("p_template"))
-    on_domain = (templates.groupBy("domain", "template").agg(*sums).join(everywhere, "template")
-                 .select("domain", "template",
-                         _smoothed(F.col("blocked"), F.col("labelled"), F.col("p_template")).alias("p_domain")))
-    branch = (templates.groupBy("host", "domain", "template").agg(*sums)
-              .withColumn("above", F.regexp_replace("template", "[^/]*$", "")))
-    siblings = branch.groupBy("host", "above").agg(
+    domains = templates.groupBy("domain").agg(
         F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
-    share = F.col("all_blocked") / F.greatest("all_labelled", F.lit(1))
-    error = F.sqrt(share * (1 - share) / F.greatest("labelled", F.lit(1)))
-    alike = F.abs(F.col("blocked") / F.greatest("labelled", F.lit(1)) - share) <= ALIKE * error
-    merged = (branch.join(siblings, ["host", "above"]).withColumn("alike", alike & (F.col("labelled") > 0))
-              .withColumn("labelled", F.when(F.col("alike"), F.col("all_labelled")).otherwise(F.col("labelled")))
-              .withColumn("blocked", F.when(F.col("alike"), F.col("all_blocked")).otherwise(F.col("blocked"))))
-    judged = merged.join(on_domain, ["domain", "template"]).select(
-        "host", "template", _smoothed(F.col("blocked"), F.col("labelled"), F.col("p_domain")).alias("p_block"))
+    whole_domain = _smoothed(F.col("all_blocked"), F.col("all_labelled"), F.col("p_template"))
+    on_domain = (templates.groupBy("domain", "template").agg(*sums)
+                 .join(everywhere, "template").join(domains, "domain")
+                 .select("domain", "template",
+                         _smoothed(F.col("blocked"), F.col("labelled"), whole_domain).alias("p_domain")))
+
+    # A branch's nodes: the host ("/"), the folders down to it, and itself.
+    segments = F.split("template", "/")
+    folders = F.transform(F.sequence(F.lit(1), F.greatest(F.size(segments) - 1, F.lit(1))),
+                          lambda k: F.concat(F.array_join(F.slice(segments, F.lit(1), k), "/"), F.lit("/")))
+    branches = (templates.groupBy("host", "domain", "template").agg(*sums)
+                .select("*", F.posexplode(F.concat(folders, F.array("template"))).alias("depth", "node")))
+    nodes = branches.groupBy("host", "node").agg(*sums)
+    ways = (branches.drop("labelled", "blocked").join(nodes, ["host", "node"])
+            .groupBy("host", "domain", "template")
+            .agg(F.array_sort(F.collect_list(F.struct("depth", "labelled", "blocked"))).alias("nodes")))
+    judged = ways.join(on_domain, ["domain", "template"]).select(
+        "host", "template", _down_the_tree(F.col("nodes"), F.col("p_domain")).alias("p_block"))
     return templates.select("host", "shape", "template").join(judged, ["host", "template"])
 
 

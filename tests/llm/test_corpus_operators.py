@@ -133,3 +133,21 @@ def test_url_rules_and_learned_templates(spark):
     assert {got[400 + i].verdict for i in range(1, 20, 2)} == {"block"}
     assert {got[400 + i].verdict for i in range(0, 20, 2)} == {"allow"}
     assert url_templates.judge_urls(docs.limit(0)).count() == 0
+
+
+def test_branches_without_labels_follow_their_host(spark):
+    rule = url_templates.Rule
+    rules = [rule("good.test", "/a/", "allow"), rule("good.test", "/b/", "allow"), rule("bad.test", "/", "block"),
+             rule("mixed.test", "/ads/", "block"), rule("mixed.test", "/news/", "allow")]
+    urls = [f"http://{host}/{folder}/{i}" for i in range(30) for host, folder in [
+        ("www.good.test", "a"), ("www.good.test", "b"), ("www.good.test", "new"), ("www.bad.test", "new"),
+        ("few.good.test", "new"), ("www.mixed.test", "news")]]
+    urls += [f"http://www.mixed.test/ads/{i}" for i in range(3)] + ["http://www.mixed.test/other/1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    got = {(r.host, r.template): r for r in url_templates.judge_urls(pages, rules).collect()}
+    # Elsewhere this template is always blocked; the host's other branches never are.
+    assert got["www.good.test", "/new/*"].rule is None and got["www.good.test", "/new/*"].p_block < 0.2
+    # A host without labels follows its domain.
+    assert got["few.good.test", "/new/*"].p_block < 0.2
+    # A branch unlike its siblings keeps its own share.
+    assert got["www.mixed.test", "/ads/*"].p_block > 2 * got["www.mixed.test", "/other/*"].p_block
