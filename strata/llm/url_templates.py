@@ -6,7 +6,7 @@ one, whose verdicts serve as labels:
 
 1. **Generalise.** A path's segments become literals or wildcards: numbers,
    digests and the like do at once, and so does any segment whose parent node
-   has too many different children on that host.
+   has too many different children on that host, from the top level down.
 2. **Merge.** On every host, branches of the tree that a two-proportion test
    can't tell from their siblings share one pool with them; so do branches with
    too few labels for the test, or none.
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,16 +96,30 @@ def template_tree(shapes: DataFrame, max_children: int = MAX_CHILDREN) -> DataFr
     """(host, shape, template) for distinct rows of (host, shape).
 
     A shape is an array of path segments. A segment becomes a wildcard where its
-    parent has more than ``max_children`` different children on the host.
+    parent has more than ``max_children`` different children on the host. That is
+    decided level by level from the top, so all children of a wildcard count as
+    children of one parent.
     """
-    nodes = (shapes.select("host", "shape", F.posexplode("shape").alias("depth", "segment"))
-                   .withColumn("parent", F.slice("shape", F.lit(1), F.col("depth"))).checkpoint())
-    wide = (nodes.select("host", "parent", "segment").distinct().groupBy("host", "parent").count()
-                 .where(F.col("count") > max_children)
-                 .select("host", "parent", F.lit("*").alias("wildcard")))
-    segments = F.array_sort(F.collect_list(F.struct("depth", F.coalesce("wildcard", "segment").alias("segment"))))
-    return (nodes.join(wide, ["host", "parent"], "left").groupBy("host", "shape")
-                 .agg(F.array_join(segments["segment"], "/").alias("template")))
+    done, depth = [], 1  # every path begins with an empty segment
+    left = shapes.select("host", "shape", F.slice("shape", 1, 1).alias("parent")).checkpoint()
+    while True:
+        # Only a parent of more than max_children shapes can have, or have below it, as many children.
+        large = (left.where(F.size("shape") > depth)
+                     .groupBy("host", "parent", F.get("shape", F.lit(depth)).alias("segment")).count()
+                     .groupBy("host", "parent").agg(F.sum("count").alias("shapes"), F.count("*").alias("children"))
+                     .where(F.col("shapes") > max_children)
+                     .select("host", "parent", (F.col("children") > max_children).alias("wide")).checkpoint())
+        rest = F.slice("shape", depth + 1, F.size("shape"))
+        if not large.limit(1).count():
+            done.append(left.select("host", "shape", F.array_join(F.concat("parent", rest), "/").alias("template")))
+            return reduce(DataFrame.unionByName, done)
+        level = left.join(large, ["host", "parent"], "left").checkpoint()
+        goes_on = F.col("wide").isNotNull() & (F.size("shape") > depth)
+        done.append(level.where(~goes_on).select(
+            "host", "shape", F.array_join(F.concat("parent", rest), "/").alias("template")))
+        segment = F.when(F.col("wide"), "*").otherwise(F.get("shape", F.lit(depth)))
+        left = level.where(goes_on).select("host", "shape", F.concat("parent", F.array(segment)).alias("parent"))
+        depth += 1
 
 
 def _smoothed(blocked: Column, labelled: Column, wider: Column) -> Column:

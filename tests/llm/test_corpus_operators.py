@@ -151,3 +151,15 @@ def test_branches_without_labels_follow_their_host(spark):
     assert got["few.good.test", "/new/*"].p_block < 0.2
     # A branch unlike its siblings keeps its own share.
     assert got["www.mixed.test", "/ads/*"].p_block > 2 * got["www.mixed.test", "/other/*"].p_block
+
+
+def test_variable_segments_below_variable_ones(spark):
+    names = [f"{a}{b}" for a in WORDS for b in "xyz"]
+    paths = [f"/user/{n}/{n[::-1]}{k}/edit" for n in names for k in "ab"]
+    paths += [f"/user/{n}" for n in names] + ["", "/about", "/about/team"]
+    shapes = spark.createDataFrame([("h.test", p.split("/")) for p in paths] + [("i.test", ["", "user", "anna", "b"])],
+                                   "host string, shape array<string>")
+    got = {(r.host, "/".join(r.shape)): r.template for r in url_templates.template_tree(shapes).collect()}
+    assert len(got) == len(paths) + 1
+    assert {got["h.test", p] for p in paths} == {"/user/*/*/edit", "/user/*", "", "/about", "/about/team"}
+    assert got["i.test", "/user/anna/b"] == "/user/anna/b"
