@@ -35,6 +35,10 @@ UUID = re.compile(r"[0-9a-f]{8}-(?:[0-9a-f]{4}-){3}[0-9a-f]{12}", re.I)
 # Words or abbreviations joined by case, underscores or hyphens, with short numbers.
 IDENTIFIER = re.compile(r"(?:[A-Z]?[a-z]{3,}|[A-Z]{3,}|[0-9]{1,4}|[-_/=+])+")
 NUMBER = re.compile(r"[0-9+/=_-]+")
+LETTERS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Program abbreviations that ordinary text lacks, so a tokenizer may split them.
+ABBREVIATIONS = frozenset("addr arg attr buf cfg cmp cnt ctx dst env err fmt idx img init ipv len msg num obj param ptr "
+                          "req src std str tmp tok val var".split())
 # Ordinary text has about four characters for each token, random strings under two.
 MAX_CHARS_PER_TOKEN = 2.1
 KINDS = ("assign", "access", "hex", "random")
@@ -59,13 +63,24 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return spans + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
+def is_identifier(word: str, encoding: tiktoken.Encoding) -> bool:
+    """Whether ``word`` has an identifier's form and its letters are words or
+    abbreviations, which cost few tokens. Runs of random letters cost many."""
+    if not IDENTIFIER.fullmatch(word):
+        return False
+    runs = LETTERS.findall(word)
+    tokens = sum(1 if run.lower() in ABBREVIATIONS else len(encoding.encode_ordinary(run)) for run in runs)
+    return sum(map(len, runs)) >= MAX_CHARS_PER_TOKEN * tokens
+
+
 def random_spans(text: str, encoding: tiktoken.Encoding) -> list[tuple[str, int, int]]:
     """Spans of strings that tokenize badly, except digests, UUIDs, numbers and identifiers."""
     found = []
     for match in CANDIDATE.finditer(text):
         word = match[0]
-        known = any(p.fullmatch(word) for p in (DIGEST, UUID, NUMBER, IDENTIFIER))
-        if not known and len(word) < MAX_CHARS_PER_TOKEN * len(encoding.encode_ordinary(word)):
+        known = any(p.fullmatch(word) for p in (DIGEST, UUID, NUMBER))
+        costly = not known and len(word) < MAX_CHARS_PER_TOKEN * len(encoding.encode_ordinary(word))
+        if costly and not is_identifier(word, encoding):
             found.append(("random", *match.span()))
     return found
 
