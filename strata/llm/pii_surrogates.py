@@ -3,7 +3,8 @@
 E-mail addresses, phone numbers, IP addresses, card and account numbers,
 national ids and titled names are replaced by made-up values of the same kind:
 digits stay digits, letters keep script and case, separators stay, and a name
-keeps the gender its title gives. A surrogate depends only on a secret key and
+keeps the gender its title gives. Where a text names someone with a title, each
+word of that name is replaced in the rest of the text too. A surrogate depends only on a secret key and
 the value, so a value gets the same surrogate in every document (coreference).
 
 Two values must not share a surrogate, and no surrogate may be a value that
@@ -28,7 +29,13 @@ FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra",
 MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "г-н")
 
 _END = r"(?!\p{N})"
-_TITLE = rf"(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\.? "
+_TITLE = rf"(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\.? (?:(?:Dr|Prof)\.? )*"
+# A name's word: inner capitals, hyphens and apostrophes belong to it, a possessive 's does not.
+_JOIN = r"(?:-|['’](?!s(?!\p{L})))"
+_WORD = (rf"(?:\p{{Ll}}{{1,3}}{_JOIN})?\p{{Lu}}(?:\.(?= ?\p{{Lu}})|[\p{{L}}\p{{M}}]+(?:{_JOIN}[\p{{L}}\p{{M}}]+)*"
+         rf"|(?:{_JOIN}[\p{{L}}\p{{M}}]+)+)")
+_PARTICLES = ("(?:(?:von|vom|van|der|den|dem|de|del|della|di|da|das|do|dos|du|la|le|las|los|zu|zum|zur|af|av|ten|ter|"
+              "bin|bint|ibn|al|el|und|y|e|фон|де) ){0,3}")
 # Each kind's pattern; all start where no letter or digit comes before.
 KINDS = {
     "ip": rf"(?<!\.)(?:\d{{1,3}}\.){{3}}\d{{1,3}}{_END}",
@@ -40,11 +47,12 @@ KINDS = {
     "national_id": rf"\d{{3}}-\d{{2}}-\d{{4}}{_END}",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "email": r"(?<![._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}",
-    "name": rf"{_TITLE}\p{{Lu}}[\p{{Ll}}'-]+(?: \p{{Lu}}[\p{{Ll}}'-]+)?",
+    "name": rf"{_TITLE}{_PARTICLES}{_WORD}(?: ?(?<=[ .]){_PARTICLES}{_WORD})*",
 }
-ANY = r"(?<![\p{L}\p{N}])(?:" + "|".join(KINDS.values()) + ")"
+_START = r"(?<![\p{L}\p{N}])"
+ANY = f"{_START}(?:{'|'.join(KINDS.values())})"
 # A cheap test that every text with personal data passes: most texts need no more.
-SUSPECT = r"[0-9@]|[MFHSг][\p{Ll}-]{1,7}\.? \p{Lu}"
+SUSPECT = rf"[0-9@]|{_TITLE}\p{{L}}"
 
 LATIN, CYRILLIC = "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшщэюя"
 # Syllables of made-up names and their endings (male, female) by script.
@@ -113,29 +121,58 @@ def surrogate(kind: Column, value: Column, variant: Column, key: str) -> Column:
 
 
 def _kind(match: Column) -> Column:
+    """The kind of a match that is no name."""
     kind = F
     for name, pattern in KINDS.items():
-        test = match.rlike(f"^(?:{pattern})$")
-        if name == "name":
-            female = match.rlike(rf"^(?:{'|'.join(FEMALE_TITLES)})\.? ")
-            kind = kind.when(test & female, "name_f").when(test, "name_m")
-        else:
-            kind = kind.when(test, name)
+        if name != "name":
+            kind = kind.when(match.rlike(f"^(?:{pattern})$"), name)
     return kind.otherwise("card")
 
 
+def _pieces(name: Column) -> Column:
+    """A name without its title, cut before and after each space and hyphen."""
+    return F.split(F.regexp_replace(name, f"^{_TITLE}", ""), r"(?<=[ -])|(?=[ -])")
+
+
+def _is_name(piece: Column) -> Column:
+    """Whether a piece is replaced; particles and separators stay."""
+    return piece.rlike(r"\p{Lu}")
+
+
 def _values(match: Column) -> Column:
     """What a match is replaced by parts: a name's words after its title, else all of it."""
-    titled = match.rlike(f"^{_TITLE}")
-    words = F.split(F.regexp_replace(match, f"^{_TITLE}", ""), " ")
-    kind = _kind(match)
-    return F.transform(F.when(titled, words).otherwise(F.array(match)),
-                       lambda v: F.struct(kind.alias("kind"), v.alias("value")))
+    kind, text = match["kind"], match["text"]
+    parts = F.when(kind.startswith("name"), F.filter(_pieces(text), _is_name)).otherwise(F.array(text))
+    return F.transform(parts, lambda v: F.struct(kind.alias("kind"), v.alias("value")))
 
 
-def _find(text: Column) -> Column:
-    """All matches in a text; NULL where the cheap test already says there are none."""
-    return F.when(text.rlike(SUSPECT), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
+def _with_matches(docs: DataFrame, text_col: str) -> DataFrame:
+    """``docs`` with the text's pattern, ``__pattern``, and its matches (kind, text), ``__found``.
+
+    The pattern also finds the words of the text's titled names where they stand
+    without a title. ``__found`` is NULL where a cheap test already says that
+    there are no matches.
+    """
+    text = F.col(text_col)
+    titled = F.when(text.rlike(f"{_TITLE}\\p{{L}}"),
+                    F.regexp_extract_all(text, F.lit(f"{_START}{KINDS['name']}"), F.lit(0)))
+    female = lambda match: match.rlike(rf"^(?:{'|'.join(FEMALE_TITLES)})\.? ")
+    # An initial alone names nobody.
+    words = lambda names: F.array_distinct(F.flatten(F.transform(
+        names, lambda n: F.filter(_pieces(n), lambda p: _is_name(p) & ~p.endswith(".") & (F.length(p) > 1)))))
+    known = F.array_union("__women", "__men")
+    mentions = F.concat(F.lit(f"{ANY}|{_START}(?:"), F.array_join(known, "|"), F.lit(r")(?![\p{L}\p{M}\p{N}])"))
+    is_title = lambda match: match.rlike(f"^{_TITLE}")
+    kind = lambda m: (F.when(is_title(m), F.when(female(m), "name_f").otherwise("name_m"))
+                       .when(F.array_contains("__women", m), "name_f")
+                       .when(F.array_contains("__men", m), "name_m").otherwise(_kind(m)))
+    return (docs.withColumn("__titled", titled)
+                .withColumn("__women", words(F.filter("__titled", female)))
+                .withColumn("__men", words(F.filter("__titled", lambda m: ~female(m))))
+                .withColumn("__pattern", F.when(F.size(known) > 0, mentions).otherwise(ANY))
+                .withColumn("__found", F.when(text.rlike(SUSPECT), F.regexp_extract_all(text, "__pattern", F.lit(0))))
+                .withColumn("__found", F.transform("__found", lambda m: F.struct(kind(m).alias("kind"), m.alias("text"))))
+                .drop("__titled", "__women", "__men"))
 
 
 def variants_in_conflict(found: DataFrame, key: str) -> DataFrame:
@@ -177,13 +214,14 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text",
     """
     checkpoint_dir(docs.sparkSession)
     text = F.col(text_col)
-    found = (docs.select(F.explode(_find(text)).alias("match")).distinct()
+    matched = _with_matches(docs, text_col)
+    found = (matched.select(F.explode("__found").alias("match")).distinct()
                  .select(F.explode(_values(F.col("match"))).alias("v")).select("v.*"))
     moved = variants_in_conflict(found, key)
     if moved.limit(1).count():
         # Variants of the values of each text, by the text's hash: should two
         # texts share a hash, they share a table of variants, which is harmless.
-        owners = (docs.select(F.xxhash64(text).alias("__text"), F.explode(_find(text)).alias("match"))
+        owners = (matched.select(F.xxhash64(text).alias("__text"), F.explode("__found").alias("match"))
                       .distinct().select("__text", F.explode(_values(F.col("match"))).alias("v"))
                       .select("__text", "v.*"))
         variants = (owners.join(moved, ["kind", "value"])
@@ -192,20 +230,21 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text",
                           .checkpoint())
         if variants.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
             variants = F.broadcast(variants)
-        docs_out = docs.withColumn("__text", F.xxhash64(text)).join(variants, "__text", "left")
+        docs_out = matched.withColumn("__text", F.xxhash64(text)).join(variants, "__text", "left")
         variant = lambda v: F.coalesce(
             F.try_element_at("__variants", F.concat_ws("\n", v["kind"], v["value"])), F.lit(0))
     else:
-        docs_out, variant = docs, lambda v: F.lit(0)
+        docs_out, variant = matched, lambda v: F.lit(0)
 
     def rewritten(match):
-        values = _values(match)
-        parts = F.transform(values, lambda v: surrogate(v["kind"], v["value"], variant(v), key))
-        return F.concat(F.regexp_extract(match, f"^{_TITLE}", 0), F.array_join(parts, " "))
+        kind, value = match["kind"], match["text"]
+        made = lambda v: surrogate(kind, v, variant({"kind": kind, "value": v}), key)
+        name = F.array_join(F.transform(_pieces(value), lambda p: F.when(_is_name(p), made(p)).otherwise(p)), "")
+        return F.when(kind.startswith("name"), F.concat(F.regexp_extract(value, f"^{_TITLE}", 0), name)).otherwise(
+            made(value))
 
     matches = F.col("__found")
-    docs_out = docs_out.withColumn("__found", _find(text))
-    pieces = F.zip_with(F.split(text, ANY, -1), F.transform(matches, rewritten),
+    pieces = F.zip_with(F.split(text, F.col("__pattern"), -1), F.transform(matches, rewritten),
                         lambda gap, made: F.concat(gap, F.coalesce(made, F.lit(""))))
     changed = F.when(F.size(matches) > 0, F.array_join(pieces, "")).otherwise(text)
     columns = [changed.alias(c) if c == text_col else F.col(c) for c in docs.columns]

@@ -163,3 +163,20 @@ def test_variable_segments_below_variable_ones(spark):
     assert len(got) == len(paths) + 1
     assert {got["h.test", p] for p in paths} == {"/user/*/*/edit", "/user/*", "", "/about", "/about/team"}
     assert got["i.test", "/user/anna/b"] == "/user/anna/b"
+
+
+def test_whole_names_and_their_later_mentions(spark):
+    names = ["Mrs O'Brien", "Mr. McDonald", "Frau Anna Müller-Schmidt", "Herr Jan Peter Berg", "Herr Dr. Karl von der Heide",
+             "Mr. J. R. Smith", "Madame d'Arcy"]
+    texts = [f"Then {n} left." for n in names]
+    texts += ["Ms Anna Berg came. Berg said that Anna's dog likes Bergen.", "Berg is a place here."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = [r.text for r in pii_surrogates.replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+    made = "[A-Z][a-z]{8,}"
+    want = [f"Mrs {made}", rf"Mr\. {made}", f"Frau {made} {made}-{made}", f"Herr {made} {made} {made}",
+            rf"Herr Dr\. {made} von der {made}", rf"Mr\. {made} {made} {made}", f"Madame {made}"]
+    for text, name in zip(got, want, strict=False):
+        assert re.fullmatch(f"Then {name} left\\.", text), text
+    again = re.fullmatch(rf"Ms ({made}) ({made}) came\. ({made}) said that ({made})'s dog likes Bergen\.", got[-2])
+    assert again and again[1] == again[4] and again[2] == again[3]
+    assert got[-1] == texts[-1]
