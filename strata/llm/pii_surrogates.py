@@ -38,12 +38,17 @@ _PARTICLES = ("(?:(?:von|vom|van|der|den|dem|de|del|della|di|da|das|do|dos|du|la
               "bin|bint|ibn|al|el|und|y|e|фон|де) ){0,3}")
 # Each kind's pattern; all start where no letter or digit comes before.
 KINDS = {
-    "ip": rf"(?<!\.)(?:\d{{1,3}}\.){{3}}\d{{1,3}}{_END}",
-    "card": rf"\d{{4}}[ -]?\d{{4}}[ -]?\d{{4}}[ -]?\d{{1,7}}{_END}",
+    "ip": rf"(?<!\p{{N}}\.)(?:\d{{1,3}}\.){{3}}\d{{1,3}}{_END}",
+    "card": (rf"\d{{4}}[ -]?\d{{4}}[ -]?\d{{4}}[ -]?\d{{1,7}}{_END}"
+             rf"|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}{_END}"),
     # An address or amount may follow a number; its point must not be the number's end.
     "phone": (rf"\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:[ .-]?\d{{2,4}}){{1,4}}(?!\.?\p{{N}})"
+              # One-digit area codes, if the whole number is long enough.
+              rf"|\+\d{{1,3}}[ .-](?=(?:[ .-]?\d){{8}})\d(?:[ .-]?\d{{2,4}}){{2,5}}(?!\.?\p{{N}})"
+              # National numbers with spaces; a date has fewer digits.
+              rf"|0(?=(?: ?\d){{8}})\d{{1,4}}(?: \d{{2,8}}){{1,4}}(?!\.?\p{{N}})"
               rf"|\(\d{{2,4}}\)[ .-]?\d{{3,4}}[ .-]?\d{{3,4}}{_END}"
-              rf"|\d{{3}}[.-]\d{{3}}[.-]\d{{4}}{_END}"),
+              rf"|\d{{3}}[ .-]\d{{3}}[ .-]\d{{4}}{_END}"),
     "national_id": rf"\d{{3}}-\d{{2}}-\d{{4}}{_END}",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "email": r"(?<![._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}",

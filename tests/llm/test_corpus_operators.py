@@ -180,3 +180,17 @@ def test_whole_names_and_their_later_mentions(spark):
     again = re.fullmatch(rf"Ms ({made}) ({made}) came\. ({made}) said that ({made})'s dog likes Bergen\.", got[-2])
     assert again and again[1] == again[4] and again[2] == again[3]
     assert got[-1] == texts[-1]
+
+
+def test_numbers_in_common_formats(spark):
+    numbers = ["+33 1 23 45 67 89", "+61 2 1234 5678", "030 1234567", "01 23 45 67 89", "555 123 4567",
+               "3782 822463 10005", "3782-822463-10005"]
+    texts = [f"See {n}, please." for n in numbers] + ["The end.97.51.17.173 answered."]
+    kept = ["On 01 02 2024 or 2024-01-02.", "Version 1.2.3 has 10 000 000 users.", "Sum: 5 + 1 2 34."]
+    docs = spark.createDataFrame(list(enumerate(texts + kept)), "doc_id bigint, text string")
+    got = pii_surrogates.replace_personal_data(docs, "key", count_col="n").orderBy("doc_id").collect()
+    assert [r.n for r in got] == [1] * len(texts) + [0] * len(kept)
+    for row, number in zip(got, numbers, strict=False):
+        assert number not in row.text
+        assert re.sub(r"\d", "0", row.text) == re.sub(r"\d", "0", f"See {number}, please.")
+    assert re.fullmatch(r"The end\.(\d+\.){3}\d+ answered\.", got[len(numbers)].text) and "97.51" not in got[len(numbers)].text
