@@ -219,15 +219,16 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text",
     """
     checkpoint_dir(docs.sparkSession)
     text = F.col(text_col)
+    # A plain explode would first filter by __found, and search the text again for each match.
     matched = _with_matches(docs, text_col)
-    found = (matched.select(F.explode("__found").alias("match")).distinct()
+    found = (matched.select(F.explode_outer("__found").alias("match")).where("match IS NOT NULL").distinct()
                  .select(F.explode(_values(F.col("match"))).alias("v")).select("v.*"))
     moved = variants_in_conflict(found, key)
     if moved.limit(1).count():
         # Variants of the values of each text, by the text's hash: should two
         # texts share a hash, they share a table of variants, which is harmless.
-        owners = (matched.select(F.xxhash64(text).alias("__text"), F.explode("__found").alias("match"))
-                      .distinct().select("__text", F.explode(_values(F.col("match"))).alias("v"))
+        owners = (matched.select(F.xxhash64(text).alias("__text"), F.explode_outer("__found").alias("match"))
+                      .where("match IS NOT NULL").distinct().select("__text", F.explode(_values(F.col("match"))).alias("v"))
                       .select("__text", "v.*"))
         variants = (owners.join(moved, ["kind", "value"])
                           .groupBy("__text").agg(F.map_from_entries(F.collect_set(F.struct(
