@@ -10,10 +10,12 @@ one, whose verdicts serve as labels:
 2. **Merge.** On every host, branches of the tree that a two-proportion test
    can't tell from their siblings share one pool with them; so do branches with
    too few labels for the test, or none.
-3. **Judge.** A template is blocked when most of its labelled URLs are, smoothed
-   towards the next wider group: the folders above it on its host, the host, the
-   template on the host's parent domain, that domain, then the template on all
-   hosts and everything labelled.
+3. **Judge.** A template is blocked when its labelled URLs are purely blocked ones.
+   Their share is smoothed towards the next wider group: the folders above it on
+   its host, the host, the template on the host's parent domain, that domain, then
+   the template on all hosts and everything labelled. A template without labels
+   takes its siblings' share, but a pool that holds an allowed template blocks
+   nothing, however large its blocked ones are.
 
 Everything is built from Spark's own functions. URLs are reduced to one row for
 each template and host before any join, so a huge host costs no more.
@@ -54,8 +56,12 @@ RULES = (
 )
 # Different children of a path node from which they count as variable.
 MAX_CHILDREN = 20
+# Folders on the way to a template that can have a share of their own; broken URLs have thousands.
+MAX_FOLDERS = 32
 # Labelled URLs that the wider group's share counts for.
 SMOOTHING = 5.0
+# Share of blocked URLs from which labels count as purely ``block``.
+PURITY = 0.8
 # Branches merge when their shares differ by less than this many standard errors.
 ALIKE = 1.96
 BROADCAST_TEMPLATES = 200_000
@@ -127,7 +133,8 @@ def _smoothed(blocked: Column, labelled: Column, wider: Column) -> Column:
 
 
 def _down_the_tree(nodes: Column, wider: Column) -> Column:
-    """A branch's share of blocked URLs, from the counts of all nodes on its way down.
+    """A branch's ``share`` of blocked URLs, from the counts of all nodes on its way down,
+    and the ``lowest`` share among the templates that this rests on.
 
     The host's share is smoothed towards ``wider``. Below it, a node that a
     two-proportion test can't tell from its siblings shares their pool, which is
@@ -135,7 +142,7 @@ def _down_the_tree(nodes: Column, wider: Column) -> Column:
     share, smoothed towards its parent's.
     """
     start = F.struct(wider.alias("share"), F.lit(None).cast("bigint").alias("labelled"),
-                     F.lit(None).cast("bigint").alias("blocked"))
+                     F.lit(None).cast("bigint").alias("blocked"), wider.alias("lowest"))
 
     def step(above, node):
         n, rest = node["labelled"], above["labelled"] - node["labelled"]
@@ -146,13 +153,14 @@ def _down_the_tree(nodes: Column, wider: Column) -> Column:
         alike = (n == 0) | (rest == 0) | (apart <= ALIKE * error)
         own = _smoothed(node["blocked"], n, above["share"])
         return F.struct(F.when(above["labelled"].isNotNull() & alike, above["share"]).otherwise(own).alias("share"),
-                        n.alias("labelled"), node["blocked"].alias("blocked"))
+                        n.alias("labelled"), node["blocked"].alias("blocked"),
+                        F.coalesce(node["lowest"], above["lowest"]).alias("lowest"))
 
-    return F.aggregate(nodes, start, step)["share"]
+    return F.aggregate(nodes, start, step)
 
 
 def judge_templates(counts: DataFrame) -> DataFrame:
-    """(host, shape, template, p_block) from (host, shape, labelled, blocked)."""
+    """(host, shape, template, p_block, pure) from (host, shape, labelled, blocked)."""
     sums = [F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")]
     templates = (template_tree(counts).join(counts, ["host", "shape"])
                  .withColumn("domain", F.regexp_replace("host", r"^[^.]*\.(?=.*\.)", "")).checkpoint())
@@ -172,16 +180,19 @@ def judge_templates(counts: DataFrame) -> DataFrame:
 
     # A branch's nodes: the host ("/"), the folders down to it, and itself.
     segments = F.split("template", "/")
-    folders = F.transform(F.sequence(F.lit(1), F.greatest(F.size(segments) - 1, F.lit(1))),
+    folders = F.transform(F.sequence(F.lit(1), F.greatest(F.least(F.size(segments) - 1, F.lit(MAX_FOLDERS)), F.lit(1))),
                           lambda k: F.concat(F.array_join(F.slice(segments, F.lit(1), k), "/"), F.lit("/")))
     branches = (templates.groupBy("host", "domain", "template").agg(*sums)
                 .select("*", F.posexplode(F.concat(folders, F.array("template"))).alias("depth", "node")))
-    nodes = branches.groupBy("host", "node").agg(*sums)
+    nodes = branches.groupBy("host", "node").agg(
+        *sums, F.min(F.when(F.col("labelled") > 0, F.col("blocked") / F.col("labelled"))).alias("lowest"))
     ways = (branches.drop("labelled", "blocked").join(nodes, ["host", "node"])
             .groupBy("host", "domain", "template")
-            .agg(F.array_sort(F.collect_list(F.struct("depth", "labelled", "blocked"))).alias("nodes")))
-    judged = ways.join(on_domain, ["domain", "template"]).select(
-        "host", "template", _down_the_tree(F.col("nodes"), F.col("p_domain")).alias("p_block"))
+            .agg(F.array_sort(F.collect_list(F.struct("depth", "labelled", "blocked", "lowest"))).alias("nodes")))
+    judged = (ways.join(on_domain, ["domain", "template"])
+                  .select("host", "template", _down_the_tree(F.col("nodes"), F.col("p_domain")).alias("end"))
+                  .select("host", "template", F.col("end.share").alias("p_block"),
+                          ((F.col("end.share") >= PURITY) & (F.col("end.lowest") > 0.5)).alias("pure")))
     return templates.select("host", "shape", "template").join(judged, ["host", "template"])
 
 
@@ -189,8 +200,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "p
                url_col: str = "url") -> DataFrame:
     """(page_id, host, path, rule, verdict, template, p_block) of every row of ``pages``.
 
-    ``rule`` is NULL where no rule fits; then the template's share of blocked
-    URLs, ``p_block``, decides, and ``block`` needs more than half. NULL URLs and
+    ``rule`` is NULL where no rule fits; then the template decides: ``block`` needs
+    purely blocked labels, of which ``p_block`` is the smoothed share. NULL URLs and
     those without ``://`` have an empty host and path. Repeated rows stay.
     """
     checkpoint_dir(pages.sparkSession)
@@ -203,7 +214,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "p
     judged = judge_templates(counts.checkpoint()).checkpoint()
     if judged.limit(BROADCAST_TEMPLATES + 1).count() <= BROADCAST_TEMPLATES:
         judged = F.broadcast(judged)
-    learned = F.when(F.col("p_block") > 0.5, "block").otherwise("allow")
+    learned = F.when(F.col("pure"), "block").otherwise("allow")
     return urls.join(judged, ["host", "shape"]).select(
         "page_id", "host", "path", F.col("fit.name").alias("rule"),
         F.coalesce("fit.verdict", learned).alias("verdict"), "template", "p_block")
