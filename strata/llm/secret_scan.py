@@ -33,7 +33,8 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})", re.I)
 UUID = re.compile(r"[0-9a-f]{8}-(?:[0-9a-f]{4}-){3}[0-9a-f]{12}", re.I)
 # Words or abbreviations joined by case, underscores or hyphens, with short numbers.
-IDENTIFIER = re.compile(r"(?:[A-Z]?[a-z]{3,}|[A-Z]{3,}|[0-9]{1,4}|[-_/=+])+")
+# Each run can be taken in one way only, so long strings cost no more than their length.
+IDENTIFIER = re.compile(r"(?:[A-Z]?[a-z]{3,}+|[A-Z]{3,}|[0-9]++|[-_/=+])++")
 NUMBER = re.compile(r"[0-9+/=_-]+")
 LETTERS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Program abbreviations that ordinary text lacks, so a tokenizer may split them.
@@ -49,9 +50,10 @@ def vocabulary_path(folder: str | None = None, name: str = "byte_bpe_50k.tiktoke
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def load_encoding(ranks: bytes) -> tiktoken.Encoding:
+def load_encoding(ranks: bytes, pattern: str = SPLIT) -> tiktoken.Encoding:
+    """The tokenizer of a rank file's content; ``pattern`` matches the pieces it cuts texts into."""
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("secrets", pat_str=SPLIT, special_tokens={},
+    return tiktoken.Encoding("ranks", pat_str=pattern, special_tokens={},
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 

@@ -13,9 +13,11 @@ shuffle, and memory doesn't grow with the corpus.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,24 @@ from strata.sources.tables import read_table
 
 SEQUENCE_LENGTH = 2048
 GROUP_TOKENS = 2_000_000
+# The tokenizer's split pattern can't take in white space of a million characters at once.
+LONG_SPACE = regex.compile(r"\p{White_Space}{50000,}+")
+
+
+def text_encoder(ranks: bytes) -> tuple[Callable[[str], list[int]], int]:
+    """A function that gives a text's token ids, and the number of ids there are."""
+    split, whole = load_encoding(ranks), load_encoding(ranks, r"(?s).+")
+
+    def encode(text: str) -> list[int]:
+        ids, at = [], 0
+        for space in LONG_SPACE.finditer(text) if len(text) >= 50_000 else ():
+            # White space is one piece, but for the last character before a word.
+            end = space.end() - (space.end() < len(text))
+            ids += split.encode_ordinary(text[at:space.start()]) + whole.encode_ordinary(text[space.start():end])
+            at = end
+        return ids + split.encode_ordinary(text[at:])
+
+    return encode, split.n_vocab
 
 
 class RoomTree:
@@ -127,17 +147,17 @@ def packed_sequences(docs: DataFrame, ranks_file: str, length: int = SEQUENCE_LE
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def batches(stream):
-        encoding = load_encoding(ranks.value)
-        kind = np.uint16 if max(encoding.n_vocab, length) < 1 << 16 else np.uint32
+        encode, n_ids = text_encoder(ranks.value)
+        kind = np.uint16 if max(n_ids, length) < 1 << 16 else np.uint32
         held, names, size = [], [], 0
 
         def packed():
             counts = np.array([len(h) for h in held], np.int64)
-            return packed_rows(names, np.concatenate(held), counts, length, encoding.n_vocab)
+            return packed_rows(names, np.concatenate(held), counts, length, n_ids)
 
         for batch in stream:
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = np.array(encoding.encode_ordinary(text or ""), kind)
+                ids = np.array(encode(text or ""), kind)
                 if held and size + len(ids) > GROUP_TOKENS:
                     yield packed()
                     held, names, size = [], [], 0
