@@ -36,11 +36,19 @@ NAVIGATION = re.compile(
     r"\b(?:home|menu|log ?in|sign (?:in|up)|next|previous|back to top|read more|share|search|sitemap|"
     r"contact(?: us)?|about us|startseite|anmelden|weiter|accueil|connexion|suivant|inicio|siguiente)\b", re.I)
 BOILERPLATE = re.compile(
-    r"all rights reserved|licensed under|©|\(c\) \d{4}|cookies?\b.*\b(?:accept|use|policy)|privacy policy|"
+    r"all rights reserved|licensed under|©|\(c\) \d{4}|privacy policy|"
     r"terms of (?:use|service)|enable javascript|lorem ipsum|subscribe to our newsletter|"
     r"alle rechte vorbehalten|tous droits réservés|todos los derechos reservados", re.I)
 
 
+COOKIE, CONSENT = re.compile(r"cookies?\b", re.I), re.compile(r"\b(?:accept|use|policy)", re.I)
+
+
+def asks_for_cookies(line: str) -> bool:
+    first = COOKIE.search(line)
+    return bool(first and CONSENT.search(line, first.end()))
+
+
 def line_fault(line: str, words: int) -> str | None:
     """The first rule that a line with ``words`` words breaks, or None."""
     line = line.strip(SPACE)
@@ -48,7 +56,7 @@ def line_fault(line: str, words: int) -> str | None:
         return "symbols"
     if words <= SHORT_LINE and NAVIGATION.search(line):
         return "navigation"
-    if words <= 3 * SHORT_LINE and BOILERPLATE.search(line):
+    if words <= 3 * SHORT_LINE and (BOILERPLATE.search(line) or asks_for_cookies(line)):
         return "boilerplate"
     if words <= SHORT_LINE and not line.endswith(ENDS):
         return "punctuation"

@@ -153,6 +153,8 @@ def label_posteriors(votes: np.ndarray, label: np.ndarray, rounds: int = 8) -> n
     posterior = 1 / (1 + np.exp(-anchor))
     votes = votes.astype(np.float64)
     m = votes.shape[1]
+    if not m:  # no voter tells any rows apart
+        return posterior
     rows = votes.astype(int)
     for _ in range(rounds):
         joint = np.empty((2, 2, 2, m, m))
@@ -284,7 +286,10 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that score below 0.5."""
+    """The rows of ``docs`` that score below 0.5.
+
+    NULL texts score as empty ones, and repeated rows share their text's fate.
+    """
     model = fit(docs, labels.where(~held_out()))
     return docs.where(model.score("text") < 0.5)
 
