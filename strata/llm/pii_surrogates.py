@@ -29,14 +29,18 @@ FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra",
 MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "г-н")
 
 _END = r"(?!\p{N})"
-_TITLE = rf"(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\.? (?:(?:Dr|Prof)\.? )*"
+_TITLE = rf"(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\.? (?:(?:Dr|Prof)\.? )*+"
 # A name's word: inner capitals, hyphens and apostrophes belong to it, a possessive 's does not.
 _JOIN = r"(?:-|['’](?!s(?!\p{L})))"
-_WORD = (rf"(?:\p{{Ll}}{{1,3}}{_JOIN})?\p{{Lu}}(?:\.(?= ?\p{{Lu}})|[\p{{L}}\p{{M}}]+(?:{_JOIN}[\p{{L}}\p{{M}}]+)*"
-         rf"|(?:{_JOIN}[\p{{L}}\p{{M}}]+)+)")
+_WORD = (rf"(?:\p{{Ll}}{{1,3}}{_JOIN})?\p{{Lu}}(?:\.(?= ?\p{{Lu}})|[\p{{L}}\p{{M}}]++(?:{_JOIN}[\p{{L}}\p{{M}}]++)*+"
+         rf"|(?:{_JOIN}[\p{{L}}\p{{M}}]++)++)")
+# More capitalised words in a row are a headline or a list.
+MAX_NAME_WORDS = 10
 _PARTICLES = ("(?:(?:von|vom|van|der|den|dem|de|del|della|di|da|das|do|dos|du|la|le|las|los|zu|zum|zur|af|av|ten|ter|"
               "bin|bint|ibn|al|el|und|y|e|фон|де) ){0,3}")
-# Each kind's pattern; all start where no letter or digit comes before.
+# Each kind's pattern; all start where no letter or digit comes before. Unbounded groups
+# never give back what they took (++, *+): otherwise a match goes one call deeper for each
+# repetition, until the stack is full.
 KINDS = {
     "ip": rf"(?<!\p{{N}}\.)(?:\d{{1,3}}\.){{3}}\d{{1,3}}{_END}",
     "card": (rf"\d{{4}}[ -]?\d{{4}}[ -]?\d{{4}}[ -]?\d{{1,7}}{_END}"
@@ -51,8 +55,9 @@ KINDS = {
               rf"|\d{{3}}[ .-]\d{{3}}[ .-]\d{{4}}{_END}"),
     "national_id": rf"\d{{3}}-\d{{2}}-\d{{4}}{_END}",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
-    "email": r"(?<![._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}",
-    "name": rf"{_TITLE}{_PARTICLES}{_WORD}(?: ?(?<=[ .]){_PARTICLES}{_WORD})*",
+    "email": r"(?<![._%+-])[\p{L}\p{N}._%+-]++@"
+              r"(?:[\p{L}\p{N}-]++\.(?=\p{L}{2}|[\p{L}\p{N}-]++\.[\p{L}\p{N}]))++\p{L}{2,}",
+    "name": rf"{_TITLE}{_PARTICLES}{_WORD}(?: ?(?<=[ .]){_PARTICLES}{_WORD}){{0,{MAX_NAME_WORDS - 1}}}+",
 }
 _START = r"(?<![\p{L}\p{N}])"
 ANY = f"{_START}(?:{'|'.join(KINDS.values())})"
@@ -114,6 +119,11 @@ def _made_up_name(digest: Column, kind: Column, value: Column) -> Column:
 def surrogate(kind: Column, value: Column, variant: Column, key: str) -> Column:
     """The made-up value that stands for ``value``."""
     digest = F.sha2(F.concat_ws("\n", F.lit(key), kind, value, variant.cast("string")), 512)
+    # As a lambda's argument the digest is computed once, not for each character.
+    return F.get(F.transform(F.array(digest), lambda d: _made_from(d, kind, value)), F.lit(0))
+
+
+def _made_from(digest: Column, kind: Column, value: Column) -> Column:
     octets = F.transform(F.split(value, r"\."),
                          lambda _, i: (_byte(digest, i) % 254 + 1).cast("string"))
     # A phone number keeps its country code, an IBAN its country.
