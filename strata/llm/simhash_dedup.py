@@ -40,7 +40,9 @@ SEED = 42
 BLOCKS = (11, 11, 11, 11, 10, 10)
 # Candidate (query, node) pairs examined at once in a tree search.
 SEARCH_PAIRS = 1 << 19
-# Ids to drop are broadcast up to this many.
+# A fingerprint is popular if more than one in so many rows has it.
+POPULAR_SHARE = 10_000
+# Keys of rows to drop are broadcast up to this many.
 BROADCAST_IDS = 1_000_000
 
 
@@ -77,18 +79,18 @@ def simhash(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, simhash): each row's fingerprint as a signed 64-bit number."""
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
+    """(doc_id, text_hash, simhash): each row's fingerprint as a signed 64-bit number."""
+    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"),
                        F.col(text_col).cast("binary").alias("text"))
 
     def batches(stream):
         for batch in stream:
-            prints = np.array([simhash(t, shingle_words) for t in batch.column(1).to_pylist()],
+            prints = np.array([simhash(t, shingle_words) for t in batch.column(2).to_pylist()],
                               np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))],
-                                             ["doc_id", "simhash"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(prints.view(np.int64))],
+                                             ["doc_id", "text_hash", "simhash"])
 
-    return rows.mapInArrow(batches, "doc_id bigint, simhash bigint")
+    return rows.mapInArrow(batches, "doc_id bigint, text_hash bigint, simhash bigint")
 
 
 def build_trees(prints: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -204,22 +206,15 @@ def _shard_links(radius: int):
     return batches
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row of ``docs``.
-
-    component_id is the smallest doc_id reachable over links of at most
-    ``radius`` (up to 3) differing bits. NULL texts count as empty; texts
-    without words have fingerprint zero and link like any other. Rows that
-    repeat a doc_id are kept. A row without a doc_id joins its group but never
-    names it; a group without any id has a NULL component_id.
-    """
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, radius: int) -> DataFrame:
+    """(doc_id, text_hash, simhash, group, component_id) of every row; ``group`` is
+    the group's smallest fingerprint."""
     if not 0 <= radius <= 3:
         raise ValueError("the shards find links of at most three differing bits")
     checkpoint_dir(docs.sparkSession)
     # Each text is hashed once; later steps read these narrow rows.
     prints = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
-    firsts = prints.groupBy("simhash").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    firsts = prints.groupBy("simhash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")).checkpoint()
     masked = F.array(*[F.col("simhash").bitwiseAND(F.lit(m)) for m in SHARD_MASKS])
     shards = (firsts.select("simhash", F.posexplode(masked).alias("table", "shard"))
                     .select("table", "shard", "simhash"))
@@ -227,25 +222,64 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                    .mapInArrow(_shard_links(radius), "member bigint, attr bigint")
                    .distinct().checkpoint())
     groups = (components_by_shared_attribute(links.select("member"), links)
-              .withColumnRenamed("member", "simhash"))
+              .withColumnRenamed("member", "simhash").withColumnRenamed("component", "group"))
     names = (groups.join(firsts, "simhash")
-                   .groupBy("component").agg(F.min("first_id").alias("group_id")))
-    named = (firsts.join(groups.join(names, "component"), "simhash", "left")
-                   .select("simhash", F.coalesce("group_id", "first_id").alias("component_id")))
-    return (prints.join(named, "simhash")
-                  .select("doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"),
-                          "component_id"))
+                   .groupBy("group").agg(F.min("first_id").alias("group_id")))
+    named = (firsts.join(groups.join(names, "group"), "simhash", "left")
+                   .select("simhash", F.coalesce("group", "simhash").alias("group"),
+                           F.coalesce("group_id", "first_id").alias("component_id"), "copies").checkpoint())
+    # Fingerprints that many rows share meet them in a broadcast, so that no task gets all
+    # of a large group of copies. There are fewer than POPULAR_SHARE of them.
+    total = firsts.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
+    is_popular = F.col("copies") * POPULAR_SHARE > total
+    popular = F.broadcast(named.where(is_popular).drop("copies"))
+    return (prints.join(popular, "simhash").unionByName(
+        prints.join(popular, "simhash", "left_anti").join(named.where(~is_popular).drop("copies"), "simhash")))
+
+
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                          shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """(doc_id, fingerprint, component_id) for every row of ``docs``.
+
+    component_id is the smallest doc_id reachable over links of at most
+    ``radius`` (up to 3) differing bits. NULL texts count as empty; texts
+    without words have fingerprint zero and link like any other. Rows that
+    repeat a doc_id are kept. A row without a doc_id joins its group but never
+    names it; a group without any id has a NULL component_id.
+    """
+    return _grouped(docs, id_col, text_col, shingle_words, radius).select(
+        "doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the
-    smallest id. Rows without an id are kept."""
-    groups = near_duplicate_groups(docs, id_col, text_col)
-    dropped = (groups.where(F.col("doc_id") != F.col("component_id"))
-                     .select(F.col("doc_id").alias(id_col)).distinct().checkpoint())
-    if dropped.count() <= BROADCAST_IDS:
-        dropped = F.broadcast(dropped)  # spares the texts a shuffle
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    """``docs`` with one row of each near-duplicate group: the one with the smallest
+    id, a row without an id only where none has one.
+
+    Rows are told apart by id and text, so a different text that shares a dropped
+    row's id stays. Of repeated rows one stays. All texts without words, NULL among
+    them, are one group.
+    """
+    rows = _grouped(docs, id_col, text_col, SHINGLE_WORDS, RADIUS)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    # One row for each group of more than one row, with the row that stays.
+    large = (rows.groupBy("group").agg(F.min(key).alias("kept"), F.count("*").alias("n")).where("n > 1"))
+    same = rows.groupBy("group", "doc_id", "text_hash").agg(F.count("*").alias("rows"))
+    kept = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash").eqNullSafe(F.col("kept"))
+    decided = same.join(large, "group").select("doc_id", "text_hash", "rows", kept.alias("stays")).checkpoint()
+
+    def rows_in(keys: DataFrame, how: str) -> DataFrame:
+        keys = keys.select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"))
+        if keys.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
+            keys = F.broadcast(keys)  # spares the texts a shuffle
+        return docs.join(keys, docs[id_col].cast("bigint").eqNullSafe(keys["__id"])
+                         & (F.xxhash64(docs[text_col]) == keys["__hash"]), how)
+
+    repeated = decided.where("stays AND rows > 1")
+    result = rows_in(decided.where("NOT stays OR rows > 1"), "left_anti").select(*docs.columns)
+    if repeated.limit(1).count():
+        result = result.unionByName(rows_in(repeated, "left_semi").select(*docs.columns)
+                                    .dropDuplicates([id_col, text_col]))
+    return result
 
 
 def documents_near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
