@@ -194,3 +194,14 @@ def test_numbers_in_common_formats(spark):
         assert number not in row.text
         assert re.sub(r"\d", "0", row.text) == re.sub(r"\d", "0", f"See {number}, please.")
     assert re.fullmatch(r"The end\.(\d+\.){3}\d+ answered\.", got[len(numbers)].text) and "97.51" not in got[len(numbers)].text
+
+
+def test_only_pure_labels_block_their_neighbours(spark):
+    rule = url_templates.Rule
+    rules = [rule("test", "/ads/", "block"), rule("test", "/news/", "allow")]
+    urls = [f"http://mixed.test/ads/{i}" for i in range(300)] + [f"http://mixed.test/news/{i}" for i in range(10)]
+    urls += [f"http://pure.test/ads/{i}" for i in range(60)]
+    urls += [f"http://{host}.test/other/{i}" for i in range(5) for host in ("mixed", "pure")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    got = {(r.host, r.template): r.verdict for r in url_templates.judge_urls(pages, rules).collect()}
+    assert got["pure.test", "/other/*"] == "block" and got["mixed.test", "/other/*"] == "allow"

@@ -71,11 +71,16 @@ def test_links_of_three_bits_anywhere_share_a_shard():
 
 
 def test_one_document_of_each_group_stays(spark):
-    text = " ".join(WORDS[:50])
+    text, other = " ".join(WORDS[:50]), " ".join(WORDS[60:120])
+    alone = " ".join(WORDS[200:260])
     docs = spark.createDataFrame(
-        [(3, text, "a"), (1, text, "b"), (2, " ".join(WORDS[60:120]), "c"), (None, text, "d")],
+        [(3, text, "a"), (1, text, "b"), (2, other, "c"), (None, text, "d"),
+         (3, alone, "shares the id of a dropped copy"), (7, "x y z", "repeated"), (7, "x y z", "repeated"),
+         (None, "p q r", "no id"), (None, "p q r", "no id"), (None, None, "empty"), (9, " ", "empty with id")],
         "doc_id bigint, text string, component_id string")
     kept = sd.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert {r.component_id for r in kept.collect()} == {"b", "c", "d"}
+    assert sorted(r.component_id for r in kept.collect()) == [
+        "b", "c", "empty with id", "no id", "repeated", "shares the id of a dropped copy"]
     assert sd.near_duplicate_groups(docs.limit(0)).count() == 0
+    assert sd.drop_near_duplicates(docs.limit(0)).count() == 0
