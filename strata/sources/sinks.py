@@ -17,18 +17,28 @@ writes each batch and version exactly once, and nothing is ever
 overwritten or deleted: a stopped attempt's files stay unread until an
 operator clears them, as do old versions.
 
+Many small batches are merged in tiers: ``FAN_IN`` neighbouring batches become a
+``merged=`` folder, as many of those a larger one, and so on. A merged folder
+counts once its ``_COVERS`` file names the batches it holds; from then on readers
+take it instead of them. So a read opens a few dozen folders after a thousand
+batches, each row is rewritten once a tier, and a stop while merging changes
+nothing. A batch that is written late, between merged ones, is read by itself.
+
 Ids must sort in run order (for example ``2024-07-01`` or a zero-padded
-counter).
+counter) and hold neither ``~`` nor line breaks.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS = "_SUCCESS"
+COVERS = "_COVERS"
+FAN_IN = 10
 
 
 def _fs(spark: SparkSession, path: str):
@@ -96,6 +106,90 @@ def batch_of(folder: str) -> str:
     return folder.rsplit("batch=", 1)[1].split("/", 1)[0]
 
 
+@dataclass(frozen=True)
+class Part:
+    """A folder of an append-only table and the batches whose rows it holds."""
+
+    tier: int
+    folder: str
+    batches: tuple[str, ...]
+
+
+def _covered(spark: SparkSession, attempt: str) -> tuple[str, ...] | None:
+    """The batches that a merged folder holds, or None while it isn't complete."""
+    fs, path = _fs(spark, f"{attempt}/{COVERS}")
+    if not fs.exists(path):
+        return None
+    stream = fs.open(path)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    # The last line marks the end, so a file cut short doesn't count.
+    *batches, end = text.split("\n")
+    return tuple(batches) if end == "end" else None
+
+
+def table_parts(spark: SparkSession, table_dir: str, before: str | None = None) -> list[Part]:
+    """The folders that together hold every committed batch once, in batch order.
+
+    With ``before``, only batches whose id sorts before it. Merged folders stand
+    for their batches, the largest first; only what is read is opened.
+    """
+    parts, covered = [], set()
+    merged = [(int(tier), first, last, folder) for folder in _children(spark, table_dir, "merged=")
+              for tier, first, last in [folder.rsplit("merged=", 1)[1].split("~")]]
+    for tier, first, last, folder in sorted(merged, key=lambda m: (-m[0], m[1])):
+        if first in covered or (before is not None and last >= before):
+            continue
+        for attempt in _children(spark, folder, "attempt="):
+            batches = _covered(spark, attempt)
+            if batches is not None:
+                parts.append(Part(tier, attempt, batches))
+                covered.update(batches)
+                break
+    for folder in _children(spark, table_dir, "batch="):
+        name = batch_of(folder)
+        if name in covered or (before is not None and name >= before):
+            continue
+        attempt = committed_attempt(spark, folder)
+        if attempt is not None:
+            parts.append(Part(0, attempt, (name,)))
+    return sorted(parts, key=lambda p: p.batches[0])
+
+
+def merge_batches(spark: SparkSession, table_dir: str, fan_in: int = FAN_IN,
+                  combine: Callable[[DataFrame], DataFrame] | None = None) -> int:
+    """Merge neighbouring folders of one tier wherever there are ``fan_in`` of them.
+
+    ``combine`` may reduce the merged rows, if readers get the same from the reduced
+    ones, such as the newest row of each key. Returns the number of merges.
+    """
+    merges = 0
+    while True:
+        parts = table_parts(spark, table_dir)
+        run = next((parts[i:i + fan_in] for i in range(len(parts) - fan_in + 1)
+                    if len({p.tier for p in parts[i:i + fan_in]}) == 1), None)
+        if run is None:
+            return merges
+        batches = sorted(b for part in run for b in part.batches)
+        folder = f"{table_dir.rstrip('/')}/merged={run[0].tier + 1}~{batches[0]}~{batches[-1]}"
+        rows = spark.read.parquet(*[p.folder for p in run])
+        attempt = f"{folder}/attempt={uuid.uuid4().hex}"
+        (combine(rows) if combine else rows).write.mode("errorifexists").parquet(attempt)
+        fs, path = _fs(spark, f"{attempt}/{COVERS}")
+        stream = fs.create(path, False)
+        stream.write("\n".join([*batches, "end"]).encode())
+        stream.close()
+        merges += 1
+
+
+def read_batches(spark: SparkSession, table_dir: str, before: str | None = None) -> DataFrame | None:
+    """The rows of an append-only table, or None while it has no batch."""
+    parts = table_parts(spark, table_dir, before)
+    return spark.read.parquet(*[p.folder for p in parts]) if parts else None
+
+
 def read_history(spark: SparkSession, seed_paths: Sequence[str], table_dir: str,
                  before: str | None = None) -> DataFrame:
     """An append-only table: its seed files plus every committed batch.
@@ -104,7 +198,7 @@ def read_history(spark: SparkSession, seed_paths: Sequence[str], table_dir: str,
     are read by one scan, however many batches there are; Parquet matches their
     columns by name.
     """
-    return spark.read.parquet(*seed_paths, *committed_batches(spark, table_dir, before))
+    return spark.read.parquet(*seed_paths, *[p.folder for p in table_parts(spark, table_dir, before)])
 
 
 def replace_table(df: DataFrame, table_dir: str, version: str) -> str:

@@ -6,9 +6,11 @@ record before it in the feed's order, else the key's stored latest version.
 Comparison uses canonical forms (JSON text normalised, scalars as text), so a
 record that only reformats its JSON changes nothing.
 
-Changes are derived from the stored records, not kept as running state. A file
-that lands late thus takes its place in the feed's order, and the result is the
-same for any micro-batch size and any restart.
+Each micro-batch appends to the history of changes. A file that lands late takes
+its place in the feed's order, which can add, alter or withdraw changes made
+before; so a micro-batch derives the changes of every key that it lists anew, from
+the key's stored records, and its rows replace the key's earlier ones. The history
+is thus the same for any micro-batch size and any restart.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from strata.plans import staging
 from strata.plans.snapshots import (current_plan_details_table, current_plans_table,
                                     current_units_table)
 from strata.session import checkpoint_dir
-from strata.sources.sinks import append_batch, committed_batches, read_current, replace_table
+from strata.sources.sinks import append_batch, merge_batches, read_batches, read_current, replace_table
 from strata.sources.tables import read_table
 
 # Files per micro-batch: bounds the work of one batch, never its result.
@@ -74,37 +76,61 @@ def changed_records(arrived: DataFrame, stored: DataFrame, feed: Feed) -> DataFr
     """The arrived records that change their key's version.
 
     Records are taken in the feed's order, whenever they arrived; a key's first
-    one is compared with its row in ``stored`` (at most one for each key). A key
-    with very many records is spread over tasks by fetch time.
+    one is compared with its ``stored_content`` in ``stored`` (at most one row for
+    each key). A key with very many records is spread over tasks by fetch time.
     """
     order = [F.col(c).asc_nulls_last() for c in feed.order]
     versions = version_sequence(arrived, [feed.key], order, ["content"], split_by=feed.order[0])
-    before = stored.select(F.col(feed.key), feed.content().alias("stored_content"))
     previous = F.when(F.col("version_no") > 1, F.col("prev_content")).otherwise(F.col("stored_content"))
-    return (versions.join(before, feed.key, "left")
+    return (versions.join(stored, feed.key, "left")
                     .where(~F.col("content").eqNullSafe(previous)).select(*feed.output))
 
 
+def change_history(spark: SparkSession, work_dir: str) -> DataFrame | None:
+    """The history of changes that a stream has appended, or None before its first
+    micro-batch: of each key, the rows of the last micro-batch that listed it."""
+    rows, listed = read_batches(spark, f"{work_dir}/history"), read_batches(spark, f"{work_dir}/listed")
+    if rows is None or listed is None:
+        return None
+    return rows.join(_last_listed(listed), [listed.columns[0], "micro_batch"], "left_semi").drop("micro_batch")
+
+
+def _last_listed(listed: DataFrame) -> DataFrame:
+    return listed.groupBy(listed.columns[0]).agg(F.max("micro_batch").alias("micro_batch"))
+
+
 def run_to_end(records: DataFrame, stored: DataFrame, feed: Feed, work_dir: str) -> DataFrame:
-    """Take in everything the stream has; return all changes so far.
+    """Take in everything the stream has; return the history of all changes so far.
 
-    Each micro-batch adds its records to the append-only table in
-    ``<work_dir>/arrived``, at most once. Changes are derived from that table, so
-    neither the size of micro-batches, restarts nor late files alter them.
+    Each micro-batch appends to three tables in ``work_dir``, each at most once: its
+    records to ``arrived``, the changes of the keys that it lists to ``history``, and
+    those keys to ``listed``, which makes the changes count. Only records of these
+    keys are read again. Old batches are merged as their number grows.
     """
     spark = records.sparkSession
-    arrived = f"{work_dir}/arrived"
     columns = dict.fromkeys([feed.key, *feed.order, *feed.output])
     records = records.select(*columns, feed.content().alias("content"))
-    query = (records.writeStream
-             .foreachBatch(lambda batch, number: append_batch(batch, arrived, f"stream-{number:012d}") and None)
+    before = _snapshot(stored.select(feed.key, feed.content().alias("stored_content")), work_dir)
+
+    def take_in(batch: DataFrame, number: int) -> None:
+        name = f"{number:012d}"
+        arrived = spark.read.parquet(append_batch(batch, f"{work_dir}/arrived", name))
+        keys = arrived.select(feed.key).distinct()
+        known = read_batches(spark, f"{work_dir}/arrived").join(keys, feed.key, "left_semi")
+        numbered = F.lit(number).cast("bigint").alias("micro_batch")
+        append_batch(changed_records(known, before, feed).select("*", numbered), f"{work_dir}/history", name)
+        append_batch(keys.select(feed.key, numbered), f"{work_dir}/listed", name)
+        merge_batches(spark, f"{work_dir}/arrived")
+        merge_batches(spark, f"{work_dir}/history")
+        merge_batches(spark, f"{work_dir}/listed", combine=_last_listed)
+
+    query = (records.writeStream.foreachBatch(take_in)
              .option("checkpointLocation", f"{work_dir}/checkpoint")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    batches = committed_batches(spark, arrived)
-    rows = spark.read.parquet(*batches) if batches else spark.createDataFrame([], records.schema)
-    return changed_records(rows, stored, feed)
+    history = change_history(spark, work_dir)
+    return history if history is not None else spark.createDataFrame([], records.select(*feed.output).schema)
 
 
 def _snapshot(stored: DataFrame, work_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strata.operators.history import latest_per_key
 from strata.plans.runs import daily_statuses, merge_daily_statuses, status_changes
 from strata.session import checkpoint_dir
-from strata.sources.sinks import append_batch, committed_batches
+from strata.sources.sinks import append_batch, merge_batches, read_batches
 from strata.streaming.changes import read_stream
 
 RESULT_SCHEMA = ("wp_id bigint, batch bigint, "
@@ -26,9 +26,14 @@ RESULT_SCHEMA = ("wp_id bigint, batch bigint, "
 
 def current_changes(spark: SparkSession, work_dir: str) -> DataFrame:
     """All status changes as of the last finished micro-batch."""
-    batches = committed_batches(spark, f"{work_dir}/changes")
-    rows = spark.read.schema(RESULT_SCHEMA).parquet(*batches) if batches else spark.createDataFrame([], RESULT_SCHEMA)
-    return latest_per_key(rows, ["wp_id"], [F.col("batch").desc()]).select("wp_id", F.inline("changes"))
+    rows = read_batches(spark, f"{work_dir}/changes")
+    if rows is None:
+        rows = spark.createDataFrame([], RESULT_SCHEMA)
+    return _newest(rows).select("wp_id", F.inline("changes"))
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, ["wp_id"], [F.col("batch").desc()])
 
 
 def run_status_changes(pages: DataFrame, work_dir: str) -> DataFrame:
@@ -39,12 +44,14 @@ def run_status_changes(pages: DataFrame, work_dir: str) -> DataFrame:
     def take_in(batch: DataFrame, number: int) -> None:
         name = f"{number:012d}"
         listed = spark.read.parquet(append_batch(daily_statuses(batch), statuses, name)).select("wp_id").distinct()
-        known = spark.read.parquet(*committed_batches(spark, statuses)).join(listed, "wp_id", "left_semi")
+        known = read_batches(spark, statuses).join(listed, "wp_id", "left_semi")
         found = status_changes(merge_daily_statuses(known)).groupBy("wp_id").agg(
             F.collect_list(F.struct("change_date", "from_status", "to_status")).alias("changes"))
         # Disciplines without changes are written too: earlier ones may have been withdrawn.
         result = listed.join(found, "wp_id", "left").select("wp_id", F.lit(number).cast("bigint").alias("batch"), "changes")
         append_batch(result, changes, name)
+        merge_batches(spark, statuses)
+        merge_batches(spark, changes, combine=_newest)
 
     query = (pages.writeStream.foreachBatch(take_in)
              .option("checkpointLocation", f"{work_dir}/checkpoint")

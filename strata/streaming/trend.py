@@ -4,7 +4,8 @@ Each micro-batch turns its plan versions into discipline rows (matched to
 the fixed unit listings) and appends the newest one of each discipline it
 lists. The newest of all batches' rows gives the trend; that choice is
 associative, so arrival order does not matter. A batch writes nothing for
-disciplines that it does not list.
+disciplines that it does not list, and old batches are merged into the newest row
+of each discipline, so the state that is read doesn't grow with the batches.
 
 Batches and results are named by the batch id; a replayed batch finds them
 committed and writes nothing twice, so a restart from the checkpoint loses and
@@ -23,7 +24,7 @@ from strata.operators.history import latest_per_key, newest_first
 from strata.plans import detail
 from strata.plans.reports import annotation_share_trend
 from strata.session import checkpoint_dir
-from strata.sources.sinks import (append_batch, committed_attempt, committed_batches, current_version,
+from strata.sources.sinks import (append_batch, committed_attempt, current_version, merge_batches, read_batches,
                                   read_current, replace_table)
 from strata.sources.tables import read_table
 from strata.streaming.changes import read_stream
@@ -75,7 +76,8 @@ def run_annotation_trend(spark: SparkSession, plan_stream: DataFrame, units: Dat
         if committed_attempt(spark, f"{result_dir}/version={version}") is not None:
             return
         append_batch(merge_kept(discipline_rows(batch, listing)), state_dir, version)
-        kept = merge_kept(spark.read.parquet(*committed_batches(spark, state_dir)))
+        merge_batches(spark, state_dir, combine=merge_kept)
+        kept = merge_kept(read_batches(spark, state_dir))
         replace_table(annotation_share_trend(kept, "day"), result_dir, version)
 
     query = (plan_stream.writeStream.foreachBatch(merge)

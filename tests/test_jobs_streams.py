@@ -129,8 +129,8 @@ def test_change_stream_follows_feed_order_whatever_lands_when(spark, data_root,
         return changes.run_to_end(changes.detail_records(stream, plan_ids), stored, changes.DETAILS, work)
 
     half = len(rows) // 2
-    for i in range(0, half, half // 3):
-        land(rows[i:min(i + half // 3, half)], f"a{i:06d}")
+    for i in range(0, half, half // 11):  # enough files for a merge
+        land(rows[i:min(i + half // 11, half)], f"a{i:06d}")
     run()
     land(rows[half:], "b")
     run()
@@ -140,6 +140,9 @@ def test_change_stream_follows_feed_order_whatever_lands_when(spark, data_root,
     actual = [(r.id, r.ap_isu_id, r.on_check, r.laboriousness,
                brute.canon(r.academic_plan_in_field_of_study), r.update_ts) for r in out.collect()]
     assert_same_rows(actual, expected, "restarted stream")
+    held = changes.change_history(spark, work)
+    assert held.columns == changes.DETAIL_OUTPUT
+    assert_same_rows([tuple(r) for r in held.collect()], [tuple(r) for r in out.collect()], "history of changes")
 
 
 def test_marts_from_detail_tables_equal_marts_from_staging(spark, base, tmp_path):
