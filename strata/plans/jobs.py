@@ -23,7 +23,7 @@ from strata.functions.columns import is_filled
 from strata.operators.metrics import conditional_share
 from strata.plans import detail, reports, runs, staging
 from strata.session import checkpoint_dir
-from strata.sources.sinks import (append_batch, current_version, read_current,
+from strata.sources.sinks import (append_batch, current_version, merge_batches, read_batches, read_current,
                                   read_history, replace_table, version_of)
 from strata.sources.tables import read_table, table_path
 
@@ -57,14 +57,35 @@ def run_staging(spark: SparkSession, source_dir: str, warehouse_dir: str, run_id
         staging.plan_changes(read_table(spark, source_dir, "plan_pages"), history("plan_history")),
         f"{wh}/plan_history", run_id)
     plans = history("plan_history")
+    new_plans = spark.read.parquet(written["plan_history"])
     written["detail_history"] = append_batch(
         staging.plan_detail_changes(read_table(spark, source_dir, "detail_docs"), plans,
                                     history("detail_history")),
         f"{wh}/detail_history", run_id)
+    newest = newest_discipline_versions(plans, new_plans, f"{wh}/newest_disciplines", run_id)
     written["discipline_history"] = append_batch(
-        staging.discipline_changes(plans, history("discipline_history")),
+        staging.changes_of_disciplines(newest, history("discipline_history")),
         f"{wh}/discipline_history", run_id)
-    return _counts(spark, written, "appended_rows")
+    report = _counts(spark, written, "appended_rows")
+    for name in written:
+        merge_batches(spark, f"{wh}/{name}")
+    return report
+
+
+def newest_discipline_versions(plans: DataFrame, new_plans: DataFrame, table_dir: str, run_id: str) -> DataFrame:
+    """The newest derived version of every discipline that this run's plan versions list.
+
+    ``table_dir`` keeps the newest versions of all disciplines from run to run, so
+    only ``new_plans``, the versions appended in this run, are parsed. The first run
+    derives them from ``plans``, all stored versions, and returns every discipline.
+    """
+    spark = plans.sparkSession
+    stored = read_batches(spark, table_dir, before=run_id)
+    newest = (staging.discipline_candidates(plans) if stored is None
+              else staging.newest_disciplines_tonight(new_plans, stored))
+    written = spark.read.parquet(append_batch(newest, table_dir, run_id))
+    merge_batches(spark, table_dir, combine=staging.newest_disciplines)
+    return written
 
 
 # ---------------------------------------------------------------- detail layer

@@ -170,7 +170,7 @@ def discipline_rows(plans: DataFrame) -> DataFrame:
 
 def discipline_candidates(plans: DataFrame) -> DataFrame:
     """Discipline versions derived from plan versions, newest per id."""
-    return latest_per_key(discipline_rows(plans), ["id"], newest_first("update_ts", *DISCIPLINE_PAYLOAD))
+    return newest_disciplines(discipline_rows(plans))
 
 
 def discipline_changes(plans: DataFrame, disciplines: DataFrame) -> DataFrame:
@@ -179,14 +179,36 @@ def discipline_changes(plans: DataFrame, disciplines: DataFrame) -> DataFrame:
     A version that the history already holds, with the same time and content, is
     left out even when a newer one is stored, so a second run appends nothing.
     """
+    return changes_of_disciplines(discipline_candidates(plans), disciplines)
+
+
+def changes_of_disciplines(newest: DataFrame, disciplines: DataFrame) -> DataFrame:
+    """``discipline_changes``, given each discipline's ``newest`` derived version."""
     history = disciplines.select(*DISCIPLINE_COLUMNS)
-    changed = detect_changes(discipline_candidates(plans), current_disciplines_table(history),
-                             ["id"], DISCIPLINE_PAYLOAD)
-    held = history.select(*[F.col(c).alias(f"held_{c}") for c in DISCIPLINE_COLUMNS]).distinct()
+    changed = detect_changes(newest, current_disciplines_table(history), ["id"], DISCIPLINE_PAYLOAD)
+    # Only rows of the few changed disciplines are compared in full.
+    held = history.join(changed.select("id").distinct(), "id", "left_semi").select(
+        *[F.col(c).alias(f"held_{c}") for c in DISCIPLINE_COLUMNS])
     same = [F.col(c).eqNullSafe(F.col(f"held_{c}")) for c in DISCIPLINE_COLUMNS]
     return changed.join(held, same, "left_anti")
 
 
+def newest_disciplines(rows: DataFrame) -> DataFrame:
+    """The newest version of each discipline, as ``discipline_candidates`` picks it."""
+    return latest_per_key(rows, ["id"], newest_first("update_ts", *DISCIPLINE_PAYLOAD))
+
+
+def newest_disciplines_tonight(new_plans: DataFrame, stored: DataFrame) -> DataFrame:
+    """The newest versions of the disciplines that ``new_plans`` lists.
+
+    ``stored`` holds newest versions from earlier plan versions, which needn't be
+    read again: the newest of both is the newest of all.
+    """
+    listed = newest_disciplines(discipline_rows(new_plans))
+    return newest_disciplines(listed.unionByName(stored.select(*DISCIPLINE_COLUMNS).join(
+        listed.select("id"), "id", "left_semi")))
+
+
 def discipline_versions_backfilled(plans: DataFrame) -> DataFrame:
     """Every discipline's changes over all stored plan versions.
 
