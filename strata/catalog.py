@@ -11,12 +11,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import audits, detail, graphs, jobs, reports, snapshots, staging
+from strata.plans import audits, detail, graphs, jobs, reports, slices, snapshots, staging
 from strata.streaming import changes, statuses, trend
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [staging, detail, snapshots, reports, audits, graphs, jobs, changes, statuses, trend]
+_MODULES = [staging, detail, snapshots, reports, slices, audits, graphs, jobs, changes, statuses, trend]
 
 QUERY_NAMES = [
     # staging loads and landed feeds
@@ -44,6 +44,7 @@ QUERY_NAMES = [
     "approved_share_by_editor", "credit_load_by_unit", "compliance_by_programme_year",
     "approved_share_trend_by_unit", "annotation_share_trend_by_unit", "annotation_share_by_editor",
     "verified_share_by_qualification", "discipline_shares_by_programme_year",
+    "discipline_shares_by_qualification", "discipline_share_cube", "verified_share_by_unit",
     "plan_verification_lead_time", "description_completeness_by_status", "mart_refresh",
     # mark-up and quality audits
     "unmarked_discipline_count", "unmarked_discipline_count_all_pairs", "disciplines_to_remark",

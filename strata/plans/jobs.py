@@ -281,38 +281,39 @@ def rebuild_table(df: DataFrame, table_dir: str, run_id: str) -> DataFrame:
 
 # ---------------------------------------------------------------- runners
 
-def _fresh_warehouse(spark: SparkSession) -> str:
+def fresh_warehouse(spark: SparkSession) -> str:
+    """A new folder for the tables of one run."""
     return f"{checkpoint_dir(spark)}/strata-warehouse-{uuid.uuid4().hex}"
 
 
 def staging_nightly_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """The nightly staging run over the landed feeds in ``base_dir``."""
-    return run_staging(spark, base_dir, _fresh_warehouse(spark), "run-000001")
+    return run_staging(spark, base_dir, fresh_warehouse(spark), "run-000001")
 
 
 def detail_nightly_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
     """The nightly detail-layer rebuild from the staged tables in ``base_dir``."""
-    return run_detail_rebuild(spark, base_dir, _fresh_warehouse(spark), "run-000001")
+    return run_detail_rebuild(spark, base_dir, fresh_warehouse(spark), "run-000001")
 
 
 def mart_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """The dashboard mart refresh from the staged tables in ``base_dir``."""
-    return run_mart_refresh(spark, base_dir, _fresh_warehouse(spark), "run-000001")
+    return run_mart_refresh(spark, base_dir, fresh_warehouse(spark), "run-000001")
 
 
 def warehouse_nightly_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """The nightly chain over the landed feeds, and the dashboard metrics before and after."""
-    return run_warehouse(spark, base_dir, _fresh_warehouse(spark), "run-000001")
+    return run_warehouse(spark, base_dir, fresh_warehouse(spark), "run-000001")
 
 
 def backfill_discipline_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every discipline's change history rebuilt from all stored plan versions."""
     plans = read_table(spark, base_dir, "plan_history", ["id", "wp_in_academic_plan", "update_ts"])
     return rebuild_table(staging.discipline_versions_backfilled(plans),
-                         f"{_fresh_warehouse(spark)}/discipline_changes", "run-000001")
+                         f"{fresh_warehouse(spark)}/discipline_changes", "run-000001")
 
 
 def replay_plan_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Plan versions rebuilt from the archived feed runs, with removals and returns."""
     return rebuild_table(runs.plan_versions_of_runs(read_table(spark, base_dir, "plan_page_runs")),
-                         f"{_fresh_warehouse(spark)}/plan_versions", "run-000001")
+                         f"{fresh_warehouse(spark)}/plan_versions", "run-000001")

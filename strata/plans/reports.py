@@ -61,7 +61,12 @@ def kept_from_history(plans: DataFrame, units: DataFrame, with_status: bool = Fa
     is always among them, and no other row is shuffled or joined. Codes sort as
     their status ids do, so the status dimension isn't needed.
     """
-    versions = detail.plan_side(plans).withColumnRenamed("status", "cop_state")
+    return kept_from_versions(detail.plan_side(plans), units, with_status)
+
+
+def kept_from_versions(versions: DataFrame, units: DataFrame, with_status: bool = False) -> DataFrame:
+    """``kept_from_history``, given the discipline versions that the plans list."""
+    versions = versions.withColumnRenamed("status", "cop_state")
     if with_status:
         versions = versions.where(F.col("cop_state").isNotNull())
     newest = Window.partitionBy("wp_id").orderBy(
@@ -231,35 +236,6 @@ def approved_share_by_editor(spark: SparkSession, base_dir: str) -> DataFrame:
                             F.col("cop_state") == F.lit(APPROVED), "approved")
 
 
-def discipline_shares_by_programme_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approved and annotation shares of disciplines per programme and year.
-
-    A current plan belongs to each programme and year of its current details, and
-    its disciplines are those its latest version lists; each counts once per
-    programme and year. ``with_status`` counts those that ever had a status.
-    """
-    details = current_plan_details_table(read_table(spark, base_dir, "detail_history"))
-    places = (details.select("id", F.explode(parse_array("academic_plan_in_field_of_study", DETAIL_FIELD)).alias("f"))
-              .select("id", F.get_json_object("f.field_of_study", "$.number").alias("programme"),
-                      as_int("f.year").alias("year")).distinct())
-    plans = current_plans_table(read_table(
-        spark, base_dir, "plan_history", ["id", "academic_plan_in_field_of_study", "wp_in_academic_plan", "update_ts"]))
-    taught = (plans.select("id", F.explode(parse_array("wp_in_academic_plan", PLAN_DISCIPLINE)).alias("e"))
-              .select("id", as_bigint("e.id").alias("wp_id")).where(F.col("wp_id").isNotNull()).distinct())
-    filled = annotation_kept_rows(spark, base_dir).select(
-        "wp_id", F.coalesce(is_filled("wp_description"), F.lit(False)).alias("is_filled"))
-    status = approved_kept_rows(spark, base_dir).select("wp_id", "cop_state")
-    rows = (places.join(taught, "id").select("programme", "year", "wp_id").distinct()
-            .join(filled, "wp_id", "left").join(status, "wp_id", "left"))
-    counted = rows.groupBy("programme", "year").agg(
-        F.count("*").alias("disciplines"), F.count_if("is_filled").alias("filled"),
-        F.count("cop_state").alias("with_status"),
-        F.count_if(F.col("cop_state") == F.lit(APPROVED)).alias("approved"))
-    return counted.select("programme", "year", "disciplines", "filled",
-                          ratio("filled", "disciplines").alias("annotation_share"), "with_status", "approved",
-                          ratio("approved", "with_status").alias("approved_share"))
-
-
 # ---------------------------------------------------------------- point in time
 
 def approved_share_as_of(history: DataFrame) -> DataFrame:
