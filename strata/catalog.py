@@ -11,17 +11,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import audits, detail, graphs, jobs, reports, slices, snapshots, staging
+from strata.plans import audits, detail, graphs, incremental, jobs, landed, reports, slices, snapshots, staging
 from strata.streaming import changes, statuses, trend
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [staging, detail, snapshots, reports, slices, audits, graphs, jobs, changes, statuses, trend]
+_MODULES = [staging, detail, snapshots, reports, slices, audits, graphs, jobs, landed, incremental, changes, statuses, trend]
 
 QUERY_NAMES = [
     # staging loads and landed feeds
     "load_plans", "load_units", "load_plan_details", "load_disciplines", "staging_nightly_run",
-    "warehouse_nightly_run",
+    "warehouse_nightly_run", "landed_record_fates", "discipline_table_changes",
     "plan_feed_records", "unit_feed_units", "keyed_plan_details",
     # detail builds
     "build_states", "build_editors", "build_plans", "build_disciplines",

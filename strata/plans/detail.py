@@ -122,16 +122,21 @@ def discipline_versions(plans: DataFrame, units: DataFrame,
     distinct versions, which are written once for that, so the plan history is
     scanned and parsed once. ``status`` (the raw code) is kept: it is NULL
     exactly when ``wp_status`` is.
-
-    There are few statuses, and a shuffle by them would use few tasks, so they
-    are broadcast once counted; only a list beyond ``BROADCAST_STATES`` is not.
     """
     left = plan_side(plans).distinct()
     if states is None:
         checkpoint_dir(plans.sparkSession)
         left = left.checkpoint()
         states = number_states(left.select(F.col("status").alias("cop_state")).distinct()).checkpoint()
-    right = unit_side(units)
+    return with_units_and_states(left, unit_side(units), states)
+
+
+def with_units_and_states(left: DataFrame, right: DataFrame, states: DataFrame) -> DataFrame:
+    """Discipline versions ``left`` matched to unit listings ``right`` and status ids.
+
+    There are few statuses, and a shuffle by them would use few tasks, so they
+    are broadcast once counted; only a list beyond ``BROADCAST_STATES`` is not.
+    """
     status_ids = states.select(F.col("id").alias("wp_status"), F.col("cop_state"))
     if states.limit(BROADCAST_STATES + 1).count() <= BROADCAST_STATES:
         status_ids = F.broadcast(status_ids)
