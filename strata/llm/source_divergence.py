@@ -29,6 +29,8 @@ SCALE = 1_000_000_000
 SLICE_BYTES = 8 << 20
 # Words of more bytes are compared whole.
 LONG_WORD = 64
+# Languages and their sources are broadcast up to this many sources in all.
+BROADCAST_SOURCES = 100_000
 # Numbers compared at once when sources are compared.
 MATRIX_SIZE = 1 << 20
 
@@ -208,43 +210,45 @@ def divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms: i
     its pairs, even without words. NULL text, lang and source count as empty strings.
     """
     checkpoint_dir(docs.sparkSession)
-    counts = term_counts(docs).checkpoint()
-    terms = (counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"),
-                                                F.sum("occurrences").alias("lang_count"))
-                   .where(F.col("documents") >= min_documents).drop("documents"))
-    kept = counts.drop("documents").join(terms, ["lang", "term"]).checkpoint()
-
-    # One row for each language, with its sources in order: as many numbers as its part
-    # ``pair`` has rows for one source.
-    source_totals = kept.groupBy("lang", "source").agg(F.sum("occurrences").alias("total"))
-    lang_terms = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_count").alias("lang_total"))
+    # One row for each word that counts, with its uses by source: no more than the
+    # language has sources, of which every pair is returned.
+    words = (term_counts(docs).groupBy("lang", "term")
+             .agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("lang_count"),
+                  F.collect_list(F.struct("source", "occurrences")).alias("uses"))
+             .where(F.col("documents") >= min_documents).drop("documents").checkpoint())
+    totals = (words.select("lang", F.explode("uses").alias("use")).groupBy("lang", "use.source")
+                   .agg(F.sum("use.occurrences").alias("total")))
     sources = (docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
-                   .join(source_totals, ["lang", "source"], "left").join(lang_terms, "lang", "left")
-                   .fillna(0, ["total", "terms", "lang_total"])
-                   .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1)
-                   .checkpoint())
-    langs = sources.where(F.col("terms") > 0).groupBy("lang").agg(F.transform(
-        F.sort_array(F.collect_list(F.struct("place", "total", "terms"))),
-        lambda s: _smoothed(F.lit(0), s["total"], s["terms"])).alias("absent"))
-
-    shares = kept.join(sources, ["lang", "source"]).select(
-        "lang", "source", "place", "term", _smoothed(F.col("occurrences"), F.col("total"), F.col("terms")).alias("p"),
-        _smoothed(F.col("lang_count"), F.col("lang_total"), F.col("terms")).alias("q"))
-    words = shares.groupBy("lang", "term").agg(F.collect_list(F.struct("place", "p")).alias("present"))
-    sums = _pair_sums(words.join(langs, "lang")).checkpoint()
+                   .join(totals, ["lang", "source"], "left").fillna(0, ["total"]))
+    # One row for each language, its sources in order.
+    langs = (sources.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", "total"))).alias("sources"))
+                    .join(words.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_count").alias("lang_total")),
+                          "lang", "left").checkpoint())
+    few = sources.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
+    terms = F.col("terms")
+    used = langs.where(terms > 0).select(
+        "lang", "terms", "lang_total", "sources", F.col("sources.source").alias("names"),
+        F.transform("sources", lambda s: _smoothed(F.lit(0), s["total"], terms)).alias("absent"))
+
+    def share(use):
+        place = F.array_position("names", use["source"]).cast("int") - 1
+        return F.struct(place.alias("place"), use["source"].alias("source"), _smoothed(
+            use["occurrences"], F.get("sources", place)["total"], terms).alias("p"))
+
+    shares = words.join(F.broadcast(used) if few else used, "lang").select(
+        "lang", "term", "absent", F.transform("uses", share).alias("present"),
+        _smoothed(F.col("lang_count"), F.col("lang_total"), terms).alias("q"))
+
+    sums = _pair_sums(shares.withColumn("present", F.transform("present", lambda u: F.struct(u["place"], u["p"])))).checkpoint()
     both = sums.unionByName(sums.select("lang", F.col("b").alias("a"), F.col("a").alias("b"), "value"))
-    named = sources.select("lang", "source", "place")
-    others = named.groupBy("lang").agg(F.collect_list(F.struct("place", "source")).alias("others"))
-    pairs = (named.join(others, "lang").withColumn("other", F.explode("others"))
-                  .where(F.col("other.place") != F.col("place"))
-                  .select("lang", "source", F.col("place").alias("a"), F.col("other.place").alias("b"),
-                          F.col("other.source").alias("item"))
-                  .join(both, ["lang", "a", "b"], "left")
+    named = langs.select("lang", "sources", F.posexplode("sources.source").alias("a", "source"))
+    pairs = (named.select("lang", "source", "a", F.posexplode("sources.source").alias("b", "item"))
+                  .where(F.col("a") != F.col("b")).join(both, ["lang", "a", "b"], "left")
                   .select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value")))
-    p, q = F.col("p"), F.col("q")
-    distinctive = shares.where(p > q).select(
-        "lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
-        F.call_function("div", (p - q) * (p - q), p + q).alias("value"))
+    p, q = F.col("use.p"), F.col("q")
+    distinctive = (shares.select("lang", "term", "q", F.explode("present").alias("use")).where(p > q)
+                         .select("lang", "use.source", F.lit("term").alias("part"), F.col("term").alias("item"),
+                                 F.call_function("div", (p - q) * (p - q), p + q).alias("value")))
     by_value = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     top = distinctive.withColumn("rank", F.row_number().over(by_value)).where(F.col("rank") <= top_terms)
     return pairs.withColumn("rank", F.row_number().over(by_value)).unionByName(top)
