@@ -111,14 +111,19 @@ def rebuild_detail(spark: SparkSession, plans: DataFrame, units: DataFrame, deta
         registry = spark.read.parquet(current_editors)
     else:
         registry = seed_registry
+    # The plans' disciplines are parsed once, for the states and the discipline table.
+    checkpoint_dir(spark)
+    versions = detail.plan_side(plans).distinct().checkpoint()
+    codes = versions.select(F.col("status").alias("cop_state")).distinct()
     written = {
         "editors": replace_table(detail.editors_table(units, registry), target["editors"], run_id),
-        "states": replace_table(detail.states_table(plans), target["states"], run_id),
+        "states": replace_table(detail.number_states(codes), target["states"], run_id),
     }
     states = spark.read.parquet(written["states"])
     written["plans"] = replace_table(detail.plans_table(details), target["plans"], run_id)
     written["disciplines"] = replace_table(
-        detail.disciplines_table(plans, units, states), target["disciplines"], run_id)
+        detail.with_units_and_states(versions, detail.unit_side(units), states).select(*detail.DISCIPLINE_COLUMNS),
+        target["disciplines"], run_id)
     written["discipline_editors"] = replace_table(
         detail.discipline_editors_table(units), target["discipline_editors"], run_id)
     written["discipline_plans"] = replace_table(
