@@ -206,6 +206,20 @@ def _shard_links(radius: int):
     return batches
 
 
+def _join_spread(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined to ``table``, which has one row for each key and, as ``copies``,
+    how many rows share it.
+
+    Popular keys meet their rows in a broadcast, so no task gets all rows of a large
+    group. There are fewer than POPULAR_SHARE of them, whatever the input.
+    """
+    total = table.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
+    is_popular = F.col("copies") * POPULAR_SHARE > total
+    popular = F.broadcast(table.where(is_popular).drop("copies"))
+    return rows.join(popular, key).unionByName(
+        rows.join(popular, key, "left_anti").join(table.where(~is_popular).drop("copies"), key))
+
+
 def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, radius: int) -> DataFrame:
     """(doc_id, text_hash, simhash, group, component_id) of every row; ``group`` is
     the group's smallest fingerprint."""
@@ -228,13 +242,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, ra
     named = (firsts.join(groups.join(names, "group"), "simhash", "left")
                    .select("simhash", F.coalesce("group", "simhash").alias("group"),
                            F.coalesce("group_id", "first_id").alias("component_id"), "copies").checkpoint())
-    # Fingerprints that many rows share meet them in a broadcast, so that no task gets all
-    # of a large group of copies. There are fewer than POPULAR_SHARE of them.
-    total = firsts.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
-    is_popular = F.col("copies") * POPULAR_SHARE > total
-    popular = F.broadcast(named.where(is_popular).drop("copies"))
-    return (prints.join(popular, "simhash").unionByName(
-        prints.join(popular, "simhash", "left_anti").join(named.where(~is_popular).drop("copies"), "simhash")))
+    return _join_spread(prints, named, "simhash")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -259,13 +267,13 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     row's id stays. Of repeated rows one stays. All texts without words, NULL among
     them, are one group.
     """
-    rows = _grouped(docs, id_col, text_col, SHINGLE_WORDS, RADIUS)
+    rows = _grouped(docs, id_col, text_col, SHINGLE_WORDS, RADIUS).checkpoint()
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     # One row for each group of more than one row, with the row that stays.
-    large = (rows.groupBy("group").agg(F.min(key).alias("kept"), F.count("*").alias("n")).where("n > 1"))
+    large = rows.groupBy("group").agg(F.min(key).alias("kept"), F.count("*").alias("copies")).where("copies > 1").checkpoint()
     same = rows.groupBy("group", "doc_id", "text_hash").agg(F.count("*").alias("rows"))
     kept = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash").eqNullSafe(F.col("kept"))
-    decided = same.join(large, "group").select("doc_id", "text_hash", "rows", kept.alias("stays")).checkpoint()
+    decided = _join_spread(same, large, "group").select("doc_id", "text_hash", "rows", kept.alias("stays")).checkpoint()
 
     def rows_in(keys: DataFrame, how: str) -> DataFrame:
         keys = keys.select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"))
