@@ -21,7 +21,8 @@ _MODULES = [staging, detail, snapshots, reports, slices, audits, graphs, jobs, l
 QUERY_NAMES = [
     # staging loads and landed feeds
     "load_plans", "load_units", "load_plan_details", "load_disciplines", "staging_nightly_run",
-    "warehouse_nightly_run", "landed_record_fates", "discipline_table_changes",
+    "warehouse_nightly_run", "landed_record_fates", "distinct_disciplines_per_unit",
+    "discipline_table_changes",
     "plan_feed_records", "unit_feed_units", "keyed_plan_details",
     # detail builds
     "build_states", "build_editors", "build_plans", "build_disciplines",

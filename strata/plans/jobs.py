@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import is_filled
+from strata.functions.json import as_bigint
+from strata.operators.distinct import distinct_bitmaps, distinct_counts, merge_bitmaps
 from strata.operators.metrics import conditional_share
 from strata.plans import detail, reports, runs, staging
 from strata.session import checkpoint_dir
@@ -277,6 +279,27 @@ def run_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, run_
     return old.join(new, "metric")
 
 
+# ---------------------------------------------------------------- distinct counts
+
+def run_distinct_disciplines(spark: SparkSession, source_dir: str, warehouse_dir: str, run_id: str) -> DataFrame:
+    """(unit_id, disciplines): how many different disciplines each unit has ever listed.
+
+    The ids are kept as bitmaps from run to run; a run reads only the unit versions
+    that it appends, the first one the whole history too.
+    """
+    wh = warehouse_dir.rstrip("/")
+    table = f"{wh}/unit_discipline_ids"
+    units = read_history(spark, [table_path(source_dir, "unit_history")], f"{wh}/unit_history", before=run_id)
+    new = spark.read.parquet(append_batch(
+        staging.unit_changes(read_table(spark, source_dir, "unit_files"), units), f"{wh}/unit_history", run_id))
+    if read_batches(spark, table, before=run_id) is None:
+        new = new.unionByName(units.select(*new.columns))
+    listed = detail.unit_discipline_rows(new).select(F.col("fak_id").alias("unit_id"), as_bigint("e.id").alias("wp_id"))
+    append_batch(distinct_bitmaps(listed, ["unit_id"], "wp_id"), table, run_id)
+    merge_batches(spark, table, combine=merge_bitmaps)
+    return distinct_counts(read_batches(spark, table), "disciplines")
+
+
 # ---------------------------------------------------------------- histories rebuilt whole
 
 def rebuild_table(df: DataFrame, table_dir: str, run_id: str) -> DataFrame:
@@ -301,6 +324,11 @@ def detail_nightly_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_detail_rebuild(spark, base_dir, fresh_warehouse(spark), "run-000001")
 
 
+def distinct_disciplines_per_unit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many different disciplines each unit has ever listed, tonight's lists included."""
+    return run_distinct_disciplines(spark, base_dir, fresh_warehouse(spark), "run-000001")
+
+
 def mart_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """The dashboard mart refresh from the staged tables in ``base_dir``."""
     return run_mart_refresh(spark, base_dir, fresh_warehouse(spark), "run-000001")
