@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +33,15 @@ LONG_SPACE = regex.compile(r"\p{White_Space}{50000,}+")
 
 def text_encoder(ranks: bytes) -> tuple[Callable[[str], list[int]], int]:
     """A function that gives a text's token ids, and the number of ids there are."""
-    split, whole = load_encoding(ranks), load_encoding(ranks, r"(?s).+")
+    split = load_encoding(ranks)
+    whole = cache(lambda: load_encoding(ranks, r"(?s).+"))  # few tasks need it
 
     def encode(text: str) -> list[int]:
         ids, at = [], 0
         for space in LONG_SPACE.finditer(text) if len(text) >= 50_000 else ():
             # White space is one piece, but for the last character before a word.
             end = space.end() - (space.end() < len(text))
-            ids += split.encode_ordinary(text[at:space.start()]) + whole.encode_ordinary(text[space.start():end])
+            ids += split.encode_ordinary(text[at:space.start()]) + whole().encode_ordinary(text[space.start():end])
             at = end
         return ids + split.encode_ordinary(text[at:])
 
