@@ -11,12 +11,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import audits, detail, graphs, incremental, jobs, landed, reports, slices, snapshots, staging
+from strata.plans import (audits, detail, graphs, incremental, jobs, landed, periods, reports, reviews, slices, snapshots,
+                          staging, study_order)
 from strata.streaming import changes, statuses, trend
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [staging, detail, snapshots, reports, slices, audits, graphs, jobs, landed, incremental, changes, statuses, trend]
+_MODULES = [staging, detail, snapshots, reports, slices, audits, graphs, jobs, landed, incremental, periods, reviews,
+            study_order, changes, statuses, trend]
 
 QUERY_NAMES = [
     # staging loads and landed feeds
@@ -54,7 +56,8 @@ QUERY_NAMES = [
     "editor_conflicts", "orphan_plan_details", "unassigned_disciplines",
     "multi_unit_disciplines", "plans_per_intake_year", "approx_distinct_disciplines_per_unit",
     "plan_groups_by_shared_disciplines", "plan_feed_completeness", "feed_absent_plans",
-    "plan_prerequisite_gaps",
+    "plan_prerequisite_gaps", "plan_study_order", "plan_discipline_periods", "plan_verification_audit",
+    "editor_worklist",
     # streams
     "stream_plan_changes", "stream_unit_changes", "stream_detail_changes",
     "stream_annotation_trend", "stream_discipline_status_changes",

@@ -160,6 +160,31 @@ def version_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
                     *[f"__lag_{c}" for c in carry], *[f"__lead_{c}" for c in carry])
 
 
+def latest_time_before(events: DataFrame, times: DataFrame, keys: Sequence[str], at: str, time: str,
+                       name: str, grain: str = "day") -> DataFrame:
+    """Each event with its key's greatest ``time`` at or before ``at``, as column ``name``.
+
+    ``name`` is NULL where the key has no such time. Events aren't paired with times:
+    both are read in one order per (key, time bucket), and one small row per bucket
+    carries its last time to the following ones, so a key with very many times is
+    spread over tasks. NULL keys are one key; ``at`` must not be NULL.
+    """
+    marks = (times.where(F.col(time).isNotNull())
+             .select(*keys, F.col(time).alias("__at"), F.col(time).alias("__time")).distinct())
+    rows = (events.withColumn("__at", F.col(at)).unionByName(marks, allowMissingColumns=True)
+            .withColumn("__bucket", wall_clock_prefix("__at", grain)))
+    # All rows of one moment see each other, so a time equal to the event's counts.
+    upto = Window.partitionBy(*keys, "__bucket").orderBy("__at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = rows.withColumn("__local", F.max("__time").over(upto)).where(F.col("__time").isNull())
+    earlier = Window.partitionBy(*[f"__k_{i}" for i in range(len(keys))]).orderBy("__b").rowsBetween(
+        Window.unboundedPreceding, -1)
+    buckets = (rows.groupBy(*[F.col(k).alias(f"__k_{i}") for i, k in enumerate(keys)], F.col("__bucket").alias("__b"))
+               .agg(F.max("__time").alias("__last")).withColumn("__earlier", F.max("__last").over(earlier)))
+    same = [F.col(k).eqNullSafe(F.col(f"__k_{i}")) for i, k in enumerate(keys)]
+    return (found.join(buckets, [*same, F.col("__bucket") == F.col("__b")])
+            .select(*events.columns, F.coalesce("__local", "__earlier").alias(name)))
+
+
 def exact_duplicates(df: DataFrame, name: str) -> DataFrame:
     """One row: total rows, distinct rows (NULL equal to NULL) and duplicates.
 

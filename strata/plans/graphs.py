@@ -71,6 +71,14 @@ def discipline_prerequisite_stage(spark: SparkSession, base_dir: str) -> DataFra
     return prerequisite_stages(read_table(spark, base_dir, "discipline_markup"))
 
 
+def discipline_items(markup: DataFrame) -> DataFrame:
+    """(wp_id, item_id, needs, teaches): the items of each discipline, marked 1 or 0."""
+    needed = _items(markup, "prerequisites").select("*", F.lit(1).alias("needs"), F.lit(0).alias("teaches"))
+    taught = _items(markup, "outcomes").select("*", F.lit(0).alias("needs"), F.lit(1).alias("teaches"))
+    return (needed.unionByName(taught).groupBy(F.col("id").alias("wp_id"), F.col("item").alias("item_id"))
+            .agg(F.max("needs").alias("needs"), F.max("teaches").alias("teaches")))
+
+
 def prerequisite_gaps(plans: DataFrame, markup: DataFrame) -> DataFrame:
     """Items that a current plan's disciplines need and no other one of the plan teaches.
 
@@ -83,10 +91,7 @@ def prerequisite_gaps(plans: DataFrame, markup: DataFrame) -> DataFrame:
     listed = (plan_discipline_rows(current_plans_table(plans))
               .select(F.col("plan_id").alias("id"), as_bigint("e.id").alias("wp_id"))
               .where(F.col("wp_id").isNotNull()).distinct())
-    needed = _items(markup, "prerequisites").select("*", F.lit(1).alias("needs"), F.lit(0).alias("teaches"))
-    taught = _items(markup, "outcomes").select("*", F.lit(0).alias("needs"), F.lit(1).alias("teaches"))
-    items = (needed.unionByName(taught).groupBy(F.col("id").alias("wp_id"), F.col("item").alias("item_id"))
-             .agg(F.max("needs").alias("needs"), F.max("teaches").alias("teaches")))
+    items = discipline_items(markup)
     teachers = items.groupBy("item_id").agg(F.sum("teaches").alias("teachers"))
     in_plan = F.sum("teaches").over(Window.partitionBy("id", "item_id"))
     gaps = (listed.join(items, "wp_id").withColumn("others", in_plan - F.col("teaches"))

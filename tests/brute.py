@@ -439,3 +439,94 @@ def feed_completeness(pages):
                 g["ids"].add(i)
     return [(c, g["pages"], g["empty"], g["records"], len(g["ids"]), g["records"] - len(g["ids"]),
              None if c is None else c - len(g["ids"])) for c, g in groups.items()]
+
+
+# ---------------------------------------------------------------- periods, reviews, study order
+
+def _by_time(rows, payload):
+    """{id: [rows in time order, the smallest of each time]}."""
+    chosen = {}
+    for r in rows:
+        at = (r["id"], r["update_ts"])
+        rank = tuple(_nulls_last(r[c]) for c in payload)
+        if at not in chosen or rank < chosen[at][0]:
+            chosen[at] = (rank, r)
+    out = {}
+    for at in sorted(chosen):
+        out.setdefault(at[0], []).append(chosen[at][1])
+    return out
+
+
+def _elements(text):
+    """{discipline id: its elements} of a JSON list."""
+    found = {}
+    for e in array(text) or []:
+        if isinstance(e, dict) and as_int(e.get("id")) is not None:
+            found.setdefault(as_int(e["id"]), []).append(e)
+    return found
+
+
+_PLAN_TEXTS = ["academic_plan_in_field_of_study", "wp_in_academic_plan"]
+
+
+def discipline_periods(plans):
+    told = [r for r in plans if r["update_ts"] is not None and array(r["wp_in_academic_plan"]) is not None]
+    out = []
+    for plan, versions in _by_time(told, _PLAN_TEXTS).items():
+        since = {}
+        for v in versions:
+            listed = set(_elements(v["wp_in_academic_plan"]))
+            for wp in [w for w in since if w not in listed]:
+                out.append((plan, wp, since.pop(wp), v["update_ts"], False))
+            for wp in listed:
+                since.setdefault(wp, v["update_ts"])
+        out += [(plan, wp, start, None, True) for wp, start in since.items()]
+    return out
+
+
+def verification_audit(details, plans):
+    known = [r for r in details if r["update_ts"] is not None and r["on_check"] != "-1"]
+    stored = _by_time([r for r in plans if r["update_ts"] is not None], _PLAN_TEXTS)
+    out = []
+    for plan, states in _by_time(known, ["ap_isu_id", "on_check", "laboriousness",
+                                         "academic_plan_in_field_of_study"]).items():
+        before = None
+        for s in states:
+            if s["on_check"] == "verified" and before != "verified":
+                seen = [v for v in stored.get(plan, []) if v["update_ts"] <= s["update_ts"]]
+                if seen:
+                    listed = _elements(seen[-1]["wp_in_academic_plan"]).values()
+                    out.append((plan, s["update_ts"], seen[-1]["update_ts"], len(listed),
+                                sum(all(e.get("status") != "AC" for e in es) for es in listed),
+                                sum(all(e.get("description") in (None, "") for e in es) for es in listed)))
+                else:
+                    out.append((plan, s["update_ts"], None, None, None, None))
+            before = s["on_check"]
+    return out
+
+
+def study_order(current_plans, markup):
+    needs, teaches = {}, {}
+    for r in markup:
+        for column, items in (("prerequisites", needs), ("outcomes", teaches)):
+            found = {as_int(e.get("item_id")) for e in array(r[column]) or [] if isinstance(e, dict)}
+            items.setdefault(r["id"], set()).update(found - {None})
+    out = []
+    for r in current_plans:
+        wps = set(_elements(r["wp_in_academic_plan"]))
+        direct = {b: {a for a in wps - {b} if needs.get(b, set()) & teaches.get(a, set())} for b in wps}
+        reach = {b: {b} | direct[b] for b in wps}
+        for k in wps:
+            for b in wps:
+                if k in reach[b]:
+                    reach[b] = reach[b] | reach[k]
+        block = {b: {a for a in reach[b] if b in reach[a]} for b in wps}
+
+        def stage(b):
+            outside = reach[b] - block[b]
+            return 1 + max((stages[a] for a in outside), default=0)
+        stages = {}
+        for b in sorted(wps, key=lambda b: len(reach[b])):
+            stages[b] = stage(b)
+        out += [(r["id"], b, len(direct[b]), min(block[b]), len(block[b]), stages[b]) for b in wps]
+    return out
