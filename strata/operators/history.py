@@ -68,6 +68,12 @@ def detect_changes(incoming: DataFrame, stored_latest: DataFrame, keys: Sequence
     return joined.where(changed).select(*[F.col(c) for c in incoming.columns])
 
 
+def content_digest(compare: Sequence[str], normalize: dict[str, Callable[[Column], Column]] | None = None) -> Column:
+    """A digest that two rows share when ``detect_changes`` finds no difference between them."""
+    normalize = normalize or {}
+    return F.sha2(F.to_json(F.struct(*[normalize.get(c, lambda x: x)(F.col(c)).alias(c) for c in compare])), 256)
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Insert new keys and replace matched rows whole; other target rows stay.
 

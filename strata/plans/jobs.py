@@ -23,7 +23,7 @@ from strata.functions.columns import is_filled
 from strata.functions.json import as_bigint
 from strata.operators.distinct import distinct_bitmaps, distinct_counts, merge_bitmaps
 from strata.operators.metrics import conditional_share
-from strata.plans import detail, reports, runs, staging
+from strata.plans import detail, digests, reports, runs, staging
 from strata.session import checkpoint_dir
 from strata.sources.sinks import (append_batch, current_version, merge_batches, read_batches, read_current,
                                   read_history, replace_table, version_of)
@@ -44,26 +44,27 @@ def run_staging(spark: SparkSession, source_dir: str, warehouse_dir: str, run_id
     Units and plans load first; plan details and disciplines then read the
     plan history including the batch just appended. History tables are the
     staged files in ``source_dir`` plus committed batches in
-    ``warehouse_dir``; every table is appended at most once per run id.
+    ``warehouse_dir``; every table is appended at most once per run id. After the
+    first run, incoming records are compared with stored digests.
     """
     wh = warehouse_dir.rstrip("/")
 
     def history(name: str) -> DataFrame:
         return read_history(spark, [table_path(source_dir, name)], f"{wh}/{name}")
 
-    written = {}
-    written["unit_history"] = append_batch(
-        staging.unit_changes(read_table(spark, source_dir, "unit_files"), history("unit_history")),
-        f"{wh}/unit_history", run_id)
-    written["plan_history"] = append_batch(
-        staging.plan_changes(read_table(spark, source_dir, "plan_pages"), history("plan_history")),
-        f"{wh}/plan_history", run_id)
+    def append_changed(incoming: DataFrame, name: str) -> str:
+        stored = read_history(spark, [table_path(source_dir, name)], f"{wh}/{name}", before=run_id)
+        return digests.append_changed(incoming, stored, f"{wh}/{name}", run_id)
+
+    written = {
+        "unit_history": append_changed(staging.incoming_units(read_table(spark, source_dir, "unit_files")), "unit_history"),
+        "plan_history": append_changed(staging.incoming_plans(read_table(spark, source_dir, "plan_pages")), "plan_history"),
+    }
     plans = history("plan_history")
     new_plans = spark.read.parquet(written["plan_history"])
-    written["detail_history"] = append_batch(
-        staging.plan_detail_changes(read_table(spark, source_dir, "detail_docs"), plans,
-                                    history("detail_history")),
-        f"{wh}/detail_history", run_id)
+    known = digests.stored_digests(spark, f"{wh}/plan_history").select(F.col("key").alias("id"))
+    written["detail_history"] = append_changed(
+        staging.incoming_details(read_table(spark, source_dir, "detail_docs"), known), "detail_history")
     newest = newest_discipline_versions(plans, new_plans, f"{wh}/newest_disciplines", run_id)
     written["discipline_history"] = append_batch(
         staging.changes_of_disciplines(newest, history("discipline_history")),

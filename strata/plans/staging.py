@@ -33,9 +33,10 @@ DETAIL_COLUMNS = ["id", "ap_isu_id", "on_check", "laboriousness",
                   "academic_plan_in_field_of_study", "update_ts"]
 DISCIPLINE_COLUMNS = ["id", "discipline_code", "title", "description", "status", "update_ts"]
 
-_JSON = {"academic_plan_in_field_of_study": canonical_json,
-         "wp_in_academic_plan": canonical_json,
-         "wp_list": canonical_json}
+# Columns compared as JSON, not as text.
+JSON_TEXT = {"academic_plan_in_field_of_study": canonical_json,
+             "wp_in_academic_plan": canonical_json,
+             "wp_list": canonical_json}
 
 
 # ---------------------------------------------------------------- landed feeds
@@ -123,34 +124,43 @@ def keyed_plan_details(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- loads
 
+def incoming_plans(pages: DataFrame) -> DataFrame:
+    """The newest landed record of each plan."""
+    records = plan_feed_rows(pages).where(F.col("id").isNotNull())
+    newest = latest_per_key(records, ["id"], [F.col("fetched_at").desc_nulls_last(),
+                                              F.col("page_id").asc(), F.col("position").asc()])
+    return newest.select("id", *PLAN_PAYLOAD, F.col("fetched_at").alias("update_ts"))
+
+
+def incoming_units(files: DataFrame) -> DataFrame:
+    """The newest landed record of each unit."""
+    records = unit_feed_rows(files).where(F.col("fak_id").isNotNull())
+    newest = latest_per_key(records, ["fak_id"], [F.col("fetched_at").desc_nulls_last(),
+                                                  F.col("file_name").asc(), F.col("position").asc()])
+    return newest.select("fak_id", *UNIT_PAYLOAD, F.col("fetched_at").alias("update_ts"))
+
+
+def incoming_details(docs: DataFrame, plan_ids: DataFrame) -> DataFrame:
+    """The newest landed detail record of each known plan."""
+    return keyed_details(docs, plan_ids).select("id", *DETAIL_PAYLOAD, F.col("fetched_at").alias("update_ts"))
+
+
 def plan_changes(pages: DataFrame, plans: DataFrame) -> DataFrame:
     """Plan records to append: new ids, or payload different from the stored latest."""
-    records = plan_feed_rows(pages).where(F.col("id").isNotNull())
-    incoming = latest_per_key(records, ["id"], [F.col("fetched_at").desc_nulls_last(),
-                                                F.col("page_id").asc(), F.col("position").asc()])
-    incoming = incoming.select("id", *PLAN_PAYLOAD, F.col("fetched_at").alias("update_ts"))
-    return detect_changes(incoming, current_plans_table(plans.select(*PLAN_COLUMNS)),
-                          ["id"], PLAN_PAYLOAD, _JSON)
+    return detect_changes(incoming_plans(pages), current_plans_table(plans.select(*PLAN_COLUMNS)),
+                          ["id"], PLAN_PAYLOAD, JSON_TEXT)
 
 
 def unit_changes(files: DataFrame, units: DataFrame) -> DataFrame:
     """Units to append: new ids, or title or discipline list different from the stored latest."""
-    records = unit_feed_rows(files).where(F.col("fak_id").isNotNull())
-    incoming = latest_per_key(records, ["fak_id"], [F.col("fetched_at").desc_nulls_last(),
-                                                    F.col("file_name").asc(),
-                                                    F.col("position").asc()])
-    incoming = incoming.select("fak_id", "fak_title", "wp_list",
-                               F.col("fetched_at").alias("update_ts"))
     stored = current_units_table(units.select(*UNIT_COLUMNS)).drop("disciplines")
-    return detect_changes(incoming, stored, ["fak_id"], UNIT_PAYLOAD, _JSON)
+    return detect_changes(incoming_units(files), stored, ["fak_id"], UNIT_PAYLOAD, JSON_TEXT)
 
 
 def plan_detail_changes(docs: DataFrame, plans: DataFrame, details: DataFrame) -> DataFrame:
     """Detail records of known plans that are new or differ from the stored latest."""
-    incoming = keyed_details(docs, plans.select("id")).select(
-        "id", *DETAIL_PAYLOAD, F.col("fetched_at").alias("update_ts"))
     stored = current_plan_details_table(details.select(*DETAIL_COLUMNS))
-    return detect_changes(incoming, stored, ["id"], DETAIL_PAYLOAD, _JSON)
+    return detect_changes(incoming_details(docs, plans.select("id")), stored, ["id"], DETAIL_PAYLOAD, JSON_TEXT)
 
 
 def discipline_rows(plans: DataFrame) -> DataFrame:
