@@ -60,7 +60,7 @@ QUERY_NAMES = [
     "editor_worklist",
     # streams
     "stream_plan_changes", "stream_unit_changes", "stream_detail_changes",
-    "stream_annotation_trend", "stream_discipline_status_changes",
+    "stream_annotation_trend", "stream_approved_trend", "stream_discipline_status_changes",
 ]
 
 

@@ -39,17 +39,24 @@ def cumulative_share(df: DataFrame, ts: str, cond: Column, grain: str,
     in time order for every grain, so this equals a running count over the
     rows ordered by time, closed at each bucket.
     """
-    label, total, matching, share = names
+    label = names[0]
     per_bucket = (df.select(*by, time_bucket_label(F.col(ts), grain).alias(label),
                             F.coalesce(cond, F.lit(False)).alias("__hit"))
                     .groupBy(*by, label)
                     .agg(F.count(F.lit(1)).alias("__n"), F.count_if("__hit").alias("__m")))
+    return accumulated_share(per_bucket, "__n", "__m", names, by)
+
+
+def accumulated_share(per_bucket: DataFrame, rows: str, hits: str, names: tuple[str, str, str, str],
+                      by: Sequence[str] = ()) -> DataFrame:
+    """``cumulative_share`` from one row per bucket that counts its rows and matching rows."""
+    label, total, matching, share = names
     upto = Window.partitionBy(*by).orderBy(F.col(label).asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return (per_bucket
             .select(*by, label,
-                    F.sum("__n").over(upto).cast("bigint").alias(total),
-                    F.sum("__m").over(upto).cast("bigint").alias(matching))
+                    F.sum(rows).over(upto).cast("bigint").alias(total),
+                    F.sum(hits).over(upto).cast("bigint").alias(matching))
             .withColumn(share, ratio(matching, total)))
 
 

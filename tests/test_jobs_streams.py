@@ -86,7 +86,9 @@ def test_mart_refresh(spark, base, tmp_path):
     assert counts(jobs.run_mart_refresh(spark, base, warehouse, "r1"), "row_count") == sizes
 
 
-def test_stream_trend_over_several_batches(spark, data_root, tmp_path):
+@pytest.mark.parametrize("live, report", [(trend.annotation_trend, reports.annotation_share_trend_day),
+                                          (trend.approved_trend, reports.approved_share_trend_day)])
+def test_stream_trend_over_several_batches(spark, data_root, tmp_path, live, report):
     base = os.path.join(data_root, "odd")
     landing = str(tmp_path / "landing")
     # Reverse time order: the kept row must not depend on arrival order.
@@ -99,10 +101,9 @@ def test_stream_trend_over_several_batches(spark, data_root, tmp_path):
                                  pattern="plans-*.parquet").select(
         "id", "wp_in_academic_plan", "update_ts")
     units = read_table(spark, base, "unit_history", ["fak_id", "wp_list", "update_ts"])
-    live = trend.run_annotation_trend(spark, stream, units, str(tmp_path / "work"))
-    assert_same_rows([tuple(r) for r in live.collect()],
-                     [tuple(r) for r in reports.annotation_share_trend_day(spark, base).collect()],
-                     "stream_annotation_trend")
+    found = trend.run_trend(spark, stream, units, str(tmp_path / "work"), live())
+    assert_same_rows([tuple(r) for r in found.collect()],
+                     [tuple(r) for r in report(spark, base).collect()], "live trend")
 
 
 @pytest.mark.parametrize("max_files", [1, 1000])
@@ -207,7 +208,7 @@ def test_stream_trend_restarts_from_its_checkpoint(spark, data_root, tmp_path):
         stream = changes.read_stream(spark, landing, "plan_history", max_files=1,
                                      pattern="plans-*.parquet").select(
             "id", "wp_in_academic_plan", "update_ts")
-        return trend.run_annotation_trend(spark, stream, units, work)
+        return trend.run_trend(spark, stream, units, work, trend.annotation_trend())
 
     pq.write_table(table.slice(half), os.path.join(landing, "plans-000001.parquet"))
     run()
