@@ -52,7 +52,7 @@ QUERY_NAMES = [
     # mark-up and quality audits
     "unmarked_discipline_count", "unmarked_discipline_count_all_pairs", "disciplines_to_remark",
     "disciplines_to_remark_all_pairs", "discipline_prerequisite_stage",
-    "conform_discipline_history", "conform_editors", "staging_duplicate_audit",
+    "conform_discipline_history", "conform_editors", "checked_discipline_load", "staging_duplicate_audit",
     "editor_conflicts", "orphan_plan_details", "unassigned_disciplines",
     "multi_unit_disciplines", "plans_per_intake_year", "approx_distinct_disciplines_per_unit",
     "plan_groups_by_shared_disciplines", "plan_feed_completeness", "feed_absent_plans",
