@@ -40,16 +40,18 @@ def read_stream(spark: SparkSession, folder: str, name: str,
                 max_files: int = TRIGGER_FILES, pattern: str | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` landing in ``folder``.
 
-    Files matching ``pattern`` (default ``<name>.parquet``) are picked up as
-    they arrive, at most ``max_files`` per micro-batch. The schema is taken
-    from the files present at the start and fixed for the stream.
+    The table may be one file or a folder of files. Files and folders matching
+    ``pattern`` (default ``<name>.parquet``) are read as their files arrive, at most
+    ``max_files`` per micro-batch. The schema is taken from the files present at the
+    start and fixed for the stream.
     """
-    pattern = pattern or f"{name}.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    # A file stream takes a single file only by a pattern, so a plain name becomes one.
+    path = f"{folder.rstrip('/')}/{pattern or f'{{{name}.parquet}}'}"
+    schema = spark.read.option("basePath", folder).parquet(path).schema
     return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", pattern)
+            .option("basePath", folder)
             .option("maxFilesPerTrigger", max_files)
-            .parquet(folder))
+            .parquet(path))
 
 
 @dataclass(frozen=True)

@@ -86,6 +86,35 @@ def test_mart_refresh(spark, base, tmp_path):
     assert counts(jobs.run_mart_refresh(spark, base, warehouse, "r1"), "row_count") == sizes
 
 
+@pytest.mark.parametrize("layout", ["file", "folder", "partitioned"])
+def test_stream_reads_a_table_however_it_is_stored(spark, tmp_path, layout):
+    rows = [(i, i % 3) for i in range(10)]
+    frame, path = spark.createDataFrame(rows, "k bigint, part int"), table_path(str(tmp_path), "t")
+    if layout == "file":
+        pq.write_table(pa.table({"k": [r[0] for r in rows], "part": pa.array([r[1] for r in rows], pa.int32())}), path)
+    else:
+        frame.repartition(4).write.parquet(path, partitionBy="part" if layout == "partitioned" else None)
+    frame.limit(1).write.parquet(table_path(str(tmp_path), "other"))
+    (changes.read_stream(spark, str(tmp_path), "t", max_files=2).writeStream.format("parquet")
+     .option("checkpointLocation", str(tmp_path / "checkpoint")).option("path", str(tmp_path / "out"))
+     .trigger(availableNow=True).start().awaitTermination())
+    found = spark.read.parquet(str(tmp_path / "out")).select("k", "part").collect()
+    assert_same_rows([tuple(r) for r in found], rows, layout)
+
+
+@pytest.mark.parametrize("query", [trend.stream_annotation_trend])
+def test_streams_give_the_same_for_tables_of_many_files(spark, data_root, tmp_path, query):
+    base = os.path.join(data_root, "sf0.001")
+    for name in ["plan_history", "unit_history", "detail_history", "plan_pages", "unit_files", "detail_docs", "plan_page_runs"]:
+        table, folder = pq.read_table(table_path(base, name)), table_path(str(tmp_path), name)
+        os.makedirs(folder)
+        half = table.num_rows // 2
+        pq.write_table(table.slice(0, half), os.path.join(folder, "part-0.parquet"))
+        pq.write_table(table.slice(half), os.path.join(folder, "part-1.parquet"))
+    expected = [tuple(r) for r in query(spark, base).collect()]
+    assert_same_rows([tuple(r) for r in query(spark, str(tmp_path)).collect()], expected, query.__name__)
+
+
 @pytest.mark.parametrize("live, report", [(trend.annotation_trend, reports.annotation_share_trend_day),
                                           (trend.approved_trend, reports.approved_share_trend_day)])
 def test_stream_trend_over_several_batches(spark, data_root, tmp_path, live, report):
