@@ -102,7 +102,8 @@ def test_stream_reads_a_table_however_it_is_stored(spark, tmp_path, layout):
     assert_same_rows([tuple(r) for r in found], rows, layout)
 
 
-@pytest.mark.parametrize("query", [trend.stream_annotation_trend, trend.stream_approved_trend])
+@pytest.mark.parametrize("query", [trend.stream_annotation_trend, trend.stream_approved_trend,
+                                   changes.stream_detail_changes])
 def test_streams_give_the_same_for_tables_of_many_files(spark, data_root, tmp_path, query):
     base = os.path.join(data_root, "sf0.001")
     for name in ["plan_history", "unit_history", "detail_history", "plan_pages", "unit_files", "detail_docs", "plan_page_runs"]:
