@@ -104,7 +104,7 @@ def test_stream_reads_a_table_however_it_is_stored(spark, tmp_path, layout):
 
 @pytest.mark.parametrize("query", [trend.stream_annotation_trend, trend.stream_approved_trend,
                                    changes.stream_detail_changes, statuses.stream_discipline_status_changes,
-                                   changes.stream_plan_changes])
+                                   changes.stream_plan_changes, changes.stream_unit_changes])
 def test_streams_give_the_same_for_tables_of_many_files(spark, data_root, tmp_path, query):
     base = os.path.join(data_root, "sf0.001")
     for name in ["plan_history", "unit_history", "detail_history", "plan_pages", "unit_files", "detail_docs", "plan_page_runs"]:
