@@ -52,12 +52,42 @@ class DisciplineState:
             replace_table(getattr(self, name), f"{folder}/{name}", version)
 
 
+# Up to so many rows are sent to every task, so that the stored table needs no shuffle.
+BROADCAST_ROWS = 10_000
+
+
+def _broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """``rows``, which are stored or checkpointed, marked for a broadcast once counted."""
+    return F.broadcast(rows) if rows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else rows
+
+
 def _matching(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` is among ``keys``, NULL included."""
-    keys = keys.toDF("__key").distinct()
+    keys = _broadcast_if_few(keys.toDF("__key").distinct().checkpoint())
     return rows.join(keys, F.col(column).eqNullSafe(F.col("__key")), "left_semi")
 
 
+def _same_versions(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """The rows that share discipline and time with one of ``versions``, NULL included.
+
+    New versions are mostly later than stored ones, so few rows are left to join
+    once the times before and after theirs are out.
+    """
+    span = versions.agg(F.min("update_ts").alias("__first"), F.max("update_ts").alias("__last"),
+                        F.bool_or(F.col("update_ts").isNull()).alias("__undated"))
+    within = F.col("update_ts").between(F.col("__first"), F.col("__last")) | (F.col("update_ts").isNull() & F.col("__undated"))
+    keys = versions.select(F.col("wp_id").alias("__wp"), F.col("update_ts").alias("__time")).distinct()
+    same = F.col("wp_id").eqNullSafe(F.col("__wp")) & F.col("update_ts").eqNullSafe(F.col("__time"))
+    return rows.join(F.broadcast(span), within, "left_semi").join(keys, same, "left_semi")
+
+
+def _without(rows: DataFrame, removed: DataFrame) -> DataFrame:
+    """``rows``, which are distinct, less those in ``removed``."""
+    gone = _broadcast_if_few(removed).toDF(*[f"__{c}" for c in rows.columns])
+    equal = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in rows.columns]
+    return rows.join(gone, equal, "left_anti")
+
+
 def discipline_changes(old: DisciplineState, new_plans: DataFrame, new_units: DataFrame) -> tuple[DataFrame, DisciplineState]:
     """The rows that new plan and unit versions add and remove, and the state they lead to.
 
@@ -74,7 +104,7 @@ def discipline_changes(old: DisciplineState, new_plans: DataFrame, new_units: Da
     newly_listed = listings.subtract(old.listings).select("unit_code")
     touched = (_matching(old.disciplines, newly_listed, "discipline_code")
                .unionByName(_matching(old.disciplines, renumbered, "wp_status"))
-               .unionByName(_matching(old.disciplines, new_rows.select("wp_id"), "wp_id")).distinct().checkpoint())
+               .unionByName(_same_versions(old.disciplines, new_rows)).distinct().checkpoint())
     status = old.states.select(F.col("id").alias("wp_status"), F.col("cop_state").alias("status"))
     versions = touched.join(status, "wp_status", "left").select(*new_rows.columns).unionByName(new_rows).distinct()
     now = detail.with_units_and_states(versions, listings, states).select(*columns).checkpoint()
@@ -83,7 +113,7 @@ def discipline_changes(old: DisciplineState, new_plans: DataFrame, new_units: Da
     changes = (removed.select(F.lit("removed").alias("change"), "*")
                .unionByName(added.select(F.lit("added").alias("change"), "*")).checkpoint())
     of = lambda change: changes.where(F.col("change") == change).drop("change")
-    after = old.disciplines.select(*columns).subtract(of("removed")).unionByName(of("added"))
+    after = _without(old.disciplines.select(*columns), of("removed")).unionByName(of("added"))
     return changes, DisciplineState(after, states, listings)
 
 

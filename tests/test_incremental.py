@@ -20,6 +20,10 @@ def rows(df):
     return [tuple(r) for r in df.select(*detail.DISCIPLINE_COLUMNS).collect()]
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_random_nights_equal_full_rebuilds(spark):
     rng = random.Random(5)
     plans, units, state, removals = [], [], None, 0
@@ -47,6 +51,27 @@ def test_random_nights_equal_full_rebuilds(spark):
     assert removals
 
 
+def test_a_night_does_not_shuffle_the_stored_table(spark):
+    at = datetime(2024, 1, 1)
+    plans = [(k, json.dumps([{"id": k, "discipline_code": f"c{k}", "status": "EX"}]), at + timedelta(days=k)) for k in range(9)]
+    units = [(1, json.dumps([{"discipline_code": "c1", "title": "a"}]), at)]
+    tonight = [(1, json.dumps([{"id": 1, "discipline_code": "c1", "status": "EX"}]), at + timedelta(days=9))]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # any stored table is too large then
+    try:
+        plans, units = spark.createDataFrame(plans, PLANS), spark.createDataFrame(units, UNITS)
+        built = incremental.DisciplineState.built(plans, units)
+        old = incremental.DisciplineState(*[getattr(built, t).checkpoint() for t in built.TABLES])
+        changes, after = incremental.discipline_changes(old, spark.createDataFrame(tonight, PLANS), units.limit(0))
+        assert [r.change for r in changes.collect()] == ["added"]
+        assert "hashpartitioning" not in plan_of(after.disciplines)
+        # Only rows of tonight's times reach the join on the versions.
+        same = plan_of(incremental._same_versions(old.disciplines, detail.plan_side(spark.createDataFrame(tonight, PLANS))))
+        assert same.index("hashpartitioning") < same.index("BroadcastNestedLoopJoin")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_changes_lead_from_one_table_to_the_next(spark, data_root, tmp_path, folder):
     base, wh = os.path.join(data_root, folder), str(tmp_path / "wh")
